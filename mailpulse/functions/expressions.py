@@ -79,14 +79,19 @@ def normalize_label(c: str | Column) -> Column:
     return F.replace(_col(c), F.lit(" "), F.lit("_"))
 
 
+def strip_white_space(c: str | Column) -> Column:
+    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def normalized_team(c: str | Column = "digital_marketing_team") -> Column:
     """Team with outer white space removed and upper-cased, for grouping."""
-    return F.upper(F.trim(_col(c)))
+    return F.upper(strip_white_space(c))
 
 
 def normalized_email(c: str | Column = "user_email") -> Column:
     """Address with outer white space removed and lower-cased; NULL if empty."""
-    e = F.lower(F.trim(_col(c)))
+    e = F.lower(strip_white_space(c))
     return F.when(e != F.lit(""), e)
 
 
@@ -113,8 +118,9 @@ def local_hour(ts: str | Column, zone: str | Column) -> Column:
     return F.pmod(F.floor(shifted / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
 
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-SLASH_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+# \z (not $) anchors at the very end, so a trailing line break never passes
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+SLASH_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def parse_text_date(c: str | Column) -> Column:
@@ -125,8 +131,8 @@ def parse_text_date(c: str | Column) -> Column:
     """
     text = _col(c)
     return (
-        F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
-        .when(text.rlike(SLASH_DATE_PATTERN), F.try_to_date(text, F.lit("MM/dd/yyyy")))
+        F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+        .when(text.rlike(SLASH_DATE_PATTERN), F.try_to_date(text, "MM/dd/yyyy"))
     )
 
 
@@ -138,3 +144,13 @@ def month_start(d: str | Column) -> Column:
 def week_start(d: str | Column) -> Column:
     """The Monday on or before a date."""
     return F.trunc(_col(d), "week")
+
+
+def positive(c: str = "event_status") -> Column:
+    """The event happened: status exactly 1."""
+    return F.col(c) == F.lit(1)
+
+
+def has_status(c: str = "event_status") -> Column:
+    """The row carries a status at all."""
+    return F.col(c).isNotNull()

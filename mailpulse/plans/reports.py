@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailpulse.operators import audience as aud
+from mailpulse.operators import breakdowns, engagement, metrics, quality, rollups, trends
 from mailpulse.operators import dimensions as dims
-from mailpulse.operators import metrics
+from mailpulse.sources.schemas import FEED_TABLES
 from mailpulse.sources.tables import Tables
 
 
@@ -107,3 +108,161 @@ def keyed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyed_users_full_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dims.keyed_users_full_key(Tables(spark, tables_dir).users())
+
+
+def campaign_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.campaign_funnel(Tables(spark, tables_dir).feeds())
+
+
+def team_scorecard_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.team_scorecard_rollup(_scorecard(Tables(spark, tables_dir)))
+
+
+def category_attainment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.category_attainment_summary(_scorecard(Tables(spark, tables_dir)))
+
+
+def attainment_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.attainment_trend_by_month(_scorecard(Tables(spark, tables_dir)))
+
+
+def top_campaigns_by_open_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.top_campaigns_by_open_rate(_scorecard(Tables(spark, tables_dir)))
+
+
+def top_states_per_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.top_states_per_campaign(state_share(spark, tables_dir))
+
+
+def product_open_click_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return breakdowns.product_open_click_rates(t.feed("open"), t.feed("click"))
+
+
+def state_open_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return breakdowns.state_open_rate(t.feed("open"), t.users())
+
+
+def device_engagement_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return breakdowns.device_engagement_rates(t.feed("open"), t.feed("click"), t.users())
+
+
+def best_send_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return breakdowns.best_send_hour(t.feed("open"), t.users())
+
+
+def response_time_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.response_time_stats(Tables(spark, tables_dir).feeds())
+
+
+def open_latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return breakdowns.open_latency_histogram(t.feed("open"), t.users())
+
+
+def user_engagement_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.user_engagement_profile(Tables(spark, tables_dir).feeds())
+
+
+def dormant_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return engagement.dormant_recipients(t.feed("sent"), t.feed("open"))
+
+
+def suppression_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.suppression_list(Tables(spark, tables_dir).feed("unsubscribe"))
+
+
+def sends_after_unsubscribe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return engagement.sends_after_unsubscribe(t.feed("sent"), t.feed("unsubscribe"))
+
+
+def frequency_capping_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.frequency_capping_report(Tables(spark, tables_dir).feed("sent"))
+
+
+def daily_feed_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.daily_feed_volume(Tables(spark, tables_dir).feeds())
+
+
+def monthly_team_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return trends.monthly_team_trend(t.feed("sent"), t.feed("open"))
+
+
+def rolling_7day_open_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.rolling_7day_open_rate(Tables(spark, tables_dir).feed("open"))
+
+
+def cohort_engagement_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return trends.cohort_engagement_retention(t.feed("sent"), t.feed("open"))
+
+
+def duplicate_campaign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_campaign_keys(Tables(spark, tables_dir).campaigns())
+
+
+def malformed_team_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.malformed_team_names(Tables(spark, tables_dir).campaigns())
+
+
+def shared_name_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.shared_name_users(Tables(spark, tables_dir).users())
+
+
+def shared_email_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.shared_email_users(Tables(spark, tables_dir).users())
+
+
+def user_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.user_attribute_conflicts(Tables(spark, tables_dir).users())
+
+
+def date_format_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.date_format_quality(t.campaigns(), t.feeds(), FEED_TABLES)
+
+
+def campaign_window_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.campaign_window_violations(t.campaigns(), t.feeds())
+
+
+def campaigns_missing_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.campaigns_missing_feed(t.campaigns(), t.feeds())
+
+
+def orphan_campaign_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.orphan_campaign_events(t.campaigns(), t.feeds())
+
+
+def unknown_user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.unknown_user_events(t.feeds(), t.users())
+
+
+def duplicate_event_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_event_rows(Tables(spark, tables_dir).feeds())
+
+
+def event_status_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.event_status_anomalies(Tables(spark, tables_dir).feeds())
+
+
+def event_type_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.event_type_mismatch(Tables(spark, tables_dir).feeds())
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_arrivals(Tables(spark, tables_dir).feeds())
+
+
+def deduplicated_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.deduplicated_feeds(Tables(spark, tables_dir).feeds())

@@ -17,8 +17,8 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def available() -> list[str]:
-    """Names of the reports that have a statement."""
-    return sorted(p.stem for p in _DIR.glob("*.sql"))
+    """Names of the reports that have a statement (helpers start with "_")."""
+    return sorted(p.stem for p in _DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
 @lru_cache(maxsize=None)
