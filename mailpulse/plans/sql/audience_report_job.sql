@@ -1,0 +1,8 @@
+-- The audience report built from the written scorecard, whose text comes back trimmed with empty text as NULL.
+SELECT nullif(regexp_replace(course_campaign_name, '^\s+|\s+$', '', 'g'), '') AS course_campaign_name,
+       nullif(regexp_replace(campaign_agenda, '^\s+|\s+$', '', 'g'), '') AS campaign_agenda,
+       nullif(regexp_replace(campaign_category, '^\s+|\s+$', '', 'g'), '') AS campaign_category,
+       nullif(regexp_replace(digital_marketing_team, '^\s+|\s+$', '', 'g'), '') AS digital_marketing_team,
+       nullif(regexp_replace(marketing_product, '^\s+|\s+$', '', 'g'), '') AS marketing_product,
+       * EXCLUDE (course_campaign_name, campaign_agenda, campaign_category, digital_marketing_team, marketing_product)
+FROM {{audience_report}} AS a
