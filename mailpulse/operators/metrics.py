@@ -131,7 +131,11 @@ def campaign_scorecard(campaigns: DataFrame, feeds: dict[str, DataFrame]) -> Dat
     A campaign appears only if its key has at least one row in every feed; a
     catalogue row stored d times appears d times.
     """
-    tallies = feed_tallies(feeds)
+    return scorecard_from_tallies(campaigns, feed_tallies(feeds))
+
+
+def scorecard_from_tallies(campaigns: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The scorecard from per-key tallies (see ``feed_tallies``) and the catalogue."""
     present = None
     for kind in FEED_KINDS:
         cond = F.col(f"{kind}_rows") > 0

@@ -1,4 +1,4 @@
-"""The batch jobs as functions of (spark, tables_dir).
+"""The batch jobs and stream runs as functions of (spark, tables_dir).
 
 Each run reads the Parquet tables of ``tables_dir`` and writes into its own
 folder under the session's shared folder (``spark.checkpoint.dir``), the same
@@ -8,10 +8,17 @@ earlier run wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailpulse.plans import jobs
 from mailpulse.plans.workspace import job_folder
+from mailpulse.sources.tables import Tables
+from mailpulse.streaming import reports as stream_reports
+from mailpulse.streaming import sessions, upsert
+from mailpulse.streaming.feeds import stream_feeds
 
 
 def scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,3 +56,51 @@ def feed_ingest_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicated_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = jobs.JobInputs.from_folder(tables_dir)
     return jobs.write_deduplicated_feeds(spark, inputs, job_folder(spark, "deduplicated_feeds", tables_dir))
+
+
+def _stream_state(spark: SparkSession, name: str, tables_dir: str) -> str:
+    return job_folder(spark, name, tables_dir)
+
+
+def streaming_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feeds = stream_feeds(spark, tables_dir)
+    campaigns = Tables(spark, tables_dir).campaigns()
+    return stream_reports.streaming_scorecard(spark, campaigns, feeds, _stream_state(spark, "streaming_scorecard", tables_dir))
+
+
+def streaming_hourly_opens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    opens = stream_feeds(spark, tables_dir, ("open",))["open"]
+    return stream_reports.streaming_hourly_opens(spark, opens, _stream_state(spark, "streaming_hourly_opens", tables_dir))
+
+
+def streaming_unsubscribe_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    unsubscribes = stream_feeds(spark, tables_dir, ("unsubscribe",))["unsubscribe"]
+    return stream_reports.streaming_unsubscribe_spikes(
+        spark, unsubscribes, _stream_state(spark, "streaming_unsubscribe_spikes", tables_dir)
+    )
+
+
+def streaming_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feeds = stream_feeds(spark, tables_dir)
+    return stream_reports.streaming_feed_dedup(spark, feeds, _stream_state(spark, "streaming_feed_dedup", tables_dir))
+
+
+def streaming_session_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feeds = stream_feeds(spark, tables_dir, ("open", "click"))
+    return sessions.streaming_session_engagement(
+        spark, feeds, _stream_state(spark, "streaming_session_engagement", tables_dir)
+    )
+
+
+def incremental_scorecard_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the feeds' arrival days into the stored tally in three runs: the first
+    third of the arrival period, the second, then the rest."""
+    feeds = Tables(spark, tables_dir).feeds()
+    arrivals = upsert.day_tallies(feeds).agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    cutoffs = []
+    if arrivals.first is not None:
+        span = (arrivals.last - arrivals.first).days
+        cutoffs = [arrivals.first + dt.timedelta(days=span // 3), arrivals.first + dt.timedelta(days=2 * span // 3)]
+    return upsert.incremental_scorecard_upsert(
+        spark, feeds, _stream_state(spark, "incremental_scorecard_upsert", tables_dir), cutoffs
+    )
