@@ -146,3 +146,32 @@ def audience_report(
 def state_labels(users: DataFrame) -> DataFrame:
     """Distinct non-NULL state labels (spaces as underscores) found among contacts."""
     return users.where(F.col("user_state").isNotNull()).select(normalize_label("user_state").alias("label")).distinct()
+
+
+def audience_report_all_states(
+    scorecard: DataFrame, open_feed: DataFrame, users: DataFrame, devices=DEVICE_PIVOT_VALUES, max_labels: int = 10_000
+) -> DataFrame:
+    """The audience report with one state column per state label found in the audience.
+
+    The labels are found with one small distinct query, as Spark's own
+    ``pivot`` does, and refused beyond ``max_labels``. Columns follow label
+    order. Spark resolves column names without regard to case, so a label
+    that differs from an earlier one only in case (``ohio`` after ``Ohio``)
+    gets its position appended (``ohio_2``) to stay addressable.
+    """
+    rows = audience_rows(scorecard, open_feed, users).withColumn("_label", normalize_label("user_state"))
+    found = [r._label for r in rows.where(F.col("_label").isNotNull()).select("_label").distinct().limit(max_labels + 1).collect()]
+    if len(found) > max_labels:
+        raise ValueError(f"more than {max_labels} state labels; pass a fixed list to audience_report instead")
+    labels = sorted(found)
+    names, seen = [], {}
+    for label in labels:
+        n = seen.get(label.lower(), 0) + 1
+        seen[label.lower()] = n
+        names.append(label if n == 1 else f"{label}_{n}")
+    device_cols = [F.sum(F.when(F.col("user_device_type") == F.lit(v), F.col("weight"))).alias(v) for v in devices]
+    state_cols = [F.sum(F.when(F.col("_label") == F.lit(v), F.col("weight"))).alias(n) for v, n in zip(labels, names)]
+    pivots = rows.groupBy("campaign_id").agg(*device_cols, *state_cols)
+    attrs = scorecard.select("campaign_id", *REPORT_ATTRIBUTES)
+    device_order = list(DEVICE_REPORT_ORDER if tuple(devices) == DEVICE_PIVOT_VALUES else devices)
+    return attrs.join(pivots, "campaign_id", "inner").select(*REPORT_ATTRIBUTES, *device_order, "campaign_id", *names)

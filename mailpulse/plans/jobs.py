@@ -20,7 +20,7 @@ from mailpulse.functions.expressions import strip_white_space, utc_date
 from mailpulse.operators import audience as aud
 from mailpulse.operators import dimensions as dims
 from mailpulse.operators import metrics, quality
-from mailpulse.plans.workspace import shared_folder
+from mailpulse.sources.workspace import shared_folder
 from mailpulse.sources.files import read_report, read_table, write_report
 from mailpulse.sources.schemas import (
     CAMPAIGN_SCHEMA,

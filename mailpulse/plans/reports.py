@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailpulse.operators import audience as aud
-from mailpulse.operators import breakdowns, engagement, metrics, quality, rollups, trends
+from mailpulse.operators import approx, breakdowns, engagement, identity, metrics, models, quality, rollups, sampling, trends
 from mailpulse.operators import dimensions as dims
 from mailpulse.sources.schemas import FEED_TABLES
 from mailpulse.sources.tables import Tables
@@ -266,3 +266,52 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deduplicated_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.deduplicated_feeds(Tables(spark, tables_dir).feeds())
+
+
+def audience_report_all_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return aud.audience_report_all_states(_scorecard(t), t.feed("open"), t.users())
+
+
+def approx_distinct_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_recipients(Tables(spark, tables_dir).feed("sent"))
+
+
+def approx_response_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_response_time_quantiles(Tables(spark, tables_dir).feeds())
+
+
+def heavy_hitter_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.heavy_hitter_recipients(Tables(spark, tables_dir).feed("sent"))
+
+
+def campaign_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.campaign_audience_overlap(Tables(spark, tables_dir).feed("sent"))
+
+
+def recipient_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.recipient_sample(Tables(spark, tables_dir).feed("sent"))
+
+
+def identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.identity_resolution(Tables(spark, tables_dir).users())
+
+
+def open_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return models.propensity_scores(t.feed("open"), t.users(), t.campaigns(), "p_open")
+
+
+def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return models.propensity_scores(t.feed("click"), t.users(), t.campaigns(), "p_click")
+
+
+def unsubscribe_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return models.propensity_scores(t.feed("unsubscribe"), t.users(), t.campaigns(), "p_unsubscribe")
+
+
+def user_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return models.user_segmentation(t.feeds(), t.users())

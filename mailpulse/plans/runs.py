@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailpulse.plans import jobs
-from mailpulse.plans.workspace import job_folder
+from mailpulse.sources.workspace import job_folder
 from mailpulse.sources.tables import Tables
 from mailpulse.streaming import reports as stream_reports
 from mailpulse.streaming import sessions, upsert

@@ -54,8 +54,7 @@ def _run_twice(split_dirs, run):
     root, tables = split_dirs
     state = tempfile.mkdtemp(prefix="state-", dir=root)
     tables_now = tempfile.mkdtemp(prefix="tables-", dir=root)
-    shutil.rmtree(tables_now)
-    shutil.copytree(tables, tables_now)
+    shutil.copytree(tables, tables_now, dirs_exist_ok=True)
     run(tables_now, state)
     _split_tables(data_dir("sf0.01"), tables_now, PARTS)
     return tables_now, run(tables_now, state)
