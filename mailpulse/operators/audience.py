@@ -133,9 +133,12 @@ def audience_report(
 
     Every scorecard row, open-positive or not, is joined on campaign_id to
     the cross-tabs, which exist only for open-positive campaigns with an
-    audience; repeated scorecard rows repeat.
+    audience; repeated scorecard rows repeat. The scorecard is read twice
+    (for the open-positive campaigns and for the attributes), so pass one
+    that is cheap to read again, such as a checkpointed or written one.
     """
     device_order = list(device_order or (DEVICE_REPORT_ORDER if tuple(devices) == DEVICE_PIVOT_VALUES else devices))
+    scorecard = scorecard.select("campaign_id", *REPORT_ATTRIBUTES, "campaign_open_positive")
     pivots = audience_pivots(audience_rows(scorecard, open_feed, users), devices, states)
     attrs = scorecard.select("campaign_id", *REPORT_ATTRIBUTES)
     return attrs.join(pivots, "campaign_id", "inner").select(
@@ -159,6 +162,7 @@ def audience_report_all_states(
     that differs from an earlier one only in case (``ohio`` after ``Ohio``)
     gets its position appended (``ohio_2``) to stay addressable.
     """
+    scorecard = scorecard.select("campaign_id", *REPORT_ATTRIBUTES, "campaign_open_positive")
     rows = audience_rows(scorecard, open_feed, users).withColumn("_label", normalize_label("user_state"))
     found = [r._label for r in rows.where(F.col("_label").isNotNull()).select("_label").distinct().limit(max_labels + 1).collect()]
     if len(found) > max_labels:

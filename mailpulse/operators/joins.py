@@ -33,3 +33,23 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to ``lookup``, broadcasting the lookup only when proven small."""
     return facts.join(broadcast_if_small(lookup, max_rows), on, how)
+
+
+def estimated_distinct(df: DataFrame, groups: dict[str, list[str]]) -> dict[str, float]:
+    """Estimated distinct value combinations of several column groups, in one pass.
+
+    Used to size lookups built with ``distinct`` before building them: one
+    HyperLogLog aggregation (about 5% error) sizes all of them at once. A
+    combination that is entirely NULL counts as one more value.
+    """
+    aggs = [
+        (F.approx_count_distinct(F.struct(*cols)) if len(cols) > 1 else F.approx_count_distinct(cols[0])).alias(name)
+        for name, cols in groups.items()
+    ]
+    row = df.agg(*aggs).first()
+    return {name: float(row[name]) + 1 for name in groups}
+
+
+def broadcast_if(lookup: DataFrame, estimated_rows: float, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when its estimated size is within ``max_rows``."""
+    return F.broadcast(lookup) if estimated_rows * 1.1 <= max_rows else lookup

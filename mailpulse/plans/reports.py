@@ -13,6 +13,7 @@ from mailpulse.operators import approx, breakdowns, engagement, identity, metric
 from mailpulse.operators import dimensions as dims
 from mailpulse.sources.schemas import FEED_TABLES
 from mailpulse.sources.tables import Tables
+from mailpulse.sources.workspace import shared_folder
 
 
 def _scorecard(t: Tables) -> DataFrame:
@@ -81,9 +82,15 @@ def state_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aud.state_pivot(state_share(spark, tables_dir))
 
 
+def _materialized_scorecard(t: Tables) -> DataFrame:
+    """The scorecard computed once into a checkpoint, for reports that read it twice."""
+    shared_folder(t.spark)
+    return _scorecard(t).select("campaign_id", *aud.REPORT_ATTRIBUTES, "campaign_open_positive").checkpoint()
+
+
 def audience_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return aud.audience_report(_scorecard(t), t.feed("open"), t.users())
+    return aud.audience_report(_materialized_scorecard(t), t.feed("open"), t.users())
 
 
 def team_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,7 +277,7 @@ def deduplicated_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audience_report_all_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return aud.audience_report_all_states(_scorecard(t), t.feed("open"), t.users())
+    return aud.audience_report_all_states(_materialized_scorecard(t), t.feed("open"), t.users())
 
 
 def approx_distinct_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
