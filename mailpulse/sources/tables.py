@@ -63,6 +63,14 @@ class Tables:
     def feeds(self) -> dict[str, DataFrame]:
         return {kind: self.feed(kind) for kind in FEED_KINDS}
 
+    def register_views(self) -> list[str]:
+        """Name every table as a temporary view (under its table name) for SQL queries."""
+        self.campaigns().createOrReplaceTempView(CAMPAIGN_TABLE)
+        self.users().createOrReplaceTempView(USER_TABLE)
+        for kind in FEED_KINDS:
+            self.feed(kind).createOrReplaceTempView(FEED_TABLES[kind])
+        return [CAMPAIGN_TABLE, USER_TABLE, *(FEED_TABLES[k] for k in FEED_KINDS)]
+
 
 def tag_feeds(feeds: dict[str, DataFrame], *columns: str, tag: str = "feed") -> DataFrame:
     """Union the feeds into one frame, each row tagged with its feed kind.
