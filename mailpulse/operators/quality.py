@@ -296,3 +296,35 @@ def classify_feed_rows(feeds: dict[str, DataFrame]) -> DataFrame:
 def deduplicated_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
     """The four feeds tagged by kind with exact repeated rows removed (per feed)."""
     return tag_feeds(feeds, *EVENT_COLUMNS).distinct()
+
+
+def feed_freshness(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Per feed: latest event and arrival times, and rows that arrived in the feed's last day.
+
+    The last day is the 24 hours up to the feed's latest ``ingested_at``; a
+    feed whose recent volume drops or whose latest arrival falls behind the
+    others is late in exporting.
+    """
+    spark = next(iter(feeds.values())).sparkSession
+    tagged = tag_feeds(feeds, "event_ts", "ingested_at")
+    latest = tagged.groupBy("feed").agg(
+        F.max("event_ts").alias("_latest_event"),
+        F.max("ingested_at").alias("_latest_arrival"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    recent = (
+        tagged.join(latest.select("feed", "_latest_arrival"), "feed", "inner")
+        .where(F.unix_micros("ingested_at") > F.unix_micros("_latest_arrival") - F.lit(LATE_AFTER_MICROS))
+        .groupBy("feed")
+        .agg(F.count(F.lit(1)).alias("_recent"))
+    )
+    return _all_feeds(
+        spark,
+        latest.join(recent, "feed", "left"),
+        {
+            "latest_event_ts": F.col("_latest_event"),
+            "latest_ingested_at": F.col("_latest_arrival"),
+            "rows": F.coalesce(F.col("_rows"), F.lit(0)).cast("long"),
+            "rows_last_day": F.coalesce(F.col("_recent"), F.lit(0)).cast("long"),
+        },
+    )

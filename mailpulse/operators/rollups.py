@@ -74,3 +74,30 @@ def top_states_per_campaign(state_shares: DataFrame, k: int = 3) -> DataFrame:
     order = [F.col("state_share").desc(), F.col("user_state").asc_nulls_last()]
     ranked = top_k_per_group(state_shares, ["campaign_id"], order, k, rank_col="rank")
     return ranked.select("campaign_id", F.col("rank").cast("int").alias("rank"), "user_state", "state_share")
+
+
+def target_gap_report(scorecard: DataFrame) -> DataFrame:
+    """How far each scorecard row is above (positive) or below (negative) each target.
+
+    Sent, open and click gaps are actual minus target percent; the
+    unsubscribe gap is target minus actual, so that for every kind a gap of
+    zero or more (strictly more for unsubscribe) means the target was met.
+    ``nearest_gap`` is the smallest of the four, the campaign's weakest
+    result; NULL gaps (no percent or no target) are left out of it.
+    """
+    gaps = {
+        "sent_gap": F.col("campaign_actual_sent_percent") - F.col("campaign_agenda_sent"),
+        "open_gap": F.col("campaign_actual_open_percent") - F.col("campaign_agenda_open"),
+        "click_gap": F.col("campaign_actual_click_percent") - F.col("campaign_agenda_click"),
+        "unsubscribe_gap": F.col("campaign_agenda_unsubscribe") - F.col("campaign_actual_unsubscribe_percent"),
+    }
+    met = sum(F.col(f"campaign_{k}_positive").cast("int") for k in FEED_KINDS)
+    return scorecard.select(
+        "campaign_result_key",
+        "campaign_id",
+        "course_campaign_name",
+        "digital_marketing_team",
+        *[c.alias(name) for name, c in gaps.items()],
+        F.least(*gaps.values()).alias("nearest_gap"),
+        met.alias("targets_met"),
+    )

@@ -322,3 +322,11 @@ def unsubscribe_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return models.user_segmentation(t.feeds(), t.users())
+
+
+def target_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.target_gap_report(_scorecard(Tables(spark, tables_dir)))
+
+
+def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.feed_freshness(Tables(spark, tables_dir).feeds())
