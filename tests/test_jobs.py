@@ -167,3 +167,16 @@ def test_csv_input_binds_by_position_and_nulls_bad_fields(spark, scratch_dir):
     assert rows[1].campaign_agenda_sent is None and rows[1].campaign_agenda_open == 50
     assert rows[2].campaign_agenda_sent == 90 and rows[2].marketing_product is None
     assert rows[3].marketing_product == "P"
+
+
+def test_rerun_after_a_stop_replaces_partial_output(spark, scratch_dir):
+    tables = data_dir(ODD)
+    out = os.path.join(_fresh(scratch_dir, "stopped"), "report")
+    os.makedirs(out)
+    # what a run stopped half-way leaves: a part file and no completion marker
+    with open(os.path.join(out, "part-00000-stale.csv"), "w", encoding="utf-8") as fh:
+        fh.write("campaign_actual_sent_percent\n1\n")
+    returned = jobs.scorecard_job(spark, jobs.JobInputs.from_folder(tables), out)
+    assert not os.path.exists(os.path.join(out, "part-00000-stale.csv"))
+    assert os.path.exists(os.path.join(out, "_SUCCESS"))
+    assert read_report(spark, out, SCORECARD_SCHEMA).count() == returned.count()
