@@ -101,12 +101,6 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(((us - F.pmod(us, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def utc_hour_start(ts: str | Column) -> Column:
-    """The instant truncated to the start of its UTC hour."""
-    us = F.unix_micros(_col(ts))
-    return F.timestamp_micros(us - F.pmod(us, F.lit(MICROS_PER_HOUR)))
-
-
 def local_hour(ts: str | Column, zone: str | Column) -> Column:
     """Hour of day (0-23) of an instant on the wall clock of ``zone``.
 

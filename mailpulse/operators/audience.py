@@ -146,11 +146,6 @@ def audience_report(
     )
 
 
-def state_labels(users: DataFrame) -> DataFrame:
-    """Distinct non-NULL state labels (spaces as underscores) found among contacts."""
-    return users.where(F.col("user_state").isNotNull()).select(normalize_label("user_state").alias("label")).distinct()
-
-
 def audience_report_all_states(
     scorecard: DataFrame, open_feed: DataFrame, users: DataFrame, devices=DEVICE_PIVOT_VALUES, max_labels: int = 10_000
 ) -> DataFrame:

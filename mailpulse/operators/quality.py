@@ -275,9 +275,6 @@ def late_arrivals(feeds: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-VALIDATION_REASONS = ("missing_campaign", "missing_user", "bad_status", "ok")
-
-
 def validation_reason() -> F.Column:
     """The first problem of an event row, or 'ok'."""
     return (

@@ -15,20 +15,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mailpulse.sources.tables import read_parquet
+
 KEEP_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read a table with a declared schema, binding columns by name (Parquet) or position (CSV).
 
-    For CSV the first line is a header; a field that does not fit its
-    declared type becomes NULL, a short row is padded with NULLs and extra
-    fields are dropped.
+    A field that does not fit its declared type becomes NULL. For CSV the
+    first line is a header, a short row is padded with NULLs and extra fields
+    are dropped.
     """
     if fmt == "csv":
         return spark.read.schema(schema).options(header="true", mode="PERMISSIVE", multiLine="true").csv(path)
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        return read_parquet(spark, path, schema)
     raise ValueError(f"unsupported input format: {fmt}")
 
 

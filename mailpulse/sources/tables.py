@@ -31,17 +31,27 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a Parquet dataset, optionally binding it to a declared schema.
+    """Read a Parquet dataset, optionally bound to a declared schema.
 
-    With a schema, only the declared columns are read, in declared order.
+    With a schema, the declared columns come out in declared order and type:
+    a stored column of another type is converted with ``try_cast`` (a value
+    that does not fit becomes NULL) and a missing column reads as NULL. Where
+    the stored type already matches, the cast disappears from the plan, so
+    column pruning and filter pushdown are unaffected.
     """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
-    if schema is not None:
-        df = df.select(*schema.fieldNames())
-    return df
+    df = spark.read.parquet(path)
+    if schema is None:
+        return df
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    columns = []
+    for f in schema.fields:
+        if f.name not in stored:
+            columns.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif stored[f.name] == f.dataType:
+            columns.append(F.col(f.name))
+        else:
+            columns.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+    return df.select(*columns)
 
 
 class Tables:

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from mailpulse.sources.schemas import EVENT_SCHEMA, FEED_TABLES
 
-LATE_AFTER = "24 hours"
 LATE_AFTER_MICROS = 24 * 3_600_000_000
 
 # Event-time watermark delay. Rows arrive in ingestion order and are ingested

@@ -34,29 +34,30 @@ OUTPUT_SCHEMA = (
 STATE_SCHEMA = "starts array<long>, ends array<long>, events array<long>, campaigns array<string>"
 
 
-def _merge(sessions: list[list], events: pd.DataFrame, gap: int) -> tuple[list[list], set[int]]:
-    """Merge events (micros, campaign id) into sessions [start, end, count, set(campaigns)].
-
-    Returns the merged sessions sorted by start and the starts that changed.
-    """
-    items = [[s, e, n, set(c)] for s, e, n, c in sessions]
-    for us, cid in zip(events["us"].tolist(), events["campaign_id"].tolist()):
-        cids = set() if cid is None or pd.isna(cid) else {int(cid)}
-        items.append([us, us, 1, cids])
-    items.sort(key=lambda s: (s[0], s[1]))
-    merged: list[list] = []
-    for s in items:
-        if merged and s[0] - merged[-1][1] <= gap:
-            last = merged[-1]
-            last[1] = max(last[1], s[1])
-            last[2] += s[2]
-            last[3] |= s[3]
-        else:
-            merged.append(list(s))
-    return merged, {m[0] for m in merged}
-
-
 def _sessions_fn(gap: int):
+    """The per-recipient state update; self-contained so Python workers need nothing but pandas."""
+
+    def _merge(sessions: list[list], events: pd.DataFrame, gap: int) -> tuple[list[list], set[int]]:
+        """Merge events (micros, campaign id) into sessions [start, end, count, set(campaigns)].
+
+        Returns the merged sessions sorted by start and the set of their starts.
+        """
+        items = [[s, e, n, set(c)] for s, e, n, c in sessions]
+        for us, cid in zip(events["us"].tolist(), events["campaign_id"].tolist()):
+            cids = set() if cid is None or pd.isna(cid) else {int(cid)}
+            items.append([us, us, 1, cids])
+        items.sort(key=lambda s: (s[0], s[1]))
+        merged: list[list] = []
+        for s in items:
+            if merged and s[0] - merged[-1][1] <= gap:
+                last = merged[-1]
+                last[1] = max(last[1], s[1])
+                last[2] += s[2]
+                last[3] |= s[3]
+            else:
+                merged.append(list(s))
+        return merged, {m[0] for m in merged}
+
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (user_id,) = key
         old: list[list] = []

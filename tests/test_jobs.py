@@ -180,3 +180,15 @@ def test_rerun_after_a_stop_replaces_partial_output(spark, scratch_dir):
     assert not os.path.exists(os.path.join(out, "part-00000-stale.csv"))
     assert os.path.exists(os.path.join(out, "_SUCCESS"))
     assert read_report(spark, out, SCORECARD_SCHEMA).count() == returned.count()
+
+
+def test_parquet_input_converts_or_nulls_mismatched_columns(spark, scratch_dir):
+    path = os.path.join(_fresh(scratch_dir, "pqin"), "campaign_details.parquet")
+    # made-up catalogue rows stored with a text target and without the product column
+    spark.createDataFrame(
+        [(1, "A", "90"), (2, "B", "ninety")], "campaign_id int, course_campaign_name string, campaign_agenda_sent string"
+    ).write.parquet(path)
+    rows = {r.campaign_id: r for r in jobs.read_table(spark, path, CAMPAIGN_SCHEMA, "parquet").collect()}
+    assert rows[1].campaign_agenda_sent == 90 and rows[2].campaign_agenda_sent is None
+    assert rows[1].marketing_product is None
+    assert jobs.read_table(spark, path, CAMPAIGN_SCHEMA, "parquet").columns == CAMPAIGN_SCHEMA.fieldNames()
