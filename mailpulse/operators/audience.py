@@ -5,9 +5,10 @@ first to one row per (campaign_id, user_id) with its row count, then only
 the campaigns that have an open-positive scorecard row are kept, and only
 then are contact attributes attached by user_id. Every share is a row count,
 so multiplying the pre-aggregated counts by the number of matching scorecard
-and contact rows gives exactly the count of the full join, without ever
-materializing it. Both cross-tabs come out of one aggregation over that join
-with conditional sums, so the feed is scanned and shuffled once.
+rows, and summing over the matching contact rows, gives exactly the count of
+the full join without ever materializing it. Both cross-tabs come out of one
+aggregation over that join with conditional sums, so the feed is scanned and
+shuffled once.
 """
 
 from __future__ import annotations
@@ -49,9 +50,11 @@ def open_positive_campaigns(scorecard: DataFrame) -> DataFrame:
 def audience_rows(scorecard: DataFrame, open_feed: DataFrame, users: DataFrame) -> DataFrame:
     """The open feed joined to open-positive scorecard rows and to contacts.
 
-    Returns one row per (campaign_id, user_device_type, user_state) with
-    ``weight``, the number of rows the full three-way join would hold there.
-    Statuses are not looked at; NULL ids never match.
+    Returns (campaign_id, user_device_type, user_state, weight): one row per
+    joined (campaign, recipient) pair and contact row, where ``weight`` is
+    the number of rows the full three-way join holds for them. Callers
+    aggregate these rows once for their own grouping. Statuses are not looked
+    at; NULL ids never match.
     """
     opens = (
         open_feed.where(F.col("campaign_id").isNotNull() & F.col("user_id").isNotNull())
@@ -59,15 +62,12 @@ def audience_rows(scorecard: DataFrame, open_feed: DataFrame, users: DataFrame)
         .agg(F.count(F.lit(1)).alias("_opens"))
     )
     opens = opens.join(open_positive_campaigns(scorecard), "campaign_id", "inner")
-    contacts = (
-        users.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "user_device_type", "user_state")
-        .agg(F.count(F.lit(1)).alias("_contacts"))
-    )
-    return (
-        opens.join(contacts, "user_id", "inner")
-        .groupBy("campaign_id", "user_device_type", "user_state")
-        .agg(F.sum(F.col("_opens") * F.col("_scorecard_rows") * F.col("_contacts")).alias("weight"))
+    contacts = users.where(F.col("user_id").isNotNull()).select("user_id", "user_device_type", "user_state")
+    return opens.join(contacts, "user_id", "inner").select(
+        "campaign_id",
+        "user_device_type",
+        "user_state",
+        (F.col("_opens") * F.col("_scorecard_rows")).alias("weight"),
     )
 
 
