@@ -21,7 +21,7 @@ from mailpulse.operators import audience as aud
 from mailpulse.operators import dimensions as dims
 from mailpulse.operators import metrics, quality
 from mailpulse.sources.workspace import shared_folder
-from mailpulse.sources.files import read_report, read_table, write_report
+from mailpulse.sources.files import check_replaceable, read_report, read_table, write_report
 from mailpulse.sources.schemas import (
     CAMPAIGN_SCHEMA,
     CAMPAIGN_TABLE,
@@ -204,6 +204,7 @@ def feed_ingest_validation(spark: SparkSession, inputs: JobInputs, output: str)
     classified = quality.classify_feed_rows(inputs.read_feeds(spark)).withColumn(
         "disposition", F.when(F.col("reason") == F.lit("ok"), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
+    check_replaceable(output)
     classified.write.mode("overwrite").partitionBy("disposition").parquet(output)
     written = spark.read.parquet(output)
     return written.groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("rows"))
@@ -218,5 +219,6 @@ def write_deduplicated_feeds(spark: SparkSession, inputs: JobInputs, output: str
     """
     rows = _materialize(quality.deduplicated_feeds(inputs.read_feeds(spark)))
     dated = rows.withColumn("event_date", utc_date("event_ts"))
+    check_replaceable(output)
     dated.hint("rebalance", "feed", "event_date").write.mode("overwrite").partitionBy("feed", "event_date").parquet(output)
     return rows

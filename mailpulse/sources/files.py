@@ -12,6 +12,8 @@ as an empty field, so the file keeps the difference between the two.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,29 @@ from mailpulse.sources.tables import read_parquet
 
 KEEP_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+_SPARK_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", "_committed", "_started", ".part-", "._SUCCESS")
+
+
+def check_replaceable(path: str) -> None:
+    """Refuse to overwrite a local folder that holds anything but Spark output.
+
+    Overwriting replaces a report folder whole; this makes sure the folder
+    given is a report folder (part files, markers, partition folders or
+    leftovers of a stopped write) and not, by mistake, a folder of other
+    files. Folders on remote file systems are left to the caller.
+    """
+    if "://" in path and not path.startswith("file:"):
+        return
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if not os.path.isdir(local):
+        if os.path.exists(local):
+            raise FileExistsError(f"{path} is a file, not a report folder")
+        return
+    for name in os.listdir(local):
+        if name.startswith(_SPARK_OUTPUT_PREFIXES) or ("=" in name and os.path.isdir(os.path.join(local, name))):
+            continue
+        raise FileExistsError(f"{path} holds {name!r}, which is not report output; not overwriting it")
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read a table with a declared schema, binding columns by name (Parquet) or position (CSV).
@@ -58,6 +83,7 @@ def write_report(
     the work before it stays parallel and only the final write is one task.
     ``max_records_per_file`` starts a new file after that many rows.
     """
+    check_replaceable(path)
     if single_file:
         df = df.repartition(1)
     writer = df.write.mode("overwrite").options(header=str(header).lower(), **KEEP_TEXT)

@@ -192,3 +192,16 @@ def test_parquet_input_converts_or_nulls_mismatched_columns(spark, scratch_dir):
     assert rows[1].campaign_agenda_sent == 90 and rows[2].campaign_agenda_sent is None
     assert rows[1].marketing_product is None
     assert jobs.read_table(spark, path, CAMPAIGN_SCHEMA, "parquet").columns == CAMPAIGN_SCHEMA.fieldNames()
+
+
+def test_a_folder_of_other_files_is_never_overwritten(spark, scratch_dir):
+    out = _fresh(scratch_dir, "notareport")
+    # a made-up file that a report write must not remove
+    with open(os.path.join(out, "notes.txt"), "w", encoding="utf-8") as fh:
+        fh.write("keep me\n")
+    try:
+        jobs.scorecard_job(spark, jobs.JobInputs.from_folder(data_dir(ODD)), out)
+    except FileExistsError:
+        assert os.path.exists(os.path.join(out, "notes.txt"))
+        return
+    raise AssertionError("expected the folder to be refused")
