@@ -41,10 +41,20 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
 def stream_feeds(
-    spark: SparkSession, tables_dir: str, kinds=tuple(FEED_TABLES), max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    kinds=tuple(FEED_TABLES),
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> dict[str, DataFrame]:
-    """The named feeds of a tables folder as streams."""
+    """The named feeds of a tables folder as streams, at most ``max_files_per_trigger`` new files per micro-batch.
+
+    Catching up on a large backlog then runs as a series of bounded
+    micro-batches rather than one batch over everything.
+    """
     return {
         kind: stream_table(spark, os.path.join(tables_dir, f"{FEED_TABLES[kind]}.parquet"), max_files_per_trigger)
         for kind in kinds
