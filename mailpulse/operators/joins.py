@@ -3,8 +3,11 @@
 A lookup built with ``distinct`` over a few low-cardinality columns (device
 types, states) is tiny in practice, but nothing in the data bounds it. A
 shuffle join on such a key would put every row of a popular value into one
-task, so the lookup is broadcast when a count proves it small, and joined
-by a regular shuffle join (with adaptive skew splitting) when it is not.
+task, so the lookup is broadcast when its size is checked to be small, and
+joined by a regular shuffle join (with adaptive skew splitting) when it is
+not. The size comes either from an exact count of the lookup or, to size
+several lookups at once, from one approximate-distinct pass over the table
+they are built from.
 """
 
 from __future__ import annotations
