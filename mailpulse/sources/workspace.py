@@ -28,7 +28,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+# Version of the layout of job outputs, stream checkpoints and stores under the
+# shared folder; a change that older state cannot be resumed from bumps it.
+LAYOUT_VERSION = 2
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for ``job`` run over ``source``, so reruns replace earlier output."""
+    """A stable folder for ``job`` run over ``source``, so reruns replace or resume earlier work."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return os.path.join(shared_folder(spark), "mailpulse-jobs", tag, job)
+    return os.path.join(shared_folder(spark), "mailpulse-jobs", f"v{LAYOUT_VERSION}", tag, job)
