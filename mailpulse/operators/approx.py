@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailpulse.functions.expressions import positive
-from mailpulse.operators.joins import broadcast_if_small
+from mailpulse.operators.joins import broadcast_if
 from mailpulse.sources.tables import tag_feeds
 
 
@@ -73,13 +74,17 @@ def heavy_hitter_recipients(sent: DataFrame, share: float = 0.001) -> DataFrame:
     own rows (at most ``1 / share`` of them); any recipient above the global
     share is nominated somewhere. The nominees are then counted exactly in a
     second pass that keeps only their rows, and the total is a scalar
-    subquery, so nothing is collected to the driver.
+    subquery, so nothing is collected to the driver. The nominee list is
+    broadcast when its bound (partitions times ``1 / share``) is small and
+    shuffled otherwise.
     """
     rows = sent.where(F.col("user_id").isNotNull()).select("user_id")
     nominees = rows.mapInPandas(_local_heavy_hitters(share), "user_id long").distinct()
+    # each partition nominates at most 1 / share recipients, which bounds the list before it is built
+    bound = rows.rdd.getNumPartitions() * math.floor(1 / share)
     total = rows.select(F.count(F.lit(1))).scalar()
     counted = (
-        rows.join(broadcast_if_small(nominees), "user_id", "left_semi")
+        rows.join(broadcast_if(nominees, bound), "user_id", "left_semi")
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("sends_estimate"))
     )

@@ -5,9 +5,8 @@ types, states) is tiny in practice, but nothing in the data bounds it. A
 shuffle join on such a key would put every row of a popular value into one
 task, so the lookup is broadcast when its size is checked to be small, and
 joined by a regular shuffle join (with adaptive skew splitting) when it is
-not. The size comes either from an exact count of the lookup or, to size
-several lookups at once, from one approximate-distinct pass over the table
-they are built from.
+not. The size comes from a bound known before the lookup is built, or
+from one approximate-distinct pass that sizes several lookups at once.
 """
 
 from __future__ import annotations
@@ -18,15 +17,6 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``lookup`` marked for broadcast if it holds at most ``max_rows`` rows.
-
-    The count runs one small job over the lookup before the main query.
-    """
-    rows = lookup.count()
-    return F.broadcast(lookup) if rows <= max_rows else lookup
-
-
 def estimated_distinct(df: DataFrame, groups: dict[str, list[str]]) -> dict[str, float]:
     """Estimated distinct value combinations of several column groups, in one pass.
 
