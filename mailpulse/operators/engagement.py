@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailpulse.functions.expressions import has_status, percent, positive, utc_date, week_start
+from mailpulse.functions.expressions import percent, positive, utc_date, week_start
 from mailpulse.sources.schemas import FEED_KINDS
 from mailpulse.sources.tables import tag_feeds
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailpulse.functions.expressions import has_status, month_start, normalized_team, percent, positive, ratio, utc_date
+from mailpulse.functions.expressions import month_start, normalized_team, percent, positive, ratio, utc_date
 from mailpulse.sources.tables import tag_feeds
 
 
