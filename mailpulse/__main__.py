@@ -1,7 +1,7 @@
 """Run the reporting jobs from the command line.
 
     python -m mailpulse reporting-run --tables /data/exports --out /data/reports
-    spark-submit --py-files mailpulse.zip -m mailpulse scorecard --tables /data/exports --out /data/reports/scorecard
+    python -m mailpulse stream-scorecard --tables /data/exports --out /data/state/scorecard
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 memory and ``spark.checkpoint.dir`` are whatever ``spark-submit`` or
@@ -17,21 +17,48 @@ import sys
 from pyspark.sql import SparkSession
 
 from mailpulse.plans import jobs
+from mailpulse.sources.tables import Tables
+from mailpulse.streaming import reports as stream_reports
+from mailpulse.streaming import sessions, upsert
+from mailpulse.streaming.feeds import stream_feeds
 
-COMMANDS = ("scorecard", "audience", "user-dimensions", "team-dimension", "reporting-run", "validate", "deduplicate")
+BATCH_COMMANDS = ("scorecard", "audience", "user-dimensions", "team-dimension", "reporting-run", "validate", "deduplicate")
+STREAM_COMMANDS = ("stream-scorecard", "stream-hourly-opens", "stream-spikes", "stream-dedup", "stream-sessions", "upsert-tallies")
+COMMANDS = BATCH_COMMANDS + STREAM_COMMANDS
+
+
+def run_stream(spark: SparkSession, command: str, tables: str, state: str, files_per_trigger: int):
+    """Process all new feed files of ``tables``, keeping progress and results under ``state``."""
+    if command == "upsert-tallies":
+        return upsert.incremental_scorecard_upsert(spark, Tables(spark, tables).feeds(), state)
+    feeds = stream_feeds(spark, tables, max_files_per_trigger=files_per_trigger)
+    if command == "stream-scorecard":
+        return stream_reports.streaming_scorecard(spark, Tables(spark, tables).campaigns(), feeds, state)
+    if command == "stream-hourly-opens":
+        return stream_reports.streaming_hourly_opens(spark, feeds["open"], state)
+    if command == "stream-spikes":
+        return stream_reports.streaming_unsubscribe_spikes(spark, feeds["unsubscribe"], state)
+    if command == "stream-dedup":
+        return stream_reports.streaming_feed_dedup(spark, feeds, state)
+    return sessions.streaming_session_engagement(spark, {k: feeds[k] for k in ("open", "click")}, state)
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="mailpulse", description="E-mail campaign reporting jobs on Spark")
     parser.add_argument("command", choices=COMMANDS)
     parser.add_argument("--tables", required=True, help="folder with <table>.<format> for every table")
-    parser.add_argument("--out", required=True, help="output folder (replaced on every run)")
+    parser.add_argument("--out", required=True, help="output folder (replaced on every run; kept and resumed for streams)")
+    parser.add_argument("--files-per-trigger", type=int, default=1000, help="new files per micro-batch, for streams")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv"), help="input format")
     parser.add_argument("--scorecard", help="written scorecard report, for the audience job")
     parser.add_argument("--single-file", action="store_true", help="write one CSV file per report")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"mailpulse {args.command}").getOrCreate()
+    if args.command in STREAM_COMMANDS:
+        result = run_stream(spark, args.command, args.tables, args.out, args.files_per_trigger)
+        print(f"{args.command}: {result.count()} rows after processing everything available")
+        return 0
     inputs = jobs.JobInputs.from_folder(args.tables, fmt=args.format)
     if args.command == "scorecard":
         result = jobs.scorecard_job(spark, inputs, args.out, single_file=args.single_file)

@@ -23,3 +23,12 @@ def test_scorecard_then_audience_from_the_command_line(spark, scratch_dir):
     assert main(["scorecard", "--tables", data_dir("sf0.001"), "--out", os.path.join(root, "scorecard"), "--single-file"]) == 0
     assert main(["audience", "--tables", data_dir("sf0.001"), "--out", os.path.join(root, "audience")]) == 0
     assert os.path.exists(os.path.join(root, "audience", "_SUCCESS"))
+
+
+def test_stream_commands_resume_from_their_folder(spark, scratch_dir, capsys):
+    state = os.path.join(tempfile.mkdtemp(prefix="cli-", dir=scratch_dir), "hourly")
+    assert main(["stream-hourly-opens", "--tables", data_dir("sf0.001"), "--out", state]) == 0
+    first = capsys.readouterr().out
+    assert main(["stream-hourly-opens", "--tables", data_dir("sf0.001"), "--out", state]) == 0
+    assert capsys.readouterr().out == first
+    assert os.path.isdir(os.path.join(state, "checkpoint"))
