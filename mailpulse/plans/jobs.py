@@ -160,8 +160,11 @@ REPORTING_OUTPUTS = (
 
 def _is_complete(spark: SparkSession, path: str) -> bool:
     """True if the folder holds the marker a finished write leaves behind."""
+    marker = os.path.join(path, "_SUCCESS")
+    if "://" not in path or path.startswith("file:"):
+        return os.path.isfile(marker[len("file:"):] if marker.startswith("file:") else marker)
     try:
-        spark.read.format("text").load(os.path.join(path, "_SUCCESS"))
+        spark.read.format("text").load(marker)
     except AnalysisException:
         return False
     return True
