@@ -13,7 +13,7 @@ shuffled once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailpulse.functions.expressions import normalize_label
@@ -47,21 +47,13 @@ def open_positive_campaigns(scorecard: DataFrame) -> DataFrame:
     )
 
 
-def audience_rows(scorecard: DataFrame, open_feed: DataFrame, users: DataFrame) -> DataFrame:
-    """The open feed joined to open-positive scorecard rows and to contacts.
-
-    Returns (campaign_id, user_device_type, user_state, weight): one row per
-    joined (campaign, recipient) pair and contact row, where ``weight`` is
-    the number of rows the full three-way join holds for them. Callers
-    aggregate these rows once for their own grouping. Statuses are not looked
-    at; NULL ids never match.
-    """
+def _joined_weights(positive: DataFrame, open_feed: DataFrame, users: DataFrame) -> DataFrame:
     opens = (
         open_feed.where(F.col("campaign_id").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("campaign_id", "user_id")
         .agg(F.count(F.lit(1)).alias("_opens"))
     )
-    opens = opens.join(open_positive_campaigns(scorecard), "campaign_id", "inner")
+    opens = opens.join(positive, "campaign_id", "inner")
     contacts = users.where(F.col("user_id").isNotNull()).select("user_id", "user_device_type", "user_state")
     return opens.join(contacts, "user_id", "inner").select(
         "campaign_id",
@@ -71,6 +63,18 @@ def audience_rows(scorecard: DataFrame, open_feed: DataFrame, users: DataFrame)
     )
 
 
+def audience_rows(scorecard: DataFrame, open_feed: DataFrame, users: DataFrame) -> DataFrame:
+    """The open feed joined to open-positive scorecard rows and to contacts.
+
+    Returns (campaign_id, user_device_type, user_state, weight): one row per
+    joined (campaign, recipient) pair and contact row, where ``weight`` is
+    the number of rows the full three-way join holds for them. Callers
+    aggregate these rows once for their own grouping. Statuses are not looked
+    at; NULL ids never match.
+    """
+    return _joined_weights(open_positive_campaigns(scorecard), open_feed, users)
+
+
 def device_share(scorecard: DataFrame, open_feed: DataFrame, users: DataFrame) -> DataFrame:
     """Joined open-feed rows per (campaign_id, user_device_type).
 
@@ -121,6 +125,22 @@ def audience_pivots(rows: DataFrame, devices=DEVICE_PIVOT_VALUES, states=STATE_P
     return rows.groupBy("campaign_id").agg(*device_cols, *state_cols)
 
 
+def _positive_scorecard_rows(scorecard: DataFrame) -> DataFrame:
+    """Scorecard rows of campaigns with an open-positive row, with that row count per campaign.
+
+    Both the cross-tabs (through the count) and the report's attributes come
+    from this one frame, so both depend on the same scorecard columns and
+    Spark computes the feed aggregation behind them once, reusing its
+    exchange. The window runs over the scorecard rows of one campaign id.
+    """
+    per_campaign = Window.partitionBy("campaign_id")
+    return (
+        scorecard.select("campaign_id", *REPORT_ATTRIBUTES, "campaign_open_positive")
+        .withColumn("_scorecard_rows", F.sum(F.col("campaign_open_positive").cast("long")).over(per_campaign))
+        .where(F.col("_scorecard_rows") > 0)
+    )
+
+
 def audience_report(
     scorecard: DataFrame,
     open_feed: DataFrame,
@@ -133,14 +153,13 @@ def audience_report(
 
     Every scorecard row, open-positive or not, is joined on campaign_id to
     the cross-tabs, which exist only for open-positive campaigns with an
-    audience; repeated scorecard rows repeat. The scorecard is read twice
-    (for the open-positive campaigns and for the attributes), so pass one
-    that is cheap to read again, such as a checkpointed or written one.
+    audience; repeated scorecard rows repeat.
     """
     device_order = list(device_order or (DEVICE_REPORT_ORDER if tuple(devices) == DEVICE_PIVOT_VALUES else devices))
-    scorecard = scorecard.select("campaign_id", *REPORT_ATTRIBUTES, "campaign_open_positive")
-    pivots = audience_pivots(audience_rows(scorecard, open_feed, users), devices, states)
-    attrs = scorecard.select("campaign_id", *REPORT_ATTRIBUTES)
+    rows = _positive_scorecard_rows(scorecard)
+    positive = rows.select("campaign_id", "_scorecard_rows").distinct()
+    pivots = audience_pivots(_joined_weights(positive, open_feed, users), devices, states)
+    attrs = rows.select("campaign_id", *REPORT_ATTRIBUTES)
     return attrs.join(pivots, "campaign_id", "inner").select(
         *REPORT_ATTRIBUTES, *device_order, "campaign_id", *states
     )
@@ -157,8 +176,9 @@ def audience_report_all_states(
     that differs from an earlier one only in case (``ohio`` after ``Ohio``)
     gets its position appended (``ohio_2``) to stay addressable.
     """
-    scorecard = scorecard.select("campaign_id", *REPORT_ATTRIBUTES, "campaign_open_positive")
-    rows = audience_rows(scorecard, open_feed, users).withColumn("_label", normalize_label("user_state"))
+    scored = _positive_scorecard_rows(scorecard)
+    positive = scored.select("campaign_id", "_scorecard_rows").distinct()
+    rows = _joined_weights(positive, open_feed, users).withColumn("_label", normalize_label("user_state"))
     found = [r._label for r in rows.where(F.col("_label").isNotNull()).select("_label").distinct().limit(max_labels + 1).collect()]
     if len(found) > max_labels:
         raise ValueError(f"more than {max_labels} state labels; pass a fixed list to audience_report instead")
@@ -171,6 +191,6 @@ def audience_report_all_states(
     device_cols = [F.sum(F.when(F.col("user_device_type") == F.lit(v), F.col("weight"))).alias(v) for v in devices]
     state_cols = [F.sum(F.when(F.col("_label") == F.lit(v), F.col("weight"))).alias(n) for v, n in zip(labels, names)]
     pivots = rows.groupBy("campaign_id").agg(*device_cols, *state_cols)
-    attrs = scorecard.select("campaign_id", *REPORT_ATTRIBUTES)
+    attrs = scored.select("campaign_id", *REPORT_ATTRIBUTES)
     device_order = list(DEVICE_REPORT_ORDER if tuple(devices) == DEVICE_PIVOT_VALUES else devices)
     return attrs.join(pivots, "campaign_id", "inner").select(*REPORT_ATTRIBUTES, *device_order, "campaign_id", *names)
