@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
@@ -50,6 +51,20 @@ FEED_SCALE = [
     "keyed_users_full_key",
     "identity_dimension",
     "geography_dimension",
+    "keyed_users",
+    "team_dimension",
+    "device_dimension",
+    "audience_report_all_states",
+    "top_states_per_campaign",
+    "team_scorecard_rollup",
+    "target_gap_report",
+    "feed_freshness",
+    "late_arrivals",
+    "event_type_mismatch",
+    "campaigns_missing_feed",
+    "approx_response_time_quantiles",
+    "heavy_hitter_recipients",
+    "identity_resolution",
 ]
 
 
@@ -68,9 +83,12 @@ def test_no_all_pairs_join_no_row_python_no_single_task(spark, name):
     plan = _plan(getattr(reports, name)(spark, data_dir("sf0.01")))
     for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert forbidden not in plan, f"{name} plans {forbidden}"
-    # only the per-partition row counts of key numbering (one row per partition) may meet in one task
+    # only rows bounded by the task count may meet in one task: the per-partition
+    # row counts of key numbering, or the partial buffers of a global aggregate
     for line in _single_partition_inputs(plan):
-        assert "_part" in line and "_rows" in line, f"{name} gathers {line} into one task"
+        columns = re.findall(r"(\w+)#\d+", line)
+        bounded = {"_part", "_rows", "count", "sum", "min", "max"}
+        assert columns and all(c in bounded for c in columns), f"{name} gathers {line} into one task"
 
 
 def test_scorecard_scans_only_what_it_needs(spark):
