@@ -296,3 +296,17 @@ def test_all_states_report_keeps_every_label(spark):
     assert common
     cols = fixed.columns[:9] + common
     assert normalized(report.select(*cols).collect()) == normalized(fixed.select(*cols).collect())
+
+
+@pytest.mark.parametrize("margin", [10.0, -3.0])
+def test_sample_is_exactly_the_lowest_draws_even_when_the_prefilter_falls_short(spark, margin):
+    # made-up sends: one large campaign and two small ones
+    rows = [event(1, "A", user=u) for u in range(3000)] + [event(2, "B", user=u) for u in range(40)]
+    rows += [event(3, "C", user=u) for u in range(150)]
+    sent = events_df(spark, rows)
+    got = {(r.campaign_id, r.user_id) for r in sampling.recipient_sample(sent, per_campaign=50, seed=9, margin=margin).collect()}
+    draws = {r.campaign_id: [] for r in sent.select("campaign_id").distinct().collect()}
+    for r in sent.select("campaign_id", "user_id", F.xxhash64(F.lit(9), "campaign_id", "user_id").alias("d")).distinct().collect():
+        draws[r.campaign_id].append((r.d, r.user_id))
+    expected = {(c, u) for c, ds in draws.items() for _, u in sorted(ds)[:50]}
+    assert got == expected
