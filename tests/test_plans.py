@@ -110,3 +110,9 @@ def test_heavy_hitters_use_python_only_per_partition(spark):
     plan = _plan(reports.heavy_hitter_recipients(spark, data_dir("sf0.01")))
     assert "MapInPandas" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_partial_key_lookups_drop_null_keys_at_the_scan(spark):
+    plan = _plan(reports.keyed_users(spark, data_dir("sf0.01")))
+    assert "PushedFilters: [IsNotNull(user_state), IsNotNull(user_device_type), IsNotNull(user_name)]" in plan
+    assert "PushedFilters: [IsNotNull(user_name)]" in plan
