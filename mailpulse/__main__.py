@@ -52,6 +52,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv"), help="input format")
     parser.add_argument("--scorecard", help="written scorecard report, for the audience job")
     parser.add_argument("--single-file", action="store_true", help="write one CSV file per report")
+    parser.add_argument("--devices", help="comma-separated device pivot values for the audience job")
+    parser.add_argument("--states", help="comma-separated state labels (spaces as underscores) for the audience job")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"mailpulse {args.command}").getOrCreate()
@@ -64,7 +66,12 @@ def main(argv: list[str] | None = None) -> int:
         result = jobs.scorecard_job(spark, inputs, args.out, single_file=args.single_file)
     elif args.command == "audience":
         scorecard = args.scorecard or os.path.join(os.path.dirname(args.out.rstrip("/")), "scorecard")
-        result = jobs.audience_report_job(spark, scorecard, inputs, args.out, single_file=args.single_file)
+        pivots = {}
+        if args.devices:
+            pivots["devices"] = tuple(v for v in args.devices.split(",") if v)
+        if args.states:
+            pivots["states"] = tuple(v for v in args.states.split(",") if v)
+        result = jobs.audience_report_job(spark, scorecard, inputs, args.out, single_file=args.single_file, **pivots)
     elif args.command == "user-dimensions":
         result = jobs.user_dimensions_job(spark, inputs, args.out)
     elif args.command == "team-dimension":

@@ -32,3 +32,14 @@ def test_stream_commands_resume_from_their_folder(spark, scratch_dir, capsys):
     assert main(["stream-hourly-opens", "--tables", data_dir("sf0.001"), "--out", state]) == 0
     assert capsys.readouterr().out == first
     assert os.path.isdir(os.path.join(state, "checkpoint"))
+
+
+def test_audience_pivot_values_from_the_command_line(spark, scratch_dir):
+    root = tempfile.mkdtemp(prefix="cli-", dir=scratch_dir)
+    assert main(["scorecard", "--tables", data_dir("odd"), "--out", os.path.join(root, "scorecard")]) == 0
+    out = os.path.join(root, "audience")
+    assert main(["audience", "--tables", data_dir("odd"), "--out", out, "--devices", "desktop,mobile",
+                 "--states", "Ohio,Texas,New_York"]) == 0
+    header = spark.read.option("header", "true").csv(out).columns
+    assert header == ["course_campaign_name", "campaign_agenda", "campaign_category", "digital_marketing_team",
+                      "marketing_product", "desktop", "mobile", "campaign_id", "Ohio", "Texas", "New_York"]
