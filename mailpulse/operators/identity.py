@@ -32,10 +32,16 @@ def shared_address_links(users: DataFrame) -> DataFrame:
     return links.join(shared.select("email"), "email", "left_semi")
 
 
-def connected_labels(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(user_id, label): the smallest user_id in each id's component of ``links``."""
+def connected_labels(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """(user_id, label): the smallest user_id in each id's component of ``links``.
+
+    Labels only ever decrease, so the rounds stop by themselves after at most
+    the longest chain of links; ``max_rounds`` only sets an optional limit.
+    """
     labels = links.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    while max_rounds is None or rounds < max_rounds:
+        rounds += 1
         by_email = links.join(labels, "user_id").groupBy("email").agg(F.min("label").alias("_m"))
         by_user = links.join(by_email, "email").groupBy("user_id").agg(F.min("_m").alias("_m"))
         updated = labels.join(by_user, "user_id", "left").select(
