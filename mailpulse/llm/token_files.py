@@ -34,6 +34,9 @@ BLOCK = 128
 # How many ids of how many bits each selector stands for.
 COUNT = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = np.array([60, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
+# From which id on a selector is too narrow; and the densest selector (less one) for each small id.
+LIMITS = np.uint64(1) << BITS[1:].astype(np.uint64)
+DENSEST = np.searchsorted(LIMITS, np.arange(1 << 16, dtype=np.uint64), "right").astype(np.uint8)
 IDS = pa.list_(pa.int64())
 FRAME = pa.struct([
     ("shard", pa.int32()), ("first", pa.int64()), ("doc_ids", IDS), ("ends", IDS), ("words", pa.binary()),
@@ -46,14 +49,14 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n, rows = len(ids), -(-len(ids) // BLOCK)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    value = np.zeros(rows * BLOCK, np.uint64)
-    value[:n] = ids
+    value = np.array(ids, np.uint64)
     wide = np.flatnonzero(value >> np.uint64(60))
     large = value[wide]
     size = np.full(rows, BLOCK, np.uint8)
     size[-1] = n - (rows - 1) * BLOCK
     # the densest selector each id allows, then from the end of the blocks how far ids go on that allow it too
-    allowed = np.searchsorted(np.uint64(1) << BITS[1:].astype(np.uint64), value, "right").astype(np.uint8)
+    allowed = np.zeros(rows * BLOCK, np.uint8)
+    allowed[:n] = DENSEST[value] if value.max() < len(DENSEST) else np.searchsorted(LIMITS, value, "right")
     grid = np.ascontiguousarray(allowed.reshape(rows, BLOCK).T)
     selectors, most = np.arange(14, dtype=np.uint8)[:, None], COUNT[1:, None].astype(np.uint8)
     run = np.zeros((14, rows), np.uint8)
@@ -74,14 +77,16 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     start = np.flatnonzero(begins)
     block, at = np.divmod(start, BLOCK)
     selector = choice[at, block]
-    words = selector.astype(np.uint64)
-    words[selector == 0] |= np.searchsorted(wide, start[selector == 0]).astype(np.uint64) << np.uint64(4)
-    for s in np.unique(selector[selector > 0]):
-        own = np.flatnonzero(selector == s)
-        for lane in range(COUNT[s]):
-            inside = own[at[own] + lane < BLOCK]
-            words[inside] |= value[start[inside] + lane] << np.uint64(4 + lane * BITS[s])
-    return words, np.searchsorted(block, np.arange(rows)), large
+    value[wide] = np.arange(len(wide))
+    shifted = value << _shifts(selector, np.diff(np.append(start, n)))
+    words = np.bitwise_or.reduceat(shifted, start) | selector
+    return words, np.searchsorted(start, np.arange(rows) * BLOCK), large
+
+
+def _shifts(selector: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """By how many bits each id is shifted in its word, where ``count`` ids share a word."""
+    lane = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return (4 + lane * np.repeat(BITS[selector], count)).astype(np.uint64)
 
 
 def decode(words: np.ndarray, blocks: np.ndarray, large: np.ndarray, n: int) -> np.ndarray:
@@ -90,17 +95,12 @@ def decode(words: np.ndarray, blocks: np.ndarray, large: np.ndarray, n: int) ->
     before = np.cumsum(COUNT[selector]) - COUNT[selector]
     own = np.repeat(np.arange(len(blocks)), np.diff(np.append(blocks, len(words))))
     start = own * BLOCK + before - before[blocks][own]
-    end = np.minimum((own + 1) * BLOCK, n)
-    ids = np.zeros(n, np.uint64)
-    for s in np.unique(selector):
-        rows = np.flatnonzero(selector == s)
-        payload = words[rows] >> np.uint64(4)
-        if s == 0:
-            ids[start[rows]] = large[payload.astype(np.int64)]
-            continue
-        for lane in range(COUNT[s]):
-            inside = start[rows] + lane < end[rows]
-            ids[start[rows[inside]] + lane] = payload[inside] >> np.uint64(lane * BITS[s]) & np.uint64((1 << BITS[s]) - 1)
+    count = np.diff(np.append(start, n))  # the last word of a block may be filled in part
+    mask = (np.uint64(1) << BITS.astype(np.uint64)) - np.uint64(1)
+    ids = np.repeat(words, count) >> _shifts(selector, count) & np.repeat(mask[selector], count)
+    if len(large):
+        escaped = start[selector == 0]
+        ids[escaped] = large[ids[escaped].astype(np.int64)]
     return ids
 
 

@@ -50,7 +50,7 @@ class TokenBytes(dict):
     with the words then in use, so its memory is bounded whatever the corpus.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 1_500_000):
         super().__init__()
         with open(path, encoding="utf-8") as f:
             text = f.read()
