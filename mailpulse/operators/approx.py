@@ -28,12 +28,16 @@ from mailpulse.operators.joins import broadcast_if
 from mailpulse.sources.tables import tag_feeds
 
 
-def approx_distinct_recipients(sent: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL recipients per campaign_id, any status."""
+def approx_distinct_recipients(sent: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL recipients per campaign_id, any status.
+
+    The sketch counts small campaigns nearly exactly and starts small, so many
+    small campaigns need little memory.
+    """
     return (
         sent.where(F.col("campaign_id").isNotNull())
         .groupBy("campaign_id")
-        .agg(F.approx_count_distinct("user_id", rsd=relative_sd).cast("double").alias("recipients_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets)).cast("double").alias("recipients_estimate"))
     )
 
 

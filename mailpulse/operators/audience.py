@@ -166,31 +166,28 @@ def audience_report(
 
 
 def audience_report_all_states(
-    scorecard: DataFrame, open_feed: DataFrame, users: DataFrame, devices=DEVICE_PIVOT_VALUES, max_labels: int = 10_000
+    scorecard: DataFrame, open_feed: DataFrame, users: DataFrame, devices=DEVICE_PIVOT_VALUES
 ) -> DataFrame:
-    """The audience report with one state column per state label found in the audience.
+    """The audience report with one state column per state label found among the contacts.
 
-    The labels are found with one small distinct query, as Spark's own
-    ``pivot`` does, and refused beyond ``max_labels``. Columns follow label
-    order. Spark resolves column names without regard to case, so a label
-    that differs from an earlier one only in case (``ohio`` after ``Ohio``)
-    gets its position appended (``ohio_2``) to stay addressable.
+    Columns follow label order; a label without an audience has NULLs. Spark
+    resolves column names without regard to case, so a label that differs from
+    an earlier one only in case (``ohio`` after ``Ohio``) gets its position
+    appended (``ohio_2``) to stay addressable. Devices and states are counted
+    in one pass over the joined rows.
     """
     scored = _positive_scorecard_rows(scorecard)
     positive = scored.select("campaign_id", "_scorecard_rows").distinct()
-    rows = _joined_weights(positive, open_feed, users).withColumn("_label", normalize_label("user_state"))
-    found = [r._label for r in rows.where(F.col("_label").isNotNull()).select("_label").distinct().limit(max_labels + 1).collect()]
-    if len(found) > max_labels:
-        raise ValueError(f"more than {max_labels} state labels; pass a fixed list to audience_report instead")
-    labels = sorted(found)
+    label = normalize_label("user_state")
+    labels = sorted(r[0] for r in users.select(label).distinct().collect() if r[0] is not None)
     names, seen = [], {}
-    for label in labels:
-        n = seen.get(label.lower(), 0) + 1
-        seen[label.lower()] = n
-        names.append(label if n == 1 else f"{label}_{n}")
-    device_cols = [F.sum(F.when(F.col("user_device_type") == F.lit(v), F.col("weight"))).alias(v) for v in devices]
-    state_cols = [F.sum(F.when(F.col("_label") == F.lit(v), F.col("weight"))).alias(n) for v, n in zip(labels, names)]
-    pivots = rows.groupBy("campaign_id").agg(*device_cols, *state_cols)
+    for found in labels:
+        n = seen[found.lower()] = seen.get(found.lower(), 0) + 1
+        names.append(found if n == 1 else f"{found}_{n}")
+    cell = F.explode(F.array(F.concat(F.lit("device "), "user_device_type"), F.concat(F.lit("state "), label)))
+    cells = _joined_weights(positive, open_feed, users).select("campaign_id", "weight", cell.alias("_cell"))
+    listed = [*(f"device {d}" for d in devices), *(f"state {s}" for s in labels)]
+    pivots = cells.groupBy("campaign_id").pivot("_cell", listed).sum("weight").toDF("campaign_id", *devices, *names)
     attrs = scored.select("campaign_id", *REPORT_ATTRIBUTES)
     device_order = list(DEVICE_REPORT_ORDER if tuple(devices) == DEVICE_PIVOT_VALUES else devices)
     return attrs.join(pivots, "campaign_id", "inner").select(*REPORT_ATTRIBUTES, *device_order, "campaign_id", *names)

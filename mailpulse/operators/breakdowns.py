@@ -87,12 +87,16 @@ def device_engagement_rates(opens: DataFrame, clicks: DataFrame, users: DataFram
 
 
 def valid_time_zone(zone: str) -> F.Column:
-    """True if the JVM accepts ``zone`` as a time zone id; false for NULL or junk.
+    """True for the name of a time zone; false for NULL, junk and mere offsets such as ``+05:00`` or ``UTC+3``.
 
     ``try_reflect`` asks ``java.time.ZoneId.of`` inside the JVM and yields NULL
-    where it throws, so an invalid name drops its row instead of failing the job.
+    where it throws, so an invalid name drops its row instead of failing the
+    job. EST, MST and HST are standard names that it knows only as aliases.
     """
-    return F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), F.col(zone)).isNotNull()
+    name = F.col(zone)
+    known = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), name).isNotNull()
+    offset = name.rlike(r"^(Z$|[+-]|UTC?[+-]|GMT[+-](?!0$))")
+    return F.coalesce(name.isin("EST", "MST", "HST") | (known & ~offset), F.lit(False))
 
 
 def best_send_hour(opens: DataFrame, users: DataFrame) -> DataFrame:

@@ -310,7 +310,7 @@ def feed_freshness(feeds: dict[str, DataFrame]) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
     )
     recent = (
-        tagged.join(latest.select("feed", "_latest_arrival"), "feed", "inner")
+        tagged.join(F.broadcast(latest.select("feed", "_latest_arrival")), "feed", "inner")  # one row per feed
         .where(F.unix_micros("ingested_at") > F.unix_micros("_latest_arrival") - F.lit(LATE_AFTER_MICROS))
         .groupBy("feed")
         .agg(F.count(F.lit(1)).alias("_recent"))

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from mailpulse.functions.expressions import strip_white_space, utc_date
 from mailpulse.operators import audience as aud
 from mailpulse.operators import dimensions as dims
 from mailpulse.operators import metrics, quality
+from mailpulse.sources.storage import is_file
 from mailpulse.sources.workspace import shared_folder
 from mailpulse.sources.files import check_replaceable, read_report, read_table, write_report
 from mailpulse.sources.schemas import (
@@ -160,14 +160,7 @@ REPORTING_OUTPUTS = (
 
 def _is_complete(spark: SparkSession, path: str) -> bool:
     """True if the folder holds the marker a finished write leaves behind."""
-    marker = os.path.join(path, "_SUCCESS")
-    if "://" not in path or path.startswith("file:"):
-        return os.path.isfile(marker[len("file:"):] if marker.startswith("file:") else marker)
-    try:
-        spark.read.format("text").load(marker)
-    except AnalysisException:
-        return False
-    return True
+    return is_file(spark, os.path.join(path, "_SUCCESS"))
 
 
 def reporting_run(spark: SparkSession, inputs: JobInputs, output_root: str) -> DataFrame:
@@ -207,7 +200,7 @@ def feed_ingest_validation(spark: SparkSession, inputs: JobInputs, output: str)
     classified = quality.classify_feed_rows(inputs.read_feeds(spark)).withColumn(
         "disposition", F.when(F.col("reason") == F.lit("ok"), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    check_replaceable(output)
+    check_replaceable(spark, output)
     classified.write.mode("overwrite").partitionBy("disposition").parquet(output)
     written = spark.read.parquet(output)
     return written.groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("rows"))
@@ -222,6 +215,6 @@ def write_deduplicated_feeds(spark: SparkSession, inputs: JobInputs, output: str
     """
     rows = _materialize(quality.deduplicated_feeds(inputs.read_feeds(spark)))
     dated = rows.withColumn("event_date", utc_date("event_ts"))
-    check_replaceable(output)
+    check_replaceable(spark, output)
     dated.hint("rebalance", "feed", "event_date").write.mode("overwrite").partitionBy("feed", "event_date").parquet(output)
     return rows

@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailpulse.functions.expressions import utc_date
 from mailpulse.plans import jobs
 from mailpulse.sources.workspace import job_folder
-from mailpulse.sources.tables import Tables
+from mailpulse.sources.tables import Tables, tag_feeds
 from mailpulse.streaming import reports as stream_reports
 from mailpulse.streaming import sessions, upsert
 from mailpulse.streaming.feeds import stream_feeds
@@ -96,7 +97,8 @@ def incremental_scorecard_upsert(spark: SparkSession, tables_dir: str) -> DataFr
     """Merge the feeds' arrival days into the stored tally in three runs: the first
     third of the arrival period, the second, then the rest."""
     feeds = Tables(spark, tables_dir).feeds()
-    arrivals = upsert.day_tallies(feeds).agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    day = utc_date("ingested_at")
+    arrivals = tag_feeds(feeds, "ingested_at").agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
     cutoffs = []
     if arrivals.first is not None:
         span = (arrivals.last - arrivals.first).days

@@ -1,7 +1,4 @@
--- Open-feed rows joined to open-positive scorecard rows and contacts, per device.
-SELECT a.campaign_id, u.user_device_type, count(u.user_device_type) AS share
-FROM {{campaign_scorecard}} AS a
-JOIN email_open_events b ON a.campaign_id = b.campaign_id
-JOIN user_details u ON b.user_id = u.user_id
-WHERE a.campaign_open_positive
-GROUP BY a.campaign_id, u.user_device_type
+-- Audience per device type; contacts without one form a group that counts nothing.
+SELECT campaign_id, user_device_type, CAST(sum(if(user_device_type IS NULL, 0, weight)) AS BIGINT) AS share
+FROM {{_audience}} AS audience
+GROUP BY ALL

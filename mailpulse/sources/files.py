@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mailpulse.sources.storage import is_file, listing
 from mailpulse.sources.tables import read_parquet
 
 KEEP_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -24,36 +25,33 @@ KEEP_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "fa
 _SPARK_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", "_committed", "_started", ".part-", "._SUCCESS")
 
 
-def check_replaceable(path: str) -> None:
-    """Refuse to overwrite a local folder that holds anything but Spark output.
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite a folder that holds anything but Spark output.
 
     Overwriting replaces a report folder whole; this makes sure the folder
     given is a report folder (part files, markers, partition folders or
     leftovers of a stopped write) and not, by mistake, a folder of other
-    files. Folders on remote file systems are left to the caller.
+    files.
     """
-    if "://" in path and not path.startswith("file:"):
-        return
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if not os.path.isdir(local):
-        if os.path.exists(local):
-            raise FileExistsError(f"{path} is a file, not a report folder")
-        return
-    for name in os.listdir(local):
-        if name.startswith(_SPARK_OUTPUT_PREFIXES) or ("=" in name and os.path.isdir(os.path.join(local, name))):
-            continue
-        raise FileExistsError(f"{path} holds {name!r}, which is not report output; not overwriting it")
-
-
-def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    if is_file(spark, path):
+        raise FileExistsError(f"{path} is a file, not a report folder")
+    for name, is_folder in listing(spark, path).items():
+        if not (name.startswith(_SPARK_OUTPUT_PREFIXES) or "=" in name and is_folder):
+            raise FileExistsError(f"{path} holds {name!r}, which is not report output; not overwriting it")
+
+
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", multi_line: bool = False
+) -> DataFrame:
     """Read a table with a declared schema, binding columns by name (Parquet) or position (CSV).
 
     A field that does not fit its declared type becomes NULL. For CSV the
     first line is a header, a short row is padded with NULLs and extra fields
-    are dropped.
+    are dropped. Large CSV files are read by several tasks; ``multi_line``
+    allows line breaks inside quoted values, for which one task reads a file.
     """
     if fmt == "csv":
-        return spark.read.schema(schema).options(header="true", mode="PERMISSIVE", multiLine="true").csv(path)
+        return spark.read.schema(schema).options(header="true", mode="PERMISSIVE", multiLine=str(multi_line).lower()).csv(path)
     if fmt == "parquet":
         return read_parquet(spark, path, schema)
     raise ValueError(f"unsupported input format: {fmt}")
@@ -83,7 +81,7 @@ def write_report(
     the work before it stays parallel and only the final write is one task.
     ``max_records_per_file`` starts a new file after that many rows.
     """
-    check_replaceable(path)
+    check_replaceable(df.sparkSession, path)
     if single_file:
         df = df.repartition(1)
     writer = df.write.mode("overwrite").options(header=str(header).lower(), **KEEP_TEXT)

@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 # Version of the layout of job outputs, stream checkpoints and stores under the
 # shared folder; a change that older state cannot be resumed from bumps it.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:

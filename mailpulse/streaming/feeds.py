@@ -5,11 +5,11 @@ tool exports more, or a single Parquet file; a single file is streamed by
 watching its folder with a glob filter on its name. Files are taken in
 arrival order, ``max_files_per_trigger`` at a time.
 
-Streaming aggregations run in update mode: each micro-batch emits the new
-value of every key it changed. ``BatchLog`` stores each micro-batch under its
-own batch id, overwriting that folder if the batch is replayed after a
-failure, so the log holds every batch exactly once; the current result is the
-latest value of each key.
+``BatchLog`` stores what each micro-batch adds under its own batch id,
+overwriting that folder if the batch is replayed after a failure, so the log
+holds every batch exactly once. Reports log partial results that add up, and
+combine them when they are read. No watermark is needed, so a feed that lags
+behind the others, or an event dated ahead, never costs a row.
 """
 
 from __future__ import annotations
@@ -21,21 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailpulse.sources.schemas import EVENT_SCHEMA, FEED_TABLES
+from mailpulse.sources.storage import is_file
 
 LATE_AFTER_MICROS = 24 * 3_600_000_000
 
-# Event-time watermark delay. Rows arrive in ingestion order and are ingested
-# at or after their event time, so every row that arrives at most a day after
-# its event is still inside a watermark held two days behind the latest event.
-WATERMARK_DELAY = "48 hours"
-
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the feed rows stored at ``path`` (a folder, or one Parquet file)."""
     reader = spark.readStream.schema(EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if "://" not in path and os.path.isfile(path):
+    if is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)

@@ -1,6 +1,6 @@
 """Running reports over the feeds read as streams.
 
-Each report keeps its progress (source offsets and aggregation state) in a
+Each report keeps its progress in a
 checkpoint folder and its emitted rows in a ``BatchLog`` next to it, both
 under a state folder the caller chooses. Stopping and starting again resumes
 from the last committed micro-batch; a replayed micro-batch overwrites its
@@ -18,9 +18,7 @@ from mailpulse.functions.expressions import positive
 from mailpulse.operators import metrics
 from mailpulse.sources.schemas import EVENT_COLUMNS
 from mailpulse.sources.tables import tag_feeds
-from mailpulse.streaming.feeds import WATERMARK_DELAY, BatchLog, on_time, run_to_end
-
-DEDUP_WATERMARK_DELAY = "24 hours"
+from mailpulse.streaming.feeds import BatchLog, on_time, run_to_end
 
 
 def streaming_scorecard(spark: SparkSession, campaigns: DataFrame, feeds: dict[str, DataFrame], state_dir: str) -> DataFrame:
@@ -36,21 +34,19 @@ def streaming_scorecard(spark: SparkSession, campaigns: DataFrame, feeds: dict[s
     return metrics.scorecard_from_tallies(campaigns, log.latest(spark, metrics.KEY_COLUMNS))
 
 
-def hourly_counts(stream: DataFrame, value: str) -> DataFrame:
-    """Status-1, on-time rows per campaign_id and UTC hour of event_ts, as a running aggregation."""
-    counted = on_time(stream.where(positive())).withWatermark("event_ts", WATERMARK_DELAY)
-    return (
-        counted.groupBy("campaign_id", F.window("event_ts", "1 hour"))
-        .agg(F.count(F.lit(1)).alias(value))
-        .select("campaign_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), value)
-    )
+def hourly_counts(rows: DataFrame, value: str) -> DataFrame:
+    """Status-1, on-time rows per campaign_id and UTC hour of event_ts."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_ts") / 3600) * 3600)
+    counted = on_time(rows.where(positive()))
+    return counted.groupBy("campaign_id", hour.alias("window_start")).agg(F.count(F.lit(1)).alias(value))
 
 
 def streaming_hourly_opens(spark: SparkSession, opens: DataFrame, state_dir: str) -> DataFrame:
     """Hourly opens per campaign from the open feed stream; rows over a day late never count."""
     log = BatchLog(os.path.join(state_dir, "hourly"))
-    run_to_end(hourly_counts(opens, "opens"), os.path.join(state_dir, "checkpoint"), log.write)
-    return log.latest(spark, ["campaign_id", "window_start"]).select("campaign_id", "window_start", "window_end", "opens")
+    run_to_end(opens, os.path.join(state_dir, "checkpoint"), lambda rows, n: log.write(hourly_counts(rows, "opens"), n), "append")
+    counts = log.read(spark).groupBy("campaign_id", "window_start").agg(F.sum("opens").alias("opens"))
+    return counts.select("campaign_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "opens")
 
 
 def streaming_unsubscribe_spikes(
@@ -58,37 +54,48 @@ def streaming_unsubscribe_spikes(
 ) -> DataFrame:
     """Campaign hours reaching ``threshold`` on-time unsubscribes, each alerted once.
 
-    Every micro-batch updates the hourly counts and appends to the alert log
-    only the hours that reach the threshold for the first time.
+    Every micro-batch logs its hourly counts, and appends to the alert log the
+    hours whose running sum reaches the threshold for the first time.
     """
     counts_log = BatchLog(os.path.join(state_dir, "hourly"))
     alerts_log = BatchLog(os.path.join(state_dir, "alerts"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        counts_log.write(batch, batch_id)
-        hot = batch.where(F.col("campaign_id").isNotNull() & (F.col("unsubscribes") >= threshold)).select(
-            "campaign_id", "window_start"
-        )
-        if alerts_log.exists(batch.sparkSession):
-            earlier = alerts_log.read(batch.sparkSession).where(F.col("batch") < batch_id).select("campaign_id", "window_start")
-            hot = hot.join(earlier, ["campaign_id", "window_start"], "left_anti")
+    hour = ["campaign_id", "window_start"]
+
+    def sink(rows: DataFrame, batch_id: int) -> None:
+        counts_log.write(hourly_counts(rows.where(F.col("campaign_id").isNotNull()), "unsubscribes"), batch_id)
+        counts = counts_log.read(rows.sparkSession).where(F.col("batch") <= batch_id)
+        touched = counts.where(F.col("batch") == batch_id).select(*hour)
+        sums = counts.join(touched, hour, "left_semi").groupBy(*hour).agg(F.sum("unsubscribes").alias("_n"))
+        hot = sums.where(F.col("_n") >= threshold).select(*hour)
+        if alerts_log.exists(rows.sparkSession):
+            earlier = alerts_log.read(rows.sparkSession).where(F.col("batch") < batch_id).select(*hour)
+            hot = hot.join(earlier, hour, "left_anti")
         alerts_log.write(hot, batch_id)
 
-    run_to_end(hourly_counts(unsubscribes, "unsubscribes"), os.path.join(state_dir, "checkpoint"), sink)
-    counts = counts_log.latest(spark, ["campaign_id", "window_start"])
-    alerts = alerts_log.read(spark).select("campaign_id", "window_start")
-    return alerts.join(counts, ["campaign_id", "window_start"], "inner").select("campaign_id", "window_start", "unsubscribes")
+    run_to_end(unsubscribes, os.path.join(state_dir, "checkpoint"), sink, "append")
+    alerts = alerts_log.read(spark).select(*hour)
+    return counts_log.read(spark).join(alerts, hour, "left_semi").groupBy(*hour).agg(F.sum("unsubscribes").alias("unsubscribes"))
 
 
 def streaming_feed_dedup(spark: SparkSession, feeds: dict[str, DataFrame], state_dir: str) -> DataFrame:
     """Drop re-delivered copies from the feed streams; each distinct row is emitted once.
 
-    A copy is identical to its original, ``ingested_at`` included, and rows
-    arrive in ingestion order, so the de-duplication state only has to cover
-    rows ingested within the watermark delay and is evicted after that.
+    A copy equals its original in every column, ``ingested_at`` included. So a
+    micro-batch is compared only with stored rows of its own arrival times,
+    which Parquet finds without reading the others.
     """
-    rows = tag_feeds(feeds, *EVENT_COLUMNS).withWatermark("ingested_at", DEDUP_WATERMARK_DELAY)
-    distinct = rows.dropDuplicates(["feed", *EVENT_COLUMNS])
     log = BatchLog(os.path.join(state_dir, "rows"))
-    run_to_end(distinct, os.path.join(state_dir, "checkpoint"), log.write, output_mode="append")
-    return log.read(spark).select("feed", *EVENT_COLUMNS)
+    columns = ["feed", *EVENT_COLUMNS]
+
+    def sink(rows: DataFrame, batch_id: int) -> None:
+        new = rows.distinct()
+        if log.exists(rows.sparkSession):
+            first, last = rows.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+            stored = log.read(rows.sparkSession).where((F.col("batch") < batch_id) & F.col("ingested_at").between(first, last))
+            new, stored = new.alias("new"), stored.alias("stored")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in columns]
+            new = new.join(stored, same, "left_anti")
+        log.write(new, batch_id)
+
+    run_to_end(tag_feeds(feeds, *EVENT_COLUMNS), os.path.join(state_dir, "checkpoint"), sink, "append")
+    return log.read(spark).select(*columns)

@@ -1,118 +1,55 @@
 """Activity sessions per recipient from the open and click streams.
 
-Spark's ``session_window`` supports neither update output nor a final flush
-at the end of the available input, so sessions are kept with
-``applyInPandasWithState``: per recipient, the state holds the open sessions
-(start, end, event count and campaign ids) of the last watermark delay.
-Every micro-batch merges its events into them: a new session starts when the
-gap to the previous event exceeds the gap, and an event that lands between
-two sessions joins them. Each changed session is emitted under its start; a
-session swallowed by an earlier one is emitted as a tombstone so its old
-start disappears from the result. Sessions that ended before the watermark
-are emitted a last time and dropped from the state.
+A session is a run of events with at most half an hour between neighbours.
+Events in one half-hour slot always share a session, so every micro-batch is
+logged as one stretch per recipient and slot: first and last event, how many,
+and their campaigns. When the sessions are read, stretches that overlap or lie
+close enough are joined. The result is the same however the events were dealt
+to micro-batches, and a very busy recipient has no more stretches than there
+are slots.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from mailpulse.functions.expressions import positive
 from mailpulse.sources.tables import tag_feeds
-from mailpulse.streaming.feeds import WATERMARK_DELAY, BatchLog, on_time, run_to_end
+from mailpulse.streaming.feeds import BatchLog, on_time, run_to_end
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
-OUTPUT_SCHEMA = (
-    "user_id long, session_start timestamp, session_end timestamp, events long, campaigns long, removed boolean"
-)
-STATE_SCHEMA = "starts array<long>, ends array<long>, events array<long>, campaigns array<string>"
 
-
-def _sessions_fn(gap: int):
-    """The per-recipient state update; self-contained so Python workers need nothing but pandas."""
-
-    def _merge(sessions: list[list], events: pd.DataFrame, gap: int) -> tuple[list[list], set[int]]:
-        """Merge events (micros, campaign id) into sessions [start, end, count, set(campaigns)].
-
-        Returns the merged sessions sorted by start and the set of their starts.
-        """
-        items = [[s, e, n, set(c)] for s, e, n, c in sessions]
-        for us, cid in zip(events["us"].tolist(), events["campaign_id"].tolist()):
-            cids = set() if cid is None or pd.isna(cid) else {int(cid)}
-            items.append([us, us, 1, cids])
-        items.sort(key=lambda s: (s[0], s[1]))
-        merged: list[list] = []
-        for s in items:
-            if merged and s[0] - merged[-1][1] <= gap:
-                last = merged[-1]
-                last[1] = max(last[1], s[1])
-                last[2] += s[2]
-                last[3] |= s[3]
-            else:
-                merged.append(list(s))
-        return merged, {m[0] for m in merged}
-
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (user_id,) = key
-        old: list[list] = []
-        if state.exists:
-            starts, ends, counts, camps = state.get
-            old = [[s, e, n, set(int(x) for x in c.split(",") if x)] for s, e, n, c in zip(starts, ends, counts, camps)]
-        old_by_start = {s[0]: s for s in old}
-        if state.hasTimedOut:
-            merged, current = old, set(old_by_start)
-        else:
-            events = pd.concat(list(batches), ignore_index=True)
-            merged, current = _merge(old, events, gap)
-        watermark = state.getCurrentWatermarkMs() * 1000
-        out = []
-        for s in merged:
-            prev = old_by_start.get(s[0])
-            changed = prev is None or prev[1:3] != s[1:3] or prev[3] != s[3]
-            if changed or state.hasTimedOut:
-                out.append((user_id, s[0], s[1], s[2], len(s[3]), False))
-        for start in set(old_by_start) - current:
-            prev = old_by_start[start]
-            out.append((user_id, start, prev[1], prev[2], len(prev[3]), True))
-        keep = [s for s in merged if s[1] + gap >= watermark]
-        if keep:
-            state.update((
-                [s[0] for s in keep],
-                [s[1] for s in keep],
-                [s[2] for s in keep],
-                [",".join(str(c) for c in sorted(s[3])) for s in keep],
-            ))
-            state.setTimeoutTimestamp(max(s[1] for s in keep) // 1000 + gap // 1000 + 1)
-        else:
-            state.remove()
-        if out:
-            pdf = pd.DataFrame(out, columns=["user_id", "session_start", "session_end", "events", "campaigns", "removed"])
-            pdf["session_start"] = pd.to_datetime(pdf["session_start"], unit="us", utc=True)
-            pdf["session_end"] = pd.to_datetime(pdf["session_end"], unit="us", utc=True)
-            yield pdf
-
-    return update
+def stretches(rows: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
+    """Status-1, on-time rows with a user, summed up per recipient and slot of the gap's length."""
+    counted = on_time(rows.where(positive() & F.col("user_id").isNotNull()))
+    slot = F.floor(F.unix_micros("event_ts") / gap_micros)
+    return counted.groupBy("user_id", slot.alias("slot")).agg(
+        F.min("event_ts").alias("first"), F.max("event_ts").alias("last"),
+        F.count(F.lit(1)).alias("events"), F.collect_set("campaign_id").alias("campaigns"),
+    )
 
 
-def session_updates(feeds: dict[str, DataFrame], gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
-    """Running session updates for status-1, on-time opens and clicks with a user."""
-    events = on_time(tag_feeds(feeds, "user_id", "campaign_id", "event_status", "event_ts", "ingested_at").where(positive()))
-    events = events.where(F.col("user_id").isNotNull()).withWatermark("event_ts", WATERMARK_DELAY)
-    events = events.select("user_id", "campaign_id", "event_ts", F.unix_micros("event_ts").alias("us"))
-    return events.groupBy("user_id").applyInPandasWithState(
-        _sessions_fn(gap_micros), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
+def join_stretches(parts: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
+    """Sessions from stretches: a new one starts where the gap to all earlier ones is too long."""
+    in_order = Window.partitionBy("user_id").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = reached.isNull() | (F.unix_micros("first") - F.unix_micros(reached) > gap_micros)
+    numbered = parts.withColumn("_starts", starts.cast("int")).withColumn("_session", F.sum("_starts").over(
+        in_order.rowsBetween(Window.unboundedPreceding, 0)
+    ))
+    return numbered.groupBy("user_id", "_session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("events").alias("events"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("campaigns")))).cast("bigint").alias("campaigns"),
+    ).drop("_session")
 
 
 def streaming_session_engagement(spark: SparkSession, feeds: dict[str, DataFrame], state_dir: str) -> DataFrame:
     """Sessions of opens and clicks separated by more than 30 quiet minutes, per recipient."""
-    log = BatchLog(os.path.join(state_dir, "sessions"))
-    run_to_end(session_updates(feeds), os.path.join(state_dir, "checkpoint"), log.write)
-    latest = log.latest(spark, ["user_id", "session_start"])
-    return latest.where(~F.col("removed")).select("user_id", "session_start", "session_end", "events", "campaigns")
+    log = BatchLog(os.path.join(state_dir, "stretches"))
+    events = tag_feeds(feeds, "user_id", "campaign_id", "event_status", "event_ts", "ingested_at")
+    run_to_end(events, os.path.join(state_dir, "checkpoint"), lambda rows, n: log.write(stretches(rows), n), "append")
+    return join_stretches(log.read(spark))

@@ -6,27 +6,32 @@ count, status sum and non-NULL status count; these are sums, so merging a
 batch is an exact union-and-add and the result never depends on how the days
 were grouped into runs.
 
+The last arrival day of a feed may still be filling when a merge runs. So its
+tallies are kept apart, and the next merge reads that feed again from the start
+of that day, and only from there: rows lie in arrival order, so Parquet skips
+the days before.
+
 Layout under the store folder, one numbered version per merge:
 
-* ``tally/version=<n>``: the whole table after merge ``n``;
-* ``applied/version=<n>``: the days merge ``n`` applied.
+* ``closed/version=<n>``: the tally of all days before each feed's last one;
+* ``open/version=<n>``: the tallies of those last days;
+* ``applied/version=<n>``: each feed's last day.
 
-A merge writes its tally first and its applied-days record last. A version
-counts only once its record exists, so a run stopped between the two writes
-leaves nothing that a later run would trust, and its days are applied again
-by the next run. Each day is therefore applied at most once to the table
-that is read.
+A merge writes its ``applied`` record last, and a version counts only once
+that record exists. A run stopped before leaves nothing that a later run would
+trust.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailpulse.functions.expressions import utc_date
+from mailpulse.sources.storage import is_file, listing
 from mailpulse.sources.tables import tag_feeds
 
 TALLY_KEYS = ["kind", "campaign_id", "course_campaign_name"]
@@ -65,52 +70,55 @@ class TallyStore:
         self.spark = spark
         self.path = path
 
-    def _applied(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(os.path.join(self.path, "applied"))
-        except AnalysisException:
-            return None
+    def _folder(self, name: str, version: int) -> str:
+        return os.path.join(self.path, name, f"version={version}")
 
     def version(self) -> int:
         """The latest committed version, 0 for an empty store."""
-        applied = self._applied()
-        if applied is None:
-            return 0
-        row = applied.agg(F.max("version").alias("v")).first()
-        return int(row.v or 0)
-
-    def applied_days(self) -> DataFrame:
-        """Days merged into the committed table."""
-        applied = self._applied()
-        if applied is None:
-            return self.spark.createDataFrame([], "day date")
-        return applied.where(F.col("version") <= self.version()).select("day")
+        names = [n for n in listing(self.spark, os.path.join(self.path, "applied")) if n.startswith("version=")]
+        done = [int(n.split("=")[1]) for n in names if is_file(self.spark, os.path.join(self.path, "applied", n, "_SUCCESS"))]
+        return max(done, default=0)
+
+    def _part(self, name: str) -> DataFrame:
+        v = self.version()
+        return self.spark.read.schema(TALLY_SCHEMA).parquet(self._folder(name, v)) if v else self.spark.createDataFrame([], TALLY_SCHEMA)
+
+    def last_days(self) -> dict[str, dt.date]:
+        """The last arrival day merged so far of each feed."""
+        v = self.version()
+        return {r.kind: r.day for r in self.spark.read.parquet(self._folder("applied", v)).collect()} if v else {}
 
     def table(self) -> DataFrame:
         """The committed table (empty before the first merge)."""
-        v = self.version()
-        if v == 0:
-            return self.spark.createDataFrame([], TALLY_SCHEMA)
-        return self.spark.read.parquet(os.path.join(self.path, "tally", f"version={v}"))
-
-    def apply(self, tallies: DataFrame, through_day=None) -> int:
-        """Merge every not yet applied day (up to ``through_day``) as one new version.
-
-        ``tallies`` are per-day tallies as from ``day_tallies``. Returns the
-        number of days merged.
-        """
-        pending = tallies.join(self.applied_days(), "day", "left_anti")
-        if through_day is not None:
-            pending = pending.where(F.col("day") <= F.lit(through_day))
-        days = pending.select("day").distinct()
-        n_days = days.count()
-        if n_days == 0:
-            return 0
-        nxt = self.version() + 1
-        merged = merge_tallies(self.table(), pending)
-        merged.write.mode("overwrite").parquet(os.path.join(self.path, "tally", f"version={nxt}"))
-        days.write.mode("overwrite").parquet(os.path.join(self.path, "applied", f"version={nxt}"))
-        return n_days
+        return merge_tallies(self._part("closed"), self._part("open"))
+
+    def apply(self, feeds: dict[str, DataFrame], through_day: dt.date | None = None) -> None:
+        """Merge the rows that arrived since the last merge, up to the end of ``through_day``, as a new version."""
+        since, recent = self.last_days(), {}
+        for kind, rows in feeds.items():
+            if kind in since:
+                rows = rows.where(F.col("ingested_at") >= _start_of(since[kind]))
+            if through_day is not None:
+                rows = rows.where(F.col("ingested_at") < _start_of(through_day + dt.timedelta(days=1)))
+            recent[kind] = rows
+        version = self.version() + 1
+        days = self._folder("days", version)
+        day_tallies(recent).write.mode("overwrite").parquet(days)
+        tallies = self.spark.read.parquet(days)
+        found = {r.kind: r.day for r in tallies.groupBy("kind").agg(F.max("day").alias("day")).collect()}
+        if not found:
+            return
+        last = F.create_map(*[F.lit(x) for item in found.items() for x in item])[F.col("kind")]
+        untouched = self._part("open").where(~F.col("kind").isin(*found))
+        merge_tallies(self._part("closed"), tallies.where(F.col("day") < last)).write.mode("overwrite").parquet(self._folder("closed", version))
+        merge_tallies(untouched, tallies.where(F.col("day") == last)).write.mode("overwrite").parquet(self._folder("open", version))
+        record = self.spark.createDataFrame(list((since | found).items()), "kind string, day date")
+        record.coalesce(1).write.mode("overwrite").parquet(self._folder("applied", version))
+
+
+def _start_of(day: dt.date) -> Column:
+    """Midnight UTC at the start of ``day``."""
+    return F.timestamp_seconds(F.lit((day - dt.date(1970, 1, 1)).days * 86_400))
 
 
 def incremental_scorecard_upsert(
@@ -118,8 +126,6 @@ def incremental_scorecard_upsert(
 ) -> DataFrame:
     """Bring the stored tally up to date, one merge per cut-off day given, then all the rest."""
     store = TallyStore(spark, store_path)
-    tallies = day_tallies(feeds)
-    for day in through_days:
-        store.apply(tallies, day)
-    store.apply(tallies)
+    for day in [*through_days, None]:
+        store.apply(feeds, day)
     return store.table().select(*TALLY_KEYS, "rows", "status_sum", "status_count")

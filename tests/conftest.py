@@ -1,33 +1,19 @@
-"""Shared fixtures: one local Spark session and access to the test tables.
+"""Shared fixtures: one local Spark session and a scratch folder.
 
 The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = (
-    "campaign_details",
-    "user_details",
-    "email_sent_events",
-    "email_open_events",
-    "email_click_events",
-    "email_unsubscribe_events",
-)
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+# Python workers import the library too, wherever the tests are started
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 
 @pytest.fixture(scope="session")
@@ -52,46 +38,3 @@ def spark(scratch_dir):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    return v
-
-
-def normalized(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
-
-
-def duckdb_rows(tables_dir: str, sql: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.isdir(path):
-            path = os.path.join(path, "*.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def assert_same_rows(df, tables_dir: str, sql: str):
-    """``df`` holds exactly the rows (as a multiset) and columns the statement returns."""
-    cols, expected = duckdb_rows(tables_dir, sql)
-    got = df.collect()
-    assert df.columns == cols
-    e, g = normalized(expected), normalized(got)
-    missing, extra = e - g, g - e
-    assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"

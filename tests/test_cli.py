@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import data_dir
+from support import data_dir
 from mailpulse.__main__ import main
 
 

@@ -11,7 +11,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from builders import event, events_df
-from conftest import data_dir, duckdb_rows, normalized
+from support import data_dir, duckdb_rows, normalized
 from mailpulse.operators import approx, sampling
 from mailpulse.operators.numbering import number_distinct
 from mailpulse.operators.ranking import top_k_per_group
@@ -289,7 +289,8 @@ def test_all_states_report_keeps_every_label(spark):
     report = reports.audience_report_all_states(spark, tables)
     fixed = reports.audience_report(spark, tables)
     assert report.columns[:9] == fixed.columns[:9]
-    labels = {r.user_state for r in reports.state_share(spark, tables).collect() if r.user_state is not None}
+    states = Tables(spark, tables).users().select("user_state").distinct().collect()
+    labels = {r.user_state.replace(" ", "_") for r in states if r.user_state is not None}
     state_cols = report.columns[9:]
     assert len(state_cols) == len(labels)
     common = [c for c in fixed.columns[9:] if c in labels]

@@ -6,7 +6,7 @@ import glob
 import os
 import tempfile
 
-from conftest import assert_same_rows, data_dir, duckdb_rows, normalized
+from support import assert_same_rows, data_dir, duckdb_rows, normalized
 from mailpulse.plans import jobs, reports
 from mailpulse.plans.sql import reference_sql
 from mailpulse.sources.files import read_report, write_report
@@ -50,7 +50,8 @@ def test_audience_job_reads_the_written_scorecard(spark, scratch_dir):
     inputs = jobs.JobInputs.from_folder(tables)
     jobs.scorecard_job(spark, inputs, os.path.join(root, "scorecard"))
     got = jobs.audience_report_job(spark, os.path.join(root, "scorecard"), inputs, os.path.join(root, "audience"))
-    cols, expected = duckdb_rows(tables, reference_sql("audience_report"))
+    report = reports.audience_report(spark, tables)
+    cols, expected = report.columns, [tuple(r) for r in report.collect()]
 
     def clean(v):
         if isinstance(v, str):

@@ -8,7 +8,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from mailpulse.plans import reports
 
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from builders import campaign, campaigns_df, event, events_df
-from conftest import data_dir, normalized
+from support import data_dir, normalized
 from mailpulse.operators import metrics
 from mailpulse.sources.schemas import FEED_KINDS
 from mailpulse.sources.tables import Tables

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_same_rows, data_dir
+from support import assert_same_rows, data_dir
 from mailpulse.functions.sql_functions import register_sql_functions
 from mailpulse.plans.sql import reference_sql
 from mailpulse.sources.tables import Tables

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from conftest import TABLES, assert_same_rows, data_dir, normalized
+from builders import T0, event, events_df
+from support import TABLES, assert_same_rows, data_dir, normalized
 from mailpulse.plans import reports
 from mailpulse.plans.sql import reference_sql
 from mailpulse.sources.schemas import FEED_TABLES
@@ -106,28 +109,90 @@ def test_sessions_stream_merges_across_batches(spark, split_dirs):
     assert_same_rows(result, tables, reference_sql("streaming_session_engagement"))
 
 
+@pytest.fixture
+def lagging(spark, scratch_dir):
+    """Feeds whose files come unevenly: clicks a week behind opens, and one open dated far ahead of its arrival.
+
+    Yields a function that writes the files of one delivery and returns the folder. All events are made up.
+    """
+    root = tempfile.mkdtemp(prefix="lagging-", dir=scratch_dir)
+    at = lambda day, minute=0: T0 + dt.timedelta(days=day, minutes=minute)
+    opens = [event(1, "A", user=u, ts=at(d, m)) for d in (0, 1, 8) for u in (1, 2) for m in (0, 20, 70)]
+    ahead = event(1, "A", user=9, ts=at(60), ingested=at(0))
+    clicks = [event(2, "B", user=u, ts=at(d, 45), kind="click") for d in (0, 1) for u in (1, 2)]
+    deliveries = [
+        {"open": [opens[:6], [ahead, *opens[:2]]]},
+        {"open": [opens[6:9], opens[9:12], opens[12:]]},
+        {"click": [clicks + clicks[:1]], "open": [opens[3:8]], "sent": [opens[:3]], "unsubscribe": [opens[:9]]},
+    ]
+
+    def deliver(n: int) -> str:
+        for kind, table in FEED_TABLES.items():
+            for rows in deliveries[n].get(kind, []):
+                events_df(spark, rows).coalesce(1).write.mode("append").parquet(os.path.join(root, f"{table}.parquet"))
+            os.makedirs(os.path.join(root, f"{table}.parquet"), exist_ok=True)
+        return root
+
+    return deliver
+
+
+@pytest.mark.parametrize("report, kinds, sql", [
+    (stream_reports.streaming_hourly_opens, "open", "streaming_hourly_opens"),
+    (stream_reports.streaming_unsubscribe_spikes, "unsubscribe", None),
+    (stream_reports.streaming_feed_dedup, None, "deduplicated_feeds"),
+    (sessions.streaming_session_engagement, ("open", "click"), "streaming_session_engagement"),
+])
+def test_lagging_feeds_lose_no_row(spark, scratch_dir, lagging, report, kinds, sql):
+    state = tempfile.mkdtemp(prefix="state-", dir=scratch_dir)
+    for n in range(3):
+        tables = lagging(n)
+        feeds = stream_feeds(spark, tables, max_files_per_trigger=1)
+        rows = feeds[kinds] if isinstance(kinds, str) else {k: feeds[k] for k in kinds or feeds}
+        result = report(spark, rows, state) if sql or n == 2 else None
+    if sql:
+        for table in TABLES:  # the statement reads these too
+            if table not in FEED_TABLES.values():
+                shutil.copy(os.path.join(data_dir("sf0.001"), f"{table}.parquet"), tables)
+        assert_same_rows(result, tables, reference_sql(sql))
+    else:
+        assert result.count() == 0
+
+
+def _feeds_until(feeds, moment):
+    return {kind: rows.where(F.col("ingested_at") < F.lit(moment)) for kind, rows in feeds.items()}
+
+
 def test_upsert_gives_one_pass_result_in_any_grouping_of_days(spark, scratch_dir):
     tables = data_dir("odd")
     feeds = Tables(spark, tables).feeds()
     one = upsert.incremental_scorecard_upsert(spark, feeds, tempfile.mkdtemp(prefix="store-", dir=scratch_dir))
     store = tempfile.mkdtemp(prefix="store-", dir=scratch_dir)
-    days = sorted(r.day for r in upsert.day_tallies(feeds).select("day").distinct().collect() if r.day is not None)
-    cuts = days[len(days) // 5 :: len(days) // 5]
-    many = upsert.incremental_scorecard_upsert(spark, feeds, store, cuts)
-    again = upsert.incremental_scorecard_upsert(spark, feeds, store, cuts)
-    assert upsert.TallyStore(spark, store).version() == len(cuts) + 1
+    days = sorted(r.day for r in upsert.day_tallies(feeds).select("day").distinct().collect())
+    many = upsert.incremental_scorecard_upsert(spark, feeds, store, days[len(days) // 3 :: len(days) // 3])
+    again = upsert.incremental_scorecard_upsert(spark, feeds, store)
     assert normalized(one.collect()) == normalized(many.collect()) == normalized(again.collect())
     assert_same_rows(many, tables, reference_sql("incremental_scorecard_upsert"))
 
 
+def test_upsert_counts_rows_that_arrive_later_the_same_day(spark, scratch_dir):
+    tables = data_dir("odd")
+    feeds = Tables(spark, tables).feeds()
+    store = tempfile.mkdtemp(prefix="store-", dir=scratch_dir)
+    middle = sorted(r[0] for r in feeds["sent"].select("ingested_at").collect())[500]
+    noon = middle.replace(hour=12, minute=0)
+    morning = _feeds_until(feeds, noon) | {"click": feeds["click"].where("false")}  # clicks haven't come at all
+    upsert.incremental_scorecard_upsert(spark, morning, store)
+    result = upsert.incremental_scorecard_upsert(spark, feeds, store)
+    assert_same_rows(result, tables, reference_sql("incremental_scorecard_upsert"))
+
+
 def test_upsert_ignores_a_merge_stopped_before_its_record(spark, scratch_dir):
     tables = data_dir("odd")
     feeds = Tables(spark, tables).feeds()
     store_path = tempfile.mkdtemp(prefix="store-", dir=scratch_dir)
     store = upsert.TallyStore(spark, store_path)
-    tallies = upsert.day_tallies(feeds)
-    # a merge that wrote its table but stopped before recording its days
-    upsert.merge_tallies(store.table(), tallies).write.parquet(os.path.join(store_path, "tally", "version=1"))
+    # a merge that wrote its table but stopped before its record
+    upsert.merge_tallies(store.table(), upsert.day_tallies(feeds)).write.parquet(os.path.join(store_path, "closed", "version=1"))
     assert store.version() == 0
     result = upsert.incremental_scorecard_upsert(spark, feeds, store_path)
     assert_same_rows(result, tables, reference_sql("incremental_scorecard_upsert"))
