@@ -50,7 +50,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay the documents out in training sequences."""
-    return pack(token_pieces(docs, default_tokenizer()))
+    # the workers live on from stage to stage, so few words are remembered
+    return pack(token_pieces(docs, default_tokenizer(), words_kept=200_000))
 
 
 STAGES = [

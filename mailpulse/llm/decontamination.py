@@ -81,7 +81,8 @@ def _scanner(items: Broadcast, window: int) -> WindowScanner:
 def _scan_with(items: Broadcast, window: int) -> Callable[[str], Column]:
     @F.arrow_udf(from_arrow_type(FOUND))
     def scan(text: pa.Array) -> pa.Array:
-        return pa.array(map(_scanner(items, window).scan, text.to_pylist()), FOUND)
+        scanner = _scanner(items, window)
+        return pa.array([scanner.scan(t.as_py()) for t in text], FOUND)
 
     return scan
 

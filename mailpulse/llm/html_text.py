@@ -217,6 +217,6 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def extract(html: pa.Array) -> pa.Array:
-        return pa.array(map(main_text, html.to_pylist()), pa.string())
+        return pa.array([main_text(t.as_py()) for t in html], pa.string())
 
     return pages.withColumn("text", extract(F.col("html").cast("string")))

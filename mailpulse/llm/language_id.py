@@ -111,7 +111,7 @@ def train(documents: DataFrame, usable: Column, sample: int = 4000) -> LanguageM
     @F.arrow_udf("binary")
     def profile(text: pa.Array) -> pa.Array:
         return pa.array(
-            [n_gram_profile(t).astype(np.float16).tobytes() if LETTER.search(t) else None for t in text.to_pylist()],
+            [n_gram_profile(t).astype(np.float16).tobytes() if LETTER.search(t) else None for t in (x.as_py() for x in text)],
             pa.binary(),
         )
 
@@ -130,6 +130,6 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(PREDICTED))
     def predict(text: pa.Array) -> pa.Array:
-        return pa.array(map(held.value.predict, text.to_pylist()), PREDICTED)
+        return pa.array([held.value.predict(t.as_py()) for t in text], PREDICTED)
 
     return documents.withColumn("language", predict.asNondeterministic()(F.col("text").cast("string")))

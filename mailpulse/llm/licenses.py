@@ -101,6 +101,6 @@ def license_notices(
 
     @F.arrow_udf(from_arrow_type(FOUND))
     def scan(text: pa.Array) -> pa.Array:
-        return pa.array(map(matcher.scan, text.to_pylist()), FOUND)
+        return pa.array([matcher.scan(t.as_py()) for t in text], FOUND)
 
     return documents.withColumn("licenses", scan(F.col("text").cast("string")))

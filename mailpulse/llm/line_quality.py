@@ -184,7 +184,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 1000, max_lines
 
     @F.arrow_udf("binary")
     def features(text: pa.Array) -> pa.Array:
-        found = (describe(t)[1] for t in text.to_pylist())
+        found = (describe(t)[1] for t in (x.as_py() for x in text))
         return pa.array([x.tobytes() if 0 < len(x) <= max_lines else None for x in found], pa.binary())
 
     rows = documents.select("doc_id", F.col("text").cast("string")).join(picked, "doc_id")
@@ -206,7 +206,7 @@ def line_quality(
     @F.arrow_udf(from_arrow_type(MEASURES))
     def measure(text: pa.Array) -> pa.Array:
         rows = []
-        for t in text.to_pylist():
+        for t in (x.as_py() for x in text):
             counts, features, words = describe(t)
             content = words[~field.boilerplate(features)].sum() / words.sum() if len(words) else 0.0
             rows.append(counts | {"content_share": float(content)})

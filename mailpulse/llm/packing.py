@@ -27,21 +27,25 @@ from mailpulse.sources.workspace import shared_folder
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, words_kept: int = 1_000_000
+) -> DataFrame:
     """One row per piece of a document: its ids, then ``end_id``, cut only where longer than ``capacity``.
 
     Pieces are counted from 0; the first takes what full pieces leave over.
     ``start`` counts the document's ids before the piece. A NULL or empty text
-    is one piece that holds ``end_id`` alone. Further columns are not read.
+    is one piece that holds ``end_id`` alone. Further columns are not read. Each
+    Python worker remembers the ids of up to ``words_kept`` words, about 200
+    bytes each; fewer take less memory and more time.
     """
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = token_bytes(tokenizer).encode
+        encode = token_bytes(tokenizer, words_kept).encode
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encode(text) + end
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = encode(text.as_py()) + end
                 total = len(ids) // 4
                 first = (total - 1) % capacity + 1
                 starts = [0, *range(first, total, capacity)]

@@ -64,7 +64,7 @@ def fingerprints(documents: DataFrame, words_per_shingle: int = 4, seed: int = 4
 
     @F.arrow_udf("bigint")
     def of(text: pa.Array) -> pa.Array:
-        values = [simhash(t, words_per_shingle, seed) for t in text.to_pylist()]
+        values = [simhash(t, words_per_shingle, seed) for t in (x.as_py() for x in text)]
         return pa.array(np.array(values, np.uint64).view(np.int64))
 
     return documents.select(F.col("doc_id"), of(F.col("text").cast("string")).alias("fingerprint"))

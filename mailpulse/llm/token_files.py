@@ -104,17 +104,20 @@ def decode(words: np.ndarray, blocks: np.ndarray, large: np.ndarray, n: int) ->
     return ids
 
 
-def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int = 2, frame_ids: int = 1 << 18) -> None:
+def write_token_files(
+    documents: DataFrame, path: str, tokenizer: str, end_id: int = 2, frame_ids: int = 1 << 18, words_kept: int = 1_500_000
+) -> None:
     """Write the ids of every whole text, each followed by ``end_id``, in ascending order of doc_id.
 
     NULL and empty texts are written as ``end_id`` alone. A frame ends with the
     document that fills it, so a very long document has a frame of its own size.
     Rows with the same doc_id follow each other. ``path`` must not exist yet.
+    Each Python worker remembers the ids of up to ``words_kept`` words.
     """
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, shard, first = token_bytes(tokenizer), TaskContext.get().partitionId(), 0
+        tokens, shard, first = token_bytes(tokenizer, words_kept), TaskContext.get().partitionId(), 0
         doc_ids, texts, length = [], [], 0
 
         def frame() -> pa.RecordBatch:
@@ -127,9 +130,9 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
             return pa.RecordBatch.from_struct_array(pa.array([row], FRAME))
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 doc_ids.append(doc_id)
-                texts.append(tokens.encode(text) + end)
+                texts.append(tokens.encode(text.as_py()) + end)
                 length += len(texts[-1]) // 4
                 if length >= frame_ids:
                     yield frame()

@@ -50,7 +50,7 @@ class TokenBytes(dict):
     with the words then in use, so its memory is bounded whatever the corpus.
     """
 
-    def __init__(self, path: str, limit: int = 1_500_000):
+    def __init__(self, path: str, limit: int):
         super().__init__()
         with open(path, encoding="utf-8") as f:
             text = f.read()
@@ -96,6 +96,6 @@ class TokenBytes(dict):
 
 
 @lru_cache(maxsize=1)
-def token_bytes(path: str) -> TokenBytes:
+def token_bytes(path: str, limit: int) -> TokenBytes:
     """The table of this Python worker, kept from task to task."""
-    return TokenBytes(path)
+    return TokenBytes(path, limit)

@@ -81,7 +81,7 @@ def test_cached_ids_equal_whole_text_ids(tokenizer):
 
 
 def test_packing_places_every_piece_once(documents, tokenizer):
-    rows = pack(token_pieces(documents, default_tokenizer(), capacity=256), capacity=256).collect()
+    rows = pack(token_pieces(documents, default_tokenizer(), capacity=256, words_kept=1000), capacity=256).collect()
     expected = {}
     for i, text in enumerate(TEXTS):
         ids = [*token_ids(tokenizer, text), 0]
