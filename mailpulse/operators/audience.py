@@ -1,9 +1,10 @@
 """Audience of campaigns that met their open target, by device and by state.
 
-The open feed is the largest input here, so it is collapsed before any join:
-first to one row per (campaign_id, user_id) with its row count, then only
-the campaigns that have an open-positive scorecard row are kept, and only
-then are contact attributes attached by user_id. Every share is a row count,
+The open feed is the largest input here. Only opens of campaigns with an
+open-positive scorecard row are kept, right where they are read if the list of
+those campaigns is small enough to broadcast. They are collapsed to one row per
+(campaign_id, user_id) with its row count before contact attributes are
+attached by user_id. Every share is a row count,
 so multiplying the pre-aggregated counts by the number of matching scorecard
 rows, and summing over the matching contact rows, gives exactly the count of
 the full join without ever materializing it. Both cross-tabs come out of one
@@ -16,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailpulse.functions.expressions import normalize_label
+from mailpulse.functions.expressions import normalize_label, ratio, strip_white_space
+from mailpulse.operators.joins import DEFAULT_BROADCAST_ROWS
 
 DEVICE_PIVOT_VALUES = ("tablet", "mobile", "laptop")
 """Device columns of the device cross-tab, in cross-tab order."""
@@ -47,13 +49,14 @@ def open_positive_campaigns(scorecard: DataFrame) -> DataFrame:
     )
 
 
-def _joined_weights(positive: DataFrame, open_feed: DataFrame, users: DataFrame) -> DataFrame:
-    opens = (
-        open_feed.where(F.col("campaign_id").isNotNull() & F.col("user_id").isNotNull())
-        .groupBy("campaign_id", "user_id")
-        .agg(F.count(F.lit(1)).alias("_opens"))
-    )
-    opens = opens.join(positive, "campaign_id", "inner")
+def _joined_weights(positive: DataFrame, open_feed: DataFrame, users: DataFrame, campaign_rows: int | None) -> DataFrame:
+    opens = open_feed.where(F.col("campaign_id").isNotNull() & F.col("user_id").isNotNull()).select("campaign_id", "user_id")
+    if campaign_rows is not None and campaign_rows <= DEFAULT_BROADCAST_ROWS:
+        opens = opens.join(F.broadcast(positive), "campaign_id").groupBy("campaign_id", "user_id").agg(
+            F.count(F.lit(1)).alias("_opens"), F.first("_scorecard_rows").alias("_scorecard_rows")
+        )
+    else:  # collapse a hot campaign's opens before they meet in a shuffle join
+        opens = opens.groupBy("campaign_id", "user_id").agg(F.count(F.lit(1)).alias("_opens")).join(positive, "campaign_id")
     contacts = users.where(F.col("user_id").isNotNull()).select("user_id", "user_device_type", "user_state")
     return opens.join(contacts, "user_id", "inner").select(
         "campaign_id",
@@ -63,36 +66,38 @@ def _joined_weights(positive: DataFrame, open_feed: DataFrame, users: DataFrame)
     )
 
 
-def audience_rows(scorecard: DataFrame, open_feed: DataFrame, users: DataFrame) -> DataFrame:
+def audience_rows(scorecard: DataFrame, open_feed: DataFrame, users: DataFrame, campaign_rows: int | None = None) -> DataFrame:
     """The open feed joined to open-positive scorecard rows and to contacts.
 
     Returns (campaign_id, user_device_type, user_state, weight): one row per
     joined (campaign, recipient) pair and contact row, where ``weight`` is
     the number of rows the full three-way join holds for them. Callers
     aggregate these rows once for their own grouping. Statuses are not looked
-    at; NULL ids never match.
+    at; NULL ids never match. ``campaign_rows`` is an upper bound of the
+    scorecard's rows, if known: a small scorecard is broadcast, so that the
+    opens of a hot campaign are not shuffled on its id.
     """
-    return _joined_weights(open_positive_campaigns(scorecard), open_feed, users)
+    return _joined_weights(open_positive_campaigns(scorecard), open_feed, users, campaign_rows)
 
 
-def device_share(scorecard: DataFrame, open_feed: DataFrame, users: DataFrame) -> DataFrame:
+def device_share(scorecard: DataFrame, open_feed: DataFrame, users: DataFrame, campaign_rows: int | None = None) -> DataFrame:
     """Joined open-feed rows per (campaign_id, user_device_type).
 
     ``share`` counts rows with a non-NULL device, so the NULL group has 0.
     """
-    rows = audience_rows(scorecard, open_feed, users)
+    rows = audience_rows(scorecard, open_feed, users, campaign_rows)
     return rows.groupBy("campaign_id", "user_device_type").agg(
         F.sum(F.when(F.col("user_device_type").isNotNull(), F.col("weight")).otherwise(F.lit(0))).cast("long").alias("share")
     )
 
 
-def state_share(scorecard: DataFrame, open_feed: DataFrame, users: DataFrame) -> DataFrame:
+def state_share(scorecard: DataFrame, open_feed: DataFrame, users: DataFrame, campaign_rows: int | None = None) -> DataFrame:
     """Joined open-feed rows per (campaign_id, stored user_state).
 
     The label replaces spaces with underscores after grouping, so two stored
     states that become equal keep two rows.
     """
-    rows = audience_rows(scorecard, open_feed, users)
+    rows = audience_rows(scorecard, open_feed, users, campaign_rows)
     return rows.groupBy("campaign_id", "user_state").agg(
         F.sum(F.when(F.col("user_state").isNotNull(), F.col("weight")).otherwise(F.lit(0))).cast("long").alias("state_share")
     ).select("campaign_id", normalize_label("user_state").alias("user_state"), "state_share")
@@ -148,6 +153,7 @@ def audience_report(
     devices=DEVICE_PIVOT_VALUES,
     states=STATE_PIVOT_VALUES,
     device_order=None,
+    campaign_rows: int | None = None,
 ) -> DataFrame:
     """Campaign attributes with the device and state cross-tabs.
 
@@ -158,15 +164,55 @@ def audience_report(
     device_order = list(device_order or (DEVICE_REPORT_ORDER if tuple(devices) == DEVICE_PIVOT_VALUES else devices))
     rows = _positive_scorecard_rows(scorecard)
     positive = rows.select("campaign_id", "_scorecard_rows").distinct()
-    pivots = audience_pivots(_joined_weights(positive, open_feed, users), devices, states)
+    pivots = audience_pivots(_joined_weights(positive, open_feed, users, campaign_rows), devices, states)
     attrs = rows.select("campaign_id", *REPORT_ATTRIBUTES)
     return attrs.join(pivots, "campaign_id", "inner").select(
         *REPORT_ATTRIBUTES, *device_order, "campaign_id", *states
     )
 
 
+def with_listed_states(users: DataFrame, states=STATE_PIVOT_VALUES) -> DataFrame:
+    """``users`` with each state written as its label on the list, whatever its case and padding; NULL if not on it."""
+    listed = F.create_map(*[F.lit(text) for label in states for text in (label.lower(), label)])
+    return users.withColumn("user_state", listed[F.lower(normalize_label(strip_white_space("user_state")))])
+
+
+def audience_adjusted_open_index(open_feed: DataFrame, users: DataFrame, days_per_band: int = 90) -> DataFrame:
+    """Each campaign's opens over the opens expected from its audience.
+
+    Contacts are grouped by device and by days since their last activity, in
+    bands of ``days_per_band``. A group's share of opened mails over all
+    campaigns is what is expected of its members. Of a contact exported in
+    several versions, the most recently active one counts.
+    """
+    version = F.struct(
+        F.col("user_last_activity").isNull(), F.col("user_last_activity"), F.col("user_device_type").isNull(), F.col("user_device_type")
+    )
+    contacts = users.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min(version).alias("_v")).select(
+        "user_id", F.col("_v.user_device_type").alias("_device"), F.floor(F.col("_v.user_last_activity") / days_per_band).alias("_band")
+    )
+    seen = (
+        open_feed.where(F.col("event_status").isin(0, 1) & F.col("campaign_id").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy("campaign_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.sum("event_status").alias("_opens"))
+    )
+    sums = [F.sum("_rows").alias("_rows"), F.sum("_opens").alias("_opens")]
+    cells = seen.join(contacts, "user_id").groupBy("campaign_id", "_device", "_band").agg(*sums)
+    usual = cells.groupBy("_device", "_band").agg(*sums).select(
+        F.col("_device").alias("_d"), F.col("_band").alias("_b"), ratio("_opens", "_rows").alias("_usual")
+    )
+    same = F.col("_device").eqNullSafe(F.col("_d")) & F.col("_band").eqNullSafe(F.col("_b"))
+    return cells.join(usual, same).groupBy("campaign_id").agg(
+        F.sum("_rows").alias("open_rows"), F.sum("_opens").alias("opens"), F.sum(F.col("_rows") * F.col("_usual")).alias("expected_opens")
+    ).withColumn("open_index", ratio("opens", "expected_opens"))
+
+
 def audience_report_all_states(
-    scorecard: DataFrame, open_feed: DataFrame, users: DataFrame, devices=DEVICE_PIVOT_VALUES
+    scorecard: DataFrame,
+    open_feed: DataFrame,
+    users: DataFrame,
+    devices=DEVICE_PIVOT_VALUES,
+    campaign_rows: int | None = None,
 ) -> DataFrame:
     """The audience report with one state column per state label found among the contacts.
 
@@ -185,7 +231,7 @@ def audience_report_all_states(
         n = seen[found.lower()] = seen.get(found.lower(), 0) + 1
         names.append(found if n == 1 else f"{found}_{n}")
     cell = F.explode(F.array(F.concat(F.lit("device "), "user_device_type"), F.concat(F.lit("state "), label)))
-    cells = _joined_weights(positive, open_feed, users).select("campaign_id", "weight", cell.alias("_cell"))
+    cells = _joined_weights(positive, open_feed, users, campaign_rows).select("campaign_id", "weight", cell.alias("_cell"))
     listed = [*(f"device {d}" for d in devices), *(f"state {s}" for s in labels)]
     pivots = cells.groupBy("campaign_id").pivot("_cell", listed).sum("weight").toDF("campaign_id", *devices, *names)
     attrs = scored.select("campaign_id", *REPORT_ATTRIBUTES)

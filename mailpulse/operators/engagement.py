@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailpulse.functions.expressions import percent, positive, utc_date, week_start
+from mailpulse.operators.joins import broadcast_if, estimated_distinct
 from mailpulse.sources.schemas import FEED_KINDS
 from mailpulse.sources.tables import tag_feeds
 
@@ -77,10 +78,16 @@ def suppression_list(unsubscribes: DataFrame) -> DataFrame:
 
 
 def sends_after_unsubscribe(sent: DataFrame, unsubscribes: DataFrame) -> DataFrame:
-    """Recipients still sent mail strictly after their first unsubscribe."""
+    """Recipients still sent mail strictly after their first unsubscribe.
+
+    A short list of unsubscribed recipients is broadcast, so the sends of a
+    seed inbox are filtered where they are read and counted in part before
+    they meet.
+    """
     suppressed = suppression_list(unsubscribes).where(F.col("first_unsubscribed_at").isNotNull()).select(
         "user_id", "first_unsubscribed_at"
     )
+    suppressed = broadcast_if(suppressed, estimated_distinct(unsubscribes.where(positive()), {"users": ["user_id"]})["users"])
     sends = sent.where(positive() & F.col("user_id").isNotNull() & F.col("event_ts").isNotNull()).select(
         "user_id", "campaign_id", "event_ts"
     )

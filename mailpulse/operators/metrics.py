@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailpulse.functions.expressions import (
@@ -104,14 +104,14 @@ def attainment(campaigns: DataFrame, feed: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def feed_tallies(feeds: dict[str, DataFrame]) -> DataFrame:
-    """One row per campaign key present in any feed, with per-kind tallies.
+def feed_tallies(feeds: dict[str, DataFrame], *also_by: Column) -> DataFrame:
+    """One row per campaign key (and value of ``also_by``) present in any feed, with per-kind tallies.
 
     For each kind: ``<kind>_total`` (sum of statuses), ``<kind>_n`` (non-NULL
     statuses) and ``<kind>_rows`` (all rows, so a feed holding only NULL
     statuses still marks the campaign present).
     """
-    tagged = tag_feeds(feeds, *KEY_COLUMNS, "event_status").where(
+    tagged = tag_feeds(feeds, *KEY_COLUMNS, "event_status", *also_by).where(
         F.col("campaign_id").isNotNull() & F.col("course_campaign_name").isNotNull()
     )
     aggs = []
@@ -122,7 +122,7 @@ def feed_tallies(feeds: dict[str, DataFrame]) -> DataFrame:
             F.count(F.when(is_kind, F.col("event_status"))).alias(f"{kind}_n"),
             F.count(F.when(is_kind, F.lit(1))).alias(f"{kind}_rows"),
         ]
-    return tagged.groupBy(*KEY_COLUMNS).agg(*aggs)
+    return tagged.groupBy(*[c for c in tagged.columns if c not in ("feed", "event_status")]).agg(*aggs)
 
 
 def campaign_scorecard(campaigns: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
@@ -134,8 +134,8 @@ def campaign_scorecard(campaigns: DataFrame, feeds: dict[str, DataFrame]) -> Dat
     return scorecard_from_tallies(campaigns, feed_tallies(feeds))
 
 
-def scorecard_from_tallies(campaigns: DataFrame, tallies: DataFrame) -> DataFrame:
-    """The scorecard from per-key tallies (see ``feed_tallies``) and the catalogue."""
+def scorecard_from_tallies(campaigns: DataFrame, tallies: DataFrame, *kept: str) -> DataFrame:
+    """The scorecard from per-key tallies (see ``feed_tallies``) and the catalogue, with ``kept`` columns of the tallies."""
     present = None
     for kind in FEED_KINDS:
         cond = F.col(f"{kind}_rows") > 0
@@ -152,9 +152,10 @@ def scorecard_from_tallies(campaigns: DataFrame, tallies: DataFrame) -> DataFram
         *CAMPAIGN_COLUMNS,
         campaign_result_key().alias("campaign_result_key"),
         *[c.alias(name) for name, c in metric_cols.items()],
+        *kept,
     )
     flags = {METRICS[k].flag: METRICS[k].met() for k in FEED_KINDS}
-    return joined.select(*[flags[c].alias(c) if c in flags else F.col(c) for c in SCORECARD_COLUMNS])
+    return joined.select(*[flags[c].alias(c) if c in flags else F.col(c) for c in SCORECARD_COLUMNS], *kept)
 
 
 def scorecard_preview(scorecard: DataFrame, n: int = 20) -> DataFrame:

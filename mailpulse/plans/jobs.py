@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mailpulse.functions.expressions import strip_white_space, utc_date
 from mailpulse.operators import audience as aud
 from mailpulse.operators import dimensions as dims
-from mailpulse.operators import metrics, quality
+from mailpulse.operators import journeys, mailing, metrics, pseudonyms, quality
 from mailpulse.sources.storage import is_file
 from mailpulse.sources.workspace import shared_folder
 from mailpulse.sources.files import check_replaceable, read_report, read_table, write_report
@@ -110,7 +110,9 @@ def audience_report_job(
     if not _is_complete(spark, scorecard_report):
         raise FileNotFoundError(f"no complete scorecard report at {scorecard_report}")
     scorecard = read_written_scorecard(spark, scorecard_report)
-    report = aud.audience_report(scorecard, inputs.read_feed(spark, "open"), inputs.read_users(spark), devices, states)
+    report = aud.audience_report(
+        scorecard, inputs.read_feed(spark, "open"), inputs.read_users(spark), devices, states, campaign_rows=scorecard.count()
+    )
     report = _materialize(report)
     write_report(report, output, header=True, single_file=single_file)
     return report
@@ -218,3 +220,27 @@ def write_deduplicated_feeds(spark: SparkSession, inputs: JobInputs, output: str
     check_replaceable(spark, output)
     dated.hint("rebalance", "feed", "event_date").write.mode("overwrite").partitionBy("feed", "event_date").parquet(output)
     return rows
+
+
+def reconcile_planned_sends(planned: DataFrame, sent: DataFrame, output: str) -> DataFrame:
+    """Write the planned sends that were never attempted, for sending them again; return the counts per campaign."""
+    outcomes = _materialize(journeys.planned_send_outcomes(planned, sent))
+    open_plans = outcomes.where(F.col("planned_at").isNotNull() & (F.col("attempts") == 0))
+    write_report(open_plans.select("campaign_id", "user_id", "planned_at"), output)
+    return journeys.planned_send_reconciliation(outcomes)
+
+
+def write_mailing_list(users: DataFrame, sent: DataFrame, unsubscribes: DataFrame, output: str, **rules) -> DataFrame:
+    """Write the addresses to mail next, in place of the previous list; return all addresses with their decisions."""
+    decided = _materialize(mailing.mailing_list(users, sent, unsubscribes, **rules))
+    write_report(decided.where(F.col("decision") == "mail").select("email", "user_id"), output)
+    return decided
+
+
+def export_pseudonymized_feeds(feeds: dict[str, DataFrame], secret: str, output: str) -> DataFrame:
+    """Write the feeds without contact ids and names, in place of the previous export; return what was written."""
+    rows = pseudonyms.pseudonymized_feeds(feeds, secret)
+    spark = rows.sparkSession
+    check_replaceable(spark, output)
+    rows.write.mode("overwrite").parquet(output)
+    return spark.read.schema(rows.schema).parquet(output)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailpulse.operators import audience as aud
-from mailpulse.operators import approx, breakdowns, engagement, identity, metrics, models, quality, rollups, sampling, trends
+from mailpulse.operators import approx, breakdowns, engagement, history, identity, journeys, metrics, models, quality, rollups, sampling, trends
 from mailpulse.operators import dimensions as dims
 from mailpulse.sources.schemas import FEED_TABLES
 from mailpulse.sources.tables import Tables
@@ -65,12 +65,12 @@ def scorecard_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return aud.device_share(_scorecard(t), t.feed("open"), t.users())
+    return aud.device_share(_scorecard(t), t.feed("open"), t.users(), t.campaigns().count())
 
 
 def state_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return aud.state_share(_scorecard(t), t.feed("open"), t.users())
+    return aud.state_share(_scorecard(t), t.feed("open"), t.users(), t.campaigns().count())
 
 
 def device_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def state_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audience_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return aud.audience_report(_scorecard(t), t.feed("open"), t.users())
+    return aud.audience_report(_scorecard(t), t.feed("open"), t.users(), campaign_rows=t.campaigns().count())
 
 
 def team_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,13 +264,9 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_arrivals(Tables(spark, tables_dir).feeds())
 
 
-def deduplicated_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.deduplicated_feeds(Tables(spark, tables_dir).feeds())
-
-
 def audience_report_all_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return aud.audience_report_all_states(_scorecard(t), t.feed("open"), t.users())
+    return aud.audience_report_all_states(_scorecard(t), t.feed("open"), t.users(), campaign_rows=t.campaigns().count())
 
 
 def approx_distinct_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,3 +319,28 @@ def target_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.feed_freshness(Tables(spark, tables_dir).feeds())
+
+
+def audience_report_by_normalized_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audience report with states matched to their column whatever their case and padding."""
+    t = Tables(spark, tables_dir)
+    users = aud.with_listed_states(t.users())
+    return aud.audience_report(_scorecard(t), t.feed("open"), users, campaign_rows=t.campaigns().count())
+
+
+def audience_adjusted_open_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return aud.audience_adjusted_open_index(t.feed("open"), t.users())
+
+
+def send_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.send_journeys(Tables(spark, tables_dir).feeds())
+
+
+def campaign_catalogue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.catalogue_history(Tables(spark, tables_dir).campaign_exports())
+
+
+def scorecard_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return history.scorecard_history(t.campaigns(), t.feeds())

@@ -9,12 +9,16 @@ earlier run wrote.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailpulse.functions.expressions import utc_date
+from mailpulse.operators import history, metrics
 from mailpulse.plans import jobs
+from mailpulse.sources.files import inferred_types
 from mailpulse.sources.workspace import job_folder
 from mailpulse.sources.tables import Tables, tag_feeds
 from mailpulse.streaming import reports as stream_reports
@@ -59,6 +63,44 @@ def deduplicated_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.write_deduplicated_feeds(spark, inputs, job_folder(spark, "deduplicated_feeds", tables_dir))
 
 
+def planned_send_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return jobs.reconcile_planned_sends(t.planned_sends(), t.feed("sent"), job_folder(spark, "sends_to_repeat", tables_dir))
+
+
+def mailing_list_build(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    folder = job_folder(spark, "mailing_list", tables_dir)
+    return jobs.write_mailing_list(t.users(), t.feed("sent"), t.feed("unsubscribe"), folder, as_of=as_of)
+
+
+def team_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number the teams of all catalogue exports, going on from the keys that earlier runs stored."""
+    exports = Tables(spark, tables_dir).campaign_exports()
+    return history.update_team_dimension(spark, exports, job_folder(spark, "team_keys", tables_dir))
+
+
+def pseudonymized_feed_export(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Export the feeds for outside analysts; without a ``secret``, a random one makes this export's tokens its own."""
+    folder = job_folder(spark, "pseudonymized_feeds", tables_dir)
+    return jobs.export_pseudonymized_feeds(Tables(spark, tables_dir).feeds(), secret or secrets.token_hex(32), folder)
+
+
+def inferred_type_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The types that the audience job's inputs have when they are read back from text without a declared schema."""
+    t = Tables(spark, tables_dir)
+    inputs = {
+        "scorecard": metrics.campaign_scorecard(t.campaigns(), t.feeds()),
+        "email_open_events": t.feed("open"),
+        "user_details": t.users(),
+    }
+    folder = job_folder(spark, "inferred_types", tables_dir)
+    found = [
+        inferred_types(df, os.path.join(folder, name)).select(F.lit(name).alias("source"), "*") for name, df in inputs.items()
+    ]
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
 def _stream_state(spark: SparkSession, name: str, tables_dir: str) -> str:
     return job_folder(spark, name, tables_dir)
 

@@ -15,8 +15,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mailpulse.functions.expressions import strip_white_space
 from mailpulse.sources.storage import is_file, listing
 from mailpulse.sources.tables import read_parquet
 
@@ -57,13 +59,16 @@ def read_table(
     raise ValueError(f"unsupported input format: {fmt}")
 
 
-def read_report(spark: SparkSession, path: str, schema: StructType | None = None, header: bool = True) -> DataFrame:
+def read_report(
+    spark: SparkSession, path: str, schema: StructType | None = None, header: bool = True, trim: bool = False
+) -> DataFrame:
     """Read a CSV report folder, with a declared schema or with types inferred from the text.
 
-    Text is read as written; an empty field and a quoted empty string both
-    come back as NULL, as Spark's CSV reader does by default.
+    Text is read as written unless ``trim`` is set; an empty field and a quoted
+    empty string both come back as NULL, as Spark's CSV reader does by default.
     """
-    reader = spark.read.options(header=str(header).lower(), multiLine="true", **KEEP_TEXT)
+    spaces = dict.fromkeys(KEEP_TEXT, "true") if trim else KEEP_TEXT
+    reader = spark.read.options(header=str(header).lower(), multiLine="true", **spaces)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
@@ -88,3 +93,23 @@ def write_report(
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.csv(path)
+
+
+def inferred_types(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a CSV report to ``path`` and tell which types its columns have when inferred from all values.
+
+    One row per column: position (from 1), column_name, declared_type,
+    inferred_type and filled_values (neither NULL nor blank). A column without
+    filled values comes back as text.
+    """
+    write_report(df, path)
+    back = read_report(df.sparkSession, path, trim=True)
+    filled = [F.count_if(strip_white_space(F.col(f"`{c}`").cast("string")) != "").alias(f"_{i}") for i, c in enumerate(back.columns)]
+    rows = [
+        F.struct(
+            F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"), F.lit(declared).alias("declared_type"),
+            F.lit(inferred).alias("inferred_type"), F.col(f"_{i}").alias("filled_values"),
+        )
+        for i, ((name, declared), (_, inferred)) in enumerate(zip(df.dtypes, back.dtypes))
+    ]
+    return back.agg(*filled).select(F.inline(F.array(*rows)))

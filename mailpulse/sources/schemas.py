@@ -23,6 +23,8 @@ FEED_TABLES = {
 
 CAMPAIGN_TABLE = "campaign_details"
 USER_TABLE = "user_details"
+CAMPAIGN_EXPORT_TABLE = "campaign_exports"
+PLANNED_SEND_TABLE = "planned_sends"
 
 CAMPAIGN_SCHEMA = T.StructType(
     [
@@ -42,6 +44,16 @@ CAMPAIGN_SCHEMA = T.StructType(
 )
 CAMPAIGN_COLUMNS = CAMPAIGN_SCHEMA.fieldNames()
 
+CAMPAIGN_EXPORT_SCHEMA = T.StructType([T.StructField("exported_at", T.TimestampType()), *CAMPAIGN_SCHEMA.fields])
+
+PLANNED_SEND_SCHEMA = T.StructType(
+    [
+        T.StructField("campaign_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("planned_at", T.TimestampType()),
+    ]
+)
+
 EVENT_SCHEMA = T.StructType(
     [
         T.StructField("campaign_id", T.LongType()),

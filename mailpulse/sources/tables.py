@@ -11,16 +11,20 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailpulse.sources.schemas import (
+    CAMPAIGN_EXPORT_SCHEMA,
+    CAMPAIGN_EXPORT_TABLE,
     CAMPAIGN_SCHEMA,
     CAMPAIGN_TABLE,
     EVENT_SCHEMA,
     FEED_KINDS,
     FEED_TABLES,
+    PLANNED_SEND_SCHEMA,
+    PLANNED_SEND_TABLE,
     USER_SCHEMA,
     USER_TABLE,
 )
@@ -55,7 +59,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 class Tables:
-    """The six reporting tables of one folder, read with their declared schemas."""
+    """The reporting tables of one folder, read with their declared schemas."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -73,6 +77,13 @@ class Tables:
     def feeds(self) -> dict[str, DataFrame]:
         return {kind: self.feed(kind) for kind in FEED_KINDS}
 
+    def campaign_exports(self) -> DataFrame:
+        """All exports of the catalogue so far, each with the time it was made."""
+        return read_parquet(self.spark, table_path(self.tables_dir, CAMPAIGN_EXPORT_TABLE), CAMPAIGN_EXPORT_SCHEMA)
+
+    def planned_sends(self) -> DataFrame:
+        return read_parquet(self.spark, table_path(self.tables_dir, PLANNED_SEND_TABLE), PLANNED_SEND_SCHEMA)
+
     def register_views(self) -> list[str]:
         """Name every table as a temporary view (under its table name) for SQL queries."""
         self.campaigns().createOrReplaceTempView(CAMPAIGN_TABLE)
@@ -82,7 +93,7 @@ class Tables:
         return [CAMPAIGN_TABLE, USER_TABLE, *(FEED_TABLES[k] for k in FEED_KINDS)]
 
 
-def tag_feeds(feeds: dict[str, DataFrame], *columns: str, tag: str = "feed") -> DataFrame:
+def tag_feeds(feeds: dict[str, DataFrame], *columns: str | Column, tag: str = "feed") -> DataFrame:
     """Union the feeds into one frame, each row tagged with its feed kind.
 
     Only ``columns`` are kept, so every scan reads just what the caller needs.

@@ -47,7 +47,7 @@ def normalized(rows) -> Counter:
 def duckdb_rows(tables_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
+    for t in (*TABLES, "campaign_exports", "planned_sends"):
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.isdir(path):
             path = os.path.join(path, "*.parquet")
