@@ -140,6 +140,21 @@ def candidate_pairs(signatures: DataFrame, bands: int, rows_per_band: int) -> Da
     ).distinct()
 
 
+def likely_pairs(pairs: DataFrame, signatures: DataFrame, min_jaccard: float) -> DataFrame:
+    """Those ``pairs`` whose signatures agree often enough for a similarity of ``min_jaccard``.
+
+    The share of equal hashes estimates the similarity. The bar lies seven
+    standard errors below ``min_jaccard``, so that it leaves out about one such
+    pair in 10^12.
+    """
+    hashes = [c for c in signatures.columns if c != "campaign_id"]
+    margin = 7 * math.sqrt(min_jaccard * (1 - min_jaccard) / len(hashes))
+    a, b = [signatures.select(F.col("campaign_id").alias(f"campaign_{s}"), F.array(*hashes).alias(f"_{s}")) for s in "ab"]
+    equal = F.size(F.filter(F.zip_with("_a", "_b", lambda x, y: x == y), lambda same: same))
+    compared = pairs.join(a, "campaign_a").join(b, "campaign_b")
+    return compared.where(equal >= (min_jaccard - margin) * len(hashes)).select("campaign_a", "campaign_b")
+
+
 def campaign_audience_overlap(
     sent: DataFrame,
     min_recipients: int = 50,
@@ -152,12 +167,14 @@ def campaign_audience_overlap(
     With 96 bands of 3 rows a pair at similarity 0.5 becomes a candidate with
     probability 1 - (1 - 0.5^3)^96 > 0.99999, while a pair at 0.01 does so
     with probability below 0.0001. Candidates are scored exactly: their
-    shared recipients are counted by joining each candidate to its first
+    shared recipients (of pairs whose signatures don't rule them out) are
+    counted by joining each candidate to its first
     campaign's recipients and those to the second campaign's.
     """
     recipients = campaign_recipients(sent, min_recipients)
     sizes = recipients.select("campaign_id", "recipients").distinct()
-    pairs = candidate_pairs(minhash_signatures(recipients, bands * rows_per_band), bands, rows_per_band)
+    signatures = minhash_signatures(recipients, bands * rows_per_band)
+    pairs = likely_pairs(candidate_pairs(signatures, bands, rows_per_band), signatures, min_jaccard)
     left = recipients.select(F.col("campaign_id").alias("campaign_a"), "user_id")
     right = recipients.select(F.col("campaign_id").alias("campaign_b"), "user_id")
     shared = (

@@ -1,14 +1,9 @@
 """Group contact ids that belong to one person through shared e-mail addresses.
 
-Ids and addresses form a bipartite graph; a person is a connected component.
-Components are found by min-label propagation, each round a pair of joins
-and aggregations: every address takes the smallest label among its ids, and
-every id the smallest label among its addresses. Only ids whose address is
-shared with another id take part; all other ids are their own person. Each
-round's labels are checkpointed to the shared folder, which cuts the growing
-lineage and lets a lost executor cost one round at most. The loop stops when
-a round changes no label; the number of rounds follows the longest chain of
-shared addresses, not the data size.
+Every id is linked to the smallest id that holds the same address, so an
+address shared by many ids costs one link each, not one per pair. A person is a
+connected component of those links. Ids that share no address are their own
+person and take no part in the search.
 """
 
 from __future__ import annotations
@@ -17,52 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailpulse.functions.expressions import normalized_email
-from mailpulse.sources.workspace import shared_folder
+from mailpulse.operators.components import connected_components
 
 
 def shared_address_links(users: DataFrame) -> DataFrame:
-    """Distinct (user_id, address) for addresses held by at least two ids."""
-    links = (
-        users.where(F.col("user_id").isNotNull())
-        .select("user_id", normalized_email().alias("email"))
-        .where(F.col("email").isNotNull())
-        .distinct()
-    )
-    shared = links.groupBy("email").agg(F.count(F.lit(1)).alias("_ids")).where(F.col("_ids") >= 2)
-    return links.join(shared.select("email"), "email", "left_semi")
-
-
-def connected_labels(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """(user_id, label): the smallest user_id in each id's component of ``links``.
-
-    Labels only ever decrease, so the rounds stop by themselves after at most
-    the longest chain of links; ``max_rounds`` only sets an optional limit.
-    """
-    labels = links.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
-        by_email = links.join(labels, "user_id").groupBy("email").agg(F.min("label").alias("_m"))
-        by_user = links.join(by_email, "email").groupBy("user_id").agg(F.min("_m").alias("_m"))
-        updated = labels.join(by_user, "user_id", "left").select(
-            "user_id", F.least("label", F.coalesce("_m", "label")).alias("label")
-        ).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "user_id").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    """(a, b): each contact id with the smallest id that has the same address, where that is another one."""
+    held = users.where(F.col("user_id").isNotNull()).select("user_id", normalized_email().alias("email"))
+    held = held.where(F.col("email").isNotNull())
+    first = held.groupBy("email").agg(F.min("user_id").alias("b"), F.max("user_id").alias("_last")).where(F.col("b") < F.col("_last"))
+    return held.join(first, "email").where(F.col("user_id") > F.col("b")).select(F.col("user_id").alias("a"), "b").distinct()
 
 
 def identity_resolution(users: DataFrame) -> DataFrame:
     """One row per contact id: its person (smallest id in its group) and group size."""
-    shared_folder(users.sparkSession)
+    groups = connected_components(shared_address_links(users)).withColumnRenamed("node", "user_id")
     ids = users.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    labels = connected_labels(shared_address_links(users))
-    people = ids.join(labels, "user_id", "left").select(
-        "user_id", F.coalesce("label", "user_id").alias("person_id")
-    )
+    people = ids.join(groups, "user_id", "left").select("user_id", F.coalesce("component", "user_id").alias("person_id"))
     sizes = people.groupBy("person_id").agg(F.count(F.lit(1)).alias("group_size"))
     return people.join(sizes, "person_id").select("user_id", "person_id", "group_size")

@@ -58,7 +58,9 @@ def campaign_features(campaigns: DataFrame) -> DataFrame:
     )
 
 
-CATEGORICAL = ["device", "state", "zone", "category", "team", "product", "activity_band"]
+CONTACT_CATEGORIES = ["device", "state", "zone"]
+CAMPAIGN_CATEGORIES = ["category", "team", "product"]
+CATEGORICAL = [*CONTACT_CATEGORIES, *CAMPAIGN_CATEGORIES, "activity_band"]
 NUMERIC = ["activity_filled", "activity_missing", "target_open", "target_click", "target_unsubscribe"]
 
 
@@ -71,13 +73,15 @@ def _with_features(pairs: DataFrame, users: DataFrame, campaigns: DataFrame) ->
     ).fillna(0.0, subset=["target_open", "target_click", "target_unsubscribe"])
 
 
-def _pipeline(label: str) -> Pipeline:
+def _index(rows: DataFrame, columns: list[str]):
+    """All categories of ``columns`` indexed in one pass over the contacts or campaigns that have them."""
+    indexer = StringIndexer(inputCols=columns, outputCols=[f"{c}_idx" for c in columns], handleInvalid="keep")
+    return indexer.fit(rows)
+
+
+def _pipeline(label: str, users: DataFrame, campaigns: DataFrame) -> Pipeline:
     bands = Bucketizer(splits=ACTIVITY_SPLITS, inputCol="activity_filled", outputCol="activity_band_idx", handleInvalid="keep")
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
-        for c in CATEGORICAL
-        if c != "activity_band"
-    ]
+    indexers = [_index(contact_features(users), CONTACT_CATEGORIES), _index(campaign_features(campaigns), CAMPAIGN_CATEGORIES)]
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL if c != "activity_band"] + ["activity_band_idx"],
         outputCols=[f"{c}_vec" for c in CATEGORICAL],
@@ -108,7 +112,7 @@ def propensity_scores(
         .agg(F.count(F.lit(1)).cast("double").alias("weight"))
     )
     scoring = examples.where(F.col("user_id") % 2 != 0).select("campaign_id", "user_id").distinct()
-    model = _pipeline("label").fit(_with_features(training, users, campaigns))
+    model = _pipeline("label", users, campaigns).fit(_with_features(training, users, campaigns))
     scored = model.transform(_with_features(scoring, users, campaigns))
     return scored.select("campaign_id", "user_id", vector_to_array("probability")[1].alias(score_col))
 
