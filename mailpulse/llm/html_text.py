@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("script style noscript template head title iframe object svg canvas math audio video".split())
-FURNITURE = UNSEEN | frozenset("nav footer aside form button select textarea dialog menu".split())
+FURNITURE = UNSEEN | frozenset("nav footer aside button select textarea dialog menu".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
@@ -38,6 +38,10 @@ FURNITURE_NAMES = frozenset(
     "search share sharing sidebar signup skyscraper social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
+# Readers' words can outweigh the article, so their length says nothing.
+DISCUSSION_NAMES = frozenset("comment comments discussion disqus replies reply respond".split())
+# has-sidebar, content-with-sidebar: what stands beside or in the element, not what it is
+LAYOUT = re.compile(r"(?<![A-Za-z])(?:has|without|with|no)[-_A-Z]\S*")
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -45,7 +49,7 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Element:
     __slots__ = ("tag", "parent", "parts", "named", "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, named: bool = False):
+    def __init__(self, tag: str, parent: Element | None, named: str = ""):
         self.tag, self.parent, self.named = tag, parent, named
         self.parts: list = []  # texts and elements in page order
         self.points, self.chars, self.linked = 0.0, 0, 0
@@ -75,7 +79,7 @@ class TreeBuilder(HTMLParser):
                 self.at = node.parent
                 if tag == "tr" and self.at.tag == "tr":
                     self.at = self.at.parent
-        self.at.parts.append(child := Element(tag, self.at, _is_furniture(tag, dict(attrs))))
+        self.at.parts.append(child := Element(tag, self.at, _furniture_kind(tag, dict(attrs))))
         self.at = child
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -94,13 +98,15 @@ class TreeBuilder(HTMLParser):
         self.at.parts.append(data)
 
 
-def _is_furniture(tag: str, attrs: dict) -> bool:
+def _furniture_kind(tag: str, attrs: dict) -> str:
+    """What the attributes make of an element: "hidden", "discussion", other "furniture", or nothing of these."""
     if "hidden" in attrs or attrs.get("aria-hidden") == "true" or HIDDEN.search(attrs.get("style") or ""):
-        return True
-    if (attrs.get("role") or "").lower() in FURNITURE_ROLES:
-        return True
-    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-    return tag not in HEADINGS and any(part.lower() in FURNITURE_NAMES for part in NAME_PART.findall(names))
+        return "hidden"
+    names = LAYOUT.sub("", f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
+    parts = set() if tag in HEADINGS else {part.lower() for part in NAME_PART.findall(names)}
+    if parts & DISCUSSION_NAMES:
+        return "discussion"
+    return "furniture" if parts & FURNITURE_NAMES or (attrs.get("role") or "").lower() in FURNITURE_ROLES else ""
 
 
 def _walk(root: Element) -> list[Element]:
@@ -111,16 +117,43 @@ def _walk(root: Element) -> list[Element]:
     return order
 
 
+def _is_page_header(node: Element) -> bool:
+    return node.tag == "header" and node.parent.tag not in ("article", "main")
+
+
+def _text_holders(order: list[Element]) -> set[Element]:
+    """Forms and elements named as furniture that hold most of the page's text outside links and discussions."""
+    counted, chars = {order[0]}, dict.fromkeys(order, 0)
+    for node in order[1:]:
+        if node.parent in counted and node.tag not in FURNITURE | {"a"} and node.named not in ("hidden", "discussion"):
+            if not _is_page_header(node):
+                counted.add(node)
+    for node in reversed(order):
+        if node in counted:
+            chars[node] += sum(len(" ".join(p.split())) for p in node.parts if isinstance(p, str))
+            if node.parent:
+                chars[node.parent] += chars[node]
+    return {node for node in counted if (node.named or node.tag == "form") and 2 * chars[node] > chars[order[0]]}
+
+
 def _prune(root: Element) -> None:
-    """Take out page furniture. An element only named so stays if it holds the page's heading or main part."""
-    order, wraps = _walk(root), set()
+    """Take out page furniture.
+
+    A form, or an element only named so, stays if it holds the page's heading or
+    main part. On pages that mark no main part, it also stays if it holds most of the text.
+    """
+    order = _walk(root)
+    main_parts = {
+        node for node in order if (node.tag == "main" and node.named != "hidden") or (node.tag == "article" and not node.named)
+    }
+    wraps = set(main_parts or _text_holders(order))
     for node in reversed(order):
-        if node in wraps or node.tag in ("h1", "main") or (node.tag == "article" and not node.named):
+        if node in wraps or node.tag == "h1":
             wraps.add(node.parent)
 
     def stays(node: Element) -> bool:
-        page_header = node.tag == "header" and node.parent.tag not in ("article", "main")
-        return node.tag not in FURNITURE and not page_header and (not node.named or node in wraps)
+        optional = node.named or node.tag == "form"
+        return node.tag not in FURNITURE and not _is_page_header(node) and (not optional or node in wraps)
 
     for node in order:
         node.parts = [part for part in node.parts if isinstance(part, str) or stays(part)]

@@ -308,6 +308,21 @@ PAGES = {
         "<div id='sidebar'><p>Many, many, many other words, all of them off the point, in a long side column.</p></div></div>",
         "A\nText one, two.\nB\nx\ny\n1\n2",
     ),
+    "one form": (
+        "<body><form id=aspnetForm action=.><input type=hidden><div id=menu><a href=a>One</a></div><div><h2>Story</h2><p>It rained, and "
+        "then it snowed.</p><select><option>Red</select><p>Good.</p></div><button>Send</button></form></body>",
+        "Story\nIt rained, and then it snowed.\nGood.",
+    ),
+    "form around article": ("<form><article><h1>A</h1><p>Text one, two.</p></article></form>", "A\nText one, two."),
+    "sidebar layout": (
+        "<header><h1>Site</h1></header><div class='content with-sidebar'><h2>Story</h2><p>It rained, and then it snowed.</p></div>",
+        "Story\nIt rained, and then it snowed.",
+    ),
+    "long discussion": (
+        "<div class='page sidebar-right'><div><h2>Story</h2><p>It rained, and then it snowed.</p></div><div class=sidebar><p>About me.</p>"
+        "</div><div id=comments><p>Great story, really, thanks a lot, it was good, so good, very good!</p></div></div>",
+        "Story\nIt rained, and then it snowed.",
+    ),
     "none": ("<html><body><script>var a = '<p>no</p>';</script><nav><a href=x>y</a></nav></body></html>", ""),
     "text": ("just text, no tags", "just text, no tags"),
     "null": (None, ""),
