@@ -2,8 +2,8 @@
 
 Every paragraph passes points for its length and commas to its ancestors, the
 nearest getting most. An element's points are discounted by the share of its
-text that lies in links. The best container is kept, with those siblings that
-score well themselves. What names itself page furniture (menus, footers,
+text that lies in links. The best container is kept, with all siblings that
+aren't mainly links. What names itself page furniture (menus, footers,
 adverts, comments, ...) is taken out first.
 """
 
@@ -227,20 +227,24 @@ def main_text(html: str | None) -> str:
     while node := node.parent:
         if node.tag in ("article", "main"):
             best = node
-    kept = [best]
+    whole = Element("div", None)
+    whole.parts = [best]
     if best.parent and best.tag not in ("article", "main"):
-        enough = max(2.0, value[best] / 5)
-        kept = [
-            node for node in best.parent.elements()
-            if node is best or value.get(node, 0) >= enough or node.tag in HEADINGS | {"p"} and value.get(node) is not None
-            and node.linked < node.chars / 4
+        whole.parts = [
+            part for part in best.parent.parts
+            if isinstance(part, str) or part is best or _is_prose(part) or value.get(part, 0) >= 2
         ]
     out: list[str] = []
-    for node in kept:
-        _blocks(node, out, [])
+    _blocks(whole, out, [])
     return "\n".join(out)
 
 
+def _is_prose(node: Element) -> bool:
+    """Whether the text isn't mainly links; paragraphs may have more of them than lists and lines."""
+    paragraphs = any(part.tag == "p" and part.chars for part in _walk(node))
+    return node.linked <= node.chars / (2 if paragraphs else 4)
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` with a column ``text``: the main text of ``html``, empty for NULL and for pages without any.
 

@@ -323,6 +323,11 @@ PAGES = {
         "</div><div id=comments><p>Great story, really, thanks a lot, it was good, so good, very good!</p></div></div>",
         "Story\nIt rained, and then it snowed.",
     ),
+    "two parts": (
+        "<div><a href=a>One</a> <a href=b>Two</a></div><div>" + "<p>It rained, and then it snowed, and then, at last, it cleared.</p>" * 6
+        + "</div><div><p>The end.</p></div><ul><li>A last note</ul>",
+        "It rained, and then it snowed, and then, at last, it cleared.\n" * 6 + "The end.\nA last note",
+    ),
     "none": ("<html><body><script>var a = '<p>no</p>';</script><nav><a href=x>y</a></nav></body></html>", ""),
     "text": ("just text, no tags", "just text, no tags"),
     "null": (None, ""),
