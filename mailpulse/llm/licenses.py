@@ -1,12 +1,15 @@
 """Find licence notices in documents by Dice coefficient over word bigrams.
 
-A passage is one line or several lines in a row. It is compared with a template
-only if it shares a bigram with it and its size allows the coefficient to reach
-the threshold: for sizes a and b that is at most 2 * min(a, b) / (a + b).
+A passage may start and end inside a line. It reaches from one bigram shared with
+the template to another, and on by as many words as the template still has there,
+but not past the line. So a changed word at an end counts as a difference, and a
+notice is found within a paragraph just as on a line of its own.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import OrderedDict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,72 +26,105 @@ FOUND = pa.list_(pa.struct([
 Bigram = tuple[bytes, bytes]
 
 
-def bigrams(words: list[bytes]) -> set[Bigram]:
-    """The distinct pairs of neighbouring words."""
-    return set(zip(words, words[1:]))
+def bigrams(words: list[bytes]) -> list[Bigram]:
+    """The pairs of neighbouring words."""
+    return list(zip(words, words[1:]))
+
+
+def _dice(shared: int, size: int, template_size: int) -> float:
+    return 2 * shared / (size + template_size)
 
 
 class LicenseMatcher:
-    """Compares passages with the templates that can reach ``threshold``."""
+    """Finds the passages that reach ``threshold`` with a template."""
 
     def __init__(self, templates: dict[str, tuple[str, ...]], threshold: float):
         self.threshold = threshold
-        self.templates = [
-            (name, bigrams(text.encode().translate(WORD_BYTES).split())) for name, texts in templates.items() for text in texts
-        ]
+        # per template its name and, for each bigram, how many others come before and after it at least
+        self.templates: list[tuple[str, dict[Bigram, tuple[int, int]]]] = []
         self.holders: dict[Bigram, list[int]] = {}
-        for at, (_, grams) in enumerate(self.templates):
-            for gram in grams:
-                self.holders.setdefault(gram, []).append(at)
-        self.most = max((self._most(len(grams)) for _, grams in self.templates), default=0)
+        for name, text in ((name, text) for name, texts in templates.items() for text in texts):
+            grams = bigrams(text.encode().translate(WORD_BYTES).split())
+            after = {gram: len(grams) - 1 - i for i, gram in enumerate(grams)}
+            before = {gram: i for i, gram in reversed(list(enumerate(grams)))}
+            for gram in before:
+                self.holders.setdefault(gram, []).append(len(self.templates))
+            self.templates.append((name, {gram: (before[gram], after[gram]) for gram in before}))
+
+    def _passages(self, template: dict[Bigram, tuple[int, int]], grams: list[Bigram], edges: list[tuple[int, int]]) -> list[tuple]:
+        """(-dice, words, first word, last word, shared bigrams) of the best passage from each possible start."""
+        most = len(template) * (2 - self.threshold) / self.threshold  # a larger passage can't be alike enough
+        starts, end = set(), {}
+        for at, gram in enumerate(grams):
+            if gram in template:
+                before, after = template[gram]
+                starts.add(max(edges[at][0], at - before))
+                end[at] = min(edges[at + 1][1], at + 1 + after)
+        found = []
+        following: OrderedDict[Bigram, int] = OrderedDict()  # distinct bigrams from here on, by first place
+        for first in range(len(grams) - 1, -1, -1):
+            following[grams[first]] = first
+            following.move_to_end(grams[first], last=False)
+            if first not in starts:
+                continue
+            places, shared, ends = [], [0], []
+            for gram, at in following.items():
+                if len(places) > most:
+                    break
+                places.append(at)
+                shared.append(shared[-1] + (gram in template))
+                if gram in template:
+                    ends.append(end[at])
+            if _dice(shared[-1], shared[-1], len(template)) < self.threshold:
+                continue
+            sizes = [(last, bisect_left(places, last)) for last in ends]
+            best = min((-_dice(shared[n], n, len(template)), last - first, first, last, shared[n]) for last, n in sizes)
+            if -best[0] >= self.threshold:
+                found.append(best)
+        return found
 
-    def _most(self, size: int) -> float:
-        """The largest passage that can still be alike enough to a template of ``size`` bigrams."""
-        return size * (2 - self.threshold) / self.threshold
+    def scan(self, text: str | None) -> list[dict]:
+        """The notices of a whole text, from the top.
 
-    def best(self, grams: set[Bigram]) -> tuple[float, str | None]:
-        """The closest template that reaches the threshold; ties go to the first."""
+        Of overlapping passages the closest match with a template stays, and
+        between templates the one that shares most with the text.
+        """
+        data = (text or "").encode().translate(WORD_BYTES)
+        grams = bigrams(data.split())
         shared: dict[int, int] = {}
-        for gram in grams:
-            for at in self.holders.get(gram, ()):
+        for gram in self.holders.keys() & set(grams):
+            for at in self.holders[gram]:
                 shared[at] = shared.get(at, 0) + 1
-        found = (0.0, None)
-        for at in sorted(shared):
-            name, template = self.templates[at]
-            if self._most(len(grams)) >= len(template) and self._most(len(template)) >= len(grams):
-                dice = 2 * shared[at] / (len(grams) + len(template))
-                if dice >= self.threshold and dice > found[0]:
-                    found = (dice, name)
-        return found
-
-    def scan(self, text: str | None) -> list[dict]:
-        """The notices of a whole text, from the top; of overlapping passages the closest match stays."""
-        lines = [line.split() for line in (text or "").encode().translate(WORD_BYTES).split(b"\n")]
-        hinted = [i for i, words in enumerate(lines) if any(g in self.holders for g in zip(words, words[1:]))]
+        near = [at for at, n in sorted(shared.items()) if _dice(n, n, len(self.templates[at][1])) >= self.threshold]
+        if not near:
+            return []
+        line_of: list[int] = []
+        edges: list[tuple[int, int]] = []  # first and last word of each word's line
+        for number, line in enumerate(data.split(b"\n")):
+            words = len(line.split())
+            edges += [(len(edges), len(edges) + words - 1)] * words
+            line_of += [number] * words
         matches = []
-        for first in hinted:
-            words: list[bytes] = []
-            grams: set[Bigram] = set()
-            for last in range(first, len(lines)):
-                added = lines[last]
-                grams |= bigrams(words[-1:] + added)
-                words = words[-1:] + added if added else words
-                if len(grams) > self.most:
-                    break
-                if added:
-                    dice, name = self.best(grams)
-                    if name:
-                        matches.append((-dice, first, last, name))
-        taken: list[tuple] = []
-        for match in sorted(matches):
-            if all(match[2] < other[1] or match[1] > other[2] for other in taken):
-                taken.append(match)
+        for at in near:
+            name, template = self.templates[at]
+            for dice, _, first, last, n in _apart(self._passages(template, grams, edges)):
+                matches.append((-n, dice, first, last, at, name))
         return [
-            {"license": name, "dice": -dice, "first_line": first, "last_line": last}
-            for dice, first, last, name in sorted(taken, key=lambda m: m[1])
+            {"license": name, "dice": -dice, "first_line": line_of[first], "last_line": line_of[last]}
+            for _, dice, first, last, _, name in sorted(_apart(matches), key=lambda m: m[2])
         ]
 
 
+def _apart(matches: list[tuple]) -> list[tuple]:
+    """The lowest of ``matches`` that don't overlap; the third and fourth fields are the first and last word."""
+    taken: list[tuple] = []  # by first word
+    for match in sorted(matches):
+        at = bisect_left(taken, match[2], key=lambda m: m[2])
+        if (at == 0 or taken[at - 1][3] < match[2]) and (at == len(taken) or match[3] < taken[at][2]):
+            taken.insert(at, match)
+    return taken
+
+
 def license_notices(
     documents: DataFrame, templates: dict[str, tuple[str, ...]] | None = None, threshold: float = 0.8
 ) -> DataFrame:

@@ -17,7 +17,8 @@ from mailpulse.llm import language_id, line_quality
 from mailpulse.llm.chat import chat_texts
 from mailpulse.llm.decontamination import benchmark_overlap
 from mailpulse.llm.html_text import extract_text, main_text
-from mailpulse.llm.licenses import license_notices
+from mailpulse.llm.license_templates import TEMPLATES
+from mailpulse.llm.licenses import LicenseMatcher, license_notices
 from mailpulse.llm.packing import pack, token_pieces
 from mailpulse.llm.revisits import canonical_url, resolve_revisits
 from mailpulse.llm.simhash import near_duplicates
@@ -415,3 +416,21 @@ def test_license_notices(spark):
     assert license_notices(rows.where("false")).count() == 0
 
 
+def test_license_notices_inside_lines():
+    matcher = LicenseMatcher(TEMPLATES, 0.8)
+
+    def found(text):
+        return [(x["license"], x["dice"], x["first_line"], x["last_line"]) for x in matcher.scan(text)]
+
+    # notices made up for the test
+    assert found("Copyright (c) 2024 Example Corp. Released under the MIT License.") == [("MIT", 1.0, 0, 0)]
+    assert found("Code: released under the MIT License. Text: licensed under CC BY 4.0, pictures not.") == [
+        ("MIT", 1.0, 0, 0), ("CC-BY-4.0", 1.0, 0, 0)
+    ]
+    assert found("It was released under the MIT licence, they say.") == []
+    for name, texts in TEMPLATES.items():
+        for text in texts:
+            assert found(f"{prose(1, 300)} {text} {prose(2, 300)}".replace("\n", " ")) == [(name, 1.0, 0, 0)]
+    assert len(found("Released under the MIT License. " * 3000)) == 3000
+
+
