@@ -30,8 +30,13 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language stays in doubt."""
+    """Drop documents without letters and those whose language stays in doubt.
+
+    If no document names its language there is nothing to learn from, and only those without letters go.
+    """
     model = language_id.train(docs, F.lit(True))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language_id.identify_language(docs, model).where("NOT language.ambiguous").select(*docs.columns)
 
 

@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from mailpulse.llm import language_id, line_quality
 from mailpulse.llm.chat import chat_texts
 from mailpulse.llm.decontamination import benchmark_overlap
@@ -280,6 +281,11 @@ def test_language_of_odd_texts(documents, no_documents):
     assert {r.language.lang for r in language_id.identify_language(documents, none).collect()} == {"und"}
 
 
+def test_documents_stay_when_none_names_its_language(spark, documents):
+    kept = corpus_pipeline.keep_known_language(spark, documents.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {r.doc_id for r in kept.collect()} == {i for i, t in enumerate(TEXTS) if t and re.search(r"[^\W\d_]", t)}
+
+
 def test_codewords_are_far_apart():
     for n in range(2, 20):
         code = language_id.codewords(n)
