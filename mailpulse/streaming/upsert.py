@@ -9,12 +9,13 @@ were grouped into runs.
 The last arrival day of a feed may still be filling when a merge runs. So its
 tallies are kept apart, and the next merge reads that feed again from the start
 of that day, and only from there: rows lie in arrival order, so Parquet skips
-the days before.
+the days before. Rows without an arrival time can't be told apart as old and
+new, so they are handled like those of the last day.
 
 Layout under the store folder, one numbered version per merge:
 
 * ``closed/version=<n>``: the tally of all days before each feed's last one;
-* ``open/version=<n>``: the tallies of those last days;
+* ``open/version=<n>``: the tallies of those last days and of rows without a day;
 * ``applied/version=<n>``: each feed's last day.
 
 A merge writes its ``applied`` record last, and a version counts only once
@@ -93,26 +94,34 @@ class TallyStore:
         return merge_tallies(self._part("closed"), self._part("open"))
 
     def apply(self, feeds: dict[str, DataFrame], through_day: dt.date | None = None) -> None:
-        """Merge the rows that arrived since the last merge, up to the end of ``through_day``, as a new version."""
+        """Merge the rows that arrived since the last merge, up to the end of ``through_day``, as a new version.
+
+        Rows without an arrival time take part in every merge.
+        """
         since, recent = self.last_days(), {}
         for kind, rows in feeds.items():
+            undated = F.col("ingested_at").isNull()
             if kind in since:
-                rows = rows.where(F.col("ingested_at") >= _start_of(since[kind]))
+                rows = rows.where(undated | (F.col("ingested_at") >= _start_of(since[kind])))
             if through_day is not None:
-                rows = rows.where(F.col("ingested_at") < _start_of(through_day + dt.timedelta(days=1)))
+                rows = rows.where(undated | (F.col("ingested_at") < _start_of(through_day + dt.timedelta(days=1))))
             recent[kind] = rows
         version = self.version() + 1
         days = self._folder("days", version)
         day_tallies(recent).write.mode("overwrite").parquet(days)
         tallies = self.spark.read.parquet(days)
         found = {r.kind: r.day for r in tallies.groupBy("kind").agg(F.max("day").alias("day")).collect()}
+        # a cut-off before a feed's last day leaves its open tallies as they are
+        found = {kind: day for kind, day in found.items() if day or kind not in since}
         if not found:
             return
-        last = F.create_map(*[F.lit(x) for item in found.items() for x in item])[F.col("kind")]
+        tallies = tallies.where(F.col("kind").isin(*found))
+        last = F.create_map(*[x for kind, day in found.items() for x in (F.lit(kind), F.lit(day).cast("date"))])[F.col("kind")]
         untouched = self._part("open").where(~F.col("kind").isin(*found))
         merge_tallies(self._part("closed"), tallies.where(F.col("day") < last)).write.mode("overwrite").parquet(self._folder("closed", version))
-        merge_tallies(untouched, tallies.where(F.col("day") == last)).write.mode("overwrite").parquet(self._folder("open", version))
-        record = self.spark.createDataFrame(list((since | found).items()), "kind string, day date")
+        merge_tallies(untouched, tallies.where(F.col("day").isNull() | (F.col("day") == last))).write.mode("overwrite").parquet(self._folder("open", version))
+        days_done = since | {kind: day for kind, day in found.items() if day}
+        record = self.spark.createDataFrame(list(days_done.items()), "kind string, day date")
         record.coalesce(1).write.mode("overwrite").parquet(self._folder("applied", version))
 
 

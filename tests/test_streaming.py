@@ -186,6 +186,22 @@ def test_upsert_counts_rows_that_arrive_later_the_same_day(spark, scratch_dir):
     assert_same_rows(result, tables, reference_sql("incremental_scorecard_upsert"))
 
 
+def test_upsert_counts_rows_without_arrival_time(spark, scratch_dir):
+    feeds = Tables(spark, data_dir("odd")).feeds()
+    blank = F.when(F.xxhash64("user_id") % 5 != 0, F.col("ingested_at"))
+    feeds = {kind: rows.withColumn("ingested_at", blank) for kind, rows in feeds.items()}
+    feeds["click"] = feeds["click"].withColumn("ingested_at", F.lit(None).cast("timestamp"))
+    expected = normalized(upsert.day_tallies(feeds).groupBy(*upsert.TALLY_KEYS).agg(
+        F.sum("rows"), F.sum("status_sum"), F.sum("status_count")
+    ).collect())
+    days = sorted(r.day for r in upsert.day_tallies(feeds).where("day IS NOT NULL").select("day").distinct().collect())
+    store = tempfile.mkdtemp(prefix="store-", dir=scratch_dir)
+    for cut_offs in ([days[len(days) // 2]], [days[0]]):  # the second time the cut-off lies before what is merged
+        assert normalized(upsert.incremental_scorecard_upsert(spark, feeds, store, cut_offs).collect()) == expected
+    upsert.TallyStore(spark, store).apply(feeds, days[0])
+    assert normalized(upsert.TallyStore(spark, store).table().collect()) == expected
+
+
 def test_upsert_ignores_a_merge_stopped_before_its_record(spark, scratch_dir):
     tables = data_dir("odd")
     feeds = Tables(spark, tables).feeds()
