@@ -12,8 +12,11 @@ Two documents are linked when their 64-bit fingerprints differ in few bits.
   differences on its way down, leaves out a whole group once they exceed the
   limit, and takes a whole group in one step where even its farthest member is
   within the limit.
-* Only a spanning forest of the links found in a key leaves the task; groups
-  are then merged across keys.
+* Links are cut down to a spanning forest while they are found, so a task holds
+  no more of them than a few times its fingerprints. Groups are then merged
+  across keys.
+* Where very many fingerprints share a key, several tasks build the same tree
+  and each searches it for its share of them.
 """
 
 from __future__ import annotations
@@ -78,6 +81,30 @@ def gray_rank(fingerprint: np.ndarray) -> np.ndarray:
     return rank
 
 
+class Links:
+    """Links between ``n`` rows, cut down to a spanning forest whenever they are many more than the rows."""
+
+    def __init__(self, n: int, spare: int):
+        self.n, self.most = n, 2 * n + spare
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.held = 0
+
+    def add(self, a: np.ndarray, b: np.ndarray) -> None:
+        self.parts.append((a, b))
+        self.held += len(a)
+        if self.held > self.most:
+            self.reduced()
+
+    def reduced(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each linked row with the first row it is joined to."""
+        if self.held:
+            joined = forest(self.n, *map(np.concatenate, zip(*self.parts)))
+            linked = np.flatnonzero(joined != np.arange(self.n))
+            self.parts, self.held = [(linked, joined[linked])], len(linked)
+            return self.parts[0]
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+
+
 class GrayIndex:
     """A forest over fingerprints, one tree per group of rows with an equal ``bucket``.
 
@@ -109,25 +136,28 @@ class GrayIndex:
         levels[-1]["mask"] = levels[-1]["shared"]
         self.levels = levels
 
-    def links(self, limit: int, block: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
-        """Row pairs within ``limit`` bits, enough of them to join all that are linked."""
+    def links(self, limit: int, asking: np.ndarray, block: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
+        """Row pairs that join what the searches for the rows ``asking`` link.
+
+        With all rows asking, in one call or several, these join all rows within ``limit`` bits.
+        """
         top = self.levels[-1]
         rows = np.diff(np.append(top["first"], len(self.levels[0]["value"])))
         root_of = np.repeat(np.arange(len(rows)), rows)
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-        for at in range(0, len(root_of), block):
-            query = np.arange(at, min(at + block, len(root_of)))
+        found = Links(len(root_of), block)
+        for at in range(0, len(asking), block):
+            query = asking[at : at + block]
             self._descend(len(self.levels) - 1, query, root_of[query], np.zeros(len(query), np.int64), limit, found, block)
-        return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+        return found.reduced()
 
-    def _descend(self, level: int, query, node, apart, limit: int, found: list, block: int) -> None:
+    def _descend(self, level: int, query, node, apart, limit: int, found: Links, block: int) -> None:
         here, value = self.levels[level], self.levels[0]["value"]
         apart = apart + np.bitwise_count((value[query] ^ here["value"][node]) & here["mask"][node])
         vary = np.bitwise_count(~here["shared"][node])
         whole = apart + vary <= limit
         first = here["first"][node]
         other = whole & (first != query)
-        found.append((query[other], first[other]))
+        found.add(query[other], first[other])
         open_ = ~whole & (apart <= limit)
         if not level or not open_.any():
             return
@@ -158,11 +188,12 @@ def _bit_ranges(count: int) -> list[int]:
     return [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
 
 
-def near_links(nodes: DataFrame, max_bits: int = 4) -> DataFrame:
+def near_links(nodes: DataFrame, max_bits: int = 4, searches_per_task: int = 100_000) -> DataFrame:
     """(a, b): links between rows of ``nodes`` (id, fingerprint) whose fingerprints are near each other.
 
     ``nodes`` has each fingerprint once. Not every linked pair is returned, but
-    any two linked rows are joined by a chain of the returned links.
+    any two linked rows are joined by a chain of the returned links. A key with
+    more than ``searches_per_task`` rows is searched by several tasks.
     """
     masks = [a | b for a, b in combinations(_bit_ranges(max_bits + 2), 2)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
@@ -176,23 +207,31 @@ def near_links(nodes: DataFrame, max_bits: int = 4) -> DataFrame:
                 columns = [np.concatenate(c) for c in zip(rest, columns)] if columns else rest
             if not columns or not len(columns[0]):
                 continue
-            mask, key, ids, prints = columns
-            new = np.append(True, (mask[1:] != mask[:-1]) | (key[1:] != key[:-1]))
+            mask, key, share, ids, prints, asks = columns
+            new = np.append(True, (mask[1:] != mask[:-1]) | (key[1:] != key[:-1]) | (share[1:] != share[:-1]))
             last = len(new) if batch is None else np.flatnonzero(new)[-1]
             rest = [c[last:] for c in columns]  # the last key may go on in the next batch
             bucket = np.cumsum(new[:last])
             shared = np.bincount(bucket)[bucket] > 1
-            bucket, ids, prints = bucket[shared], ids[:last][shared], prints[:last][shared].view(np.uint64)
+            bucket, ids, asks = bucket[shared], ids[:last][shared], asks[:last][shared]
+            prints = prints[:last][shared].view(np.uint64)
             if not len(ids):
                 continue
             order = np.lexsort((gray_rank(prints), bucket))
             bucket, ids, prints = bucket[order], ids[order], prints[order]
-            joined = forest(len(ids), *GrayIndex(bucket, prints).links(max_bits))
-            linked = joined != np.arange(len(ids))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[joined[linked]])], ["a", "b"])
+            a, b = GrayIndex(bucket, prints).links(max_bits, np.flatnonzero(asks[order]))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
     dealt = nodes.select(keys.alias("_mask", "_key"), "id", "fingerprint")
-    together = dealt.repartition("_mask", "_key").sortWithinPartitions("_mask", "_key")
+    sizes = dealt.groupBy("_mask", "_key").count().where(F.col("count") > searches_per_task)
+    large = sizes.select("_mask", "_key", F.ceil(F.col("count") / searches_per_task).alias("_shares"))
+    shares = F.coalesce("_shares", F.lit(1))
+    shared_out = dealt.join(F.broadcast(large), ["_mask", "_key"], "left").select(
+        "_mask", "_key", F.explode(F.sequence(F.lit(0).cast("bigint"), shares - 1)).alias("_share"), "id", "fingerprint", "_shares"
+    )
+    asks = (F.pmod(F.xxhash64("id"), shares) == F.col("_share")).cast("int")
+    keyed = shared_out.select("_mask", "_key", "_share", "id", "fingerprint", asks.alias("_asks"))
+    together = keyed.repartition("_mask", "_key", "_share").sortWithinPartitions("_mask", "_key", "_share")
     return together.mapInArrow(search, "a bigint, b bigint").distinct()
 
 

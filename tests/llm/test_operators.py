@@ -14,7 +14,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from mailpulse.llm import language_id, line_quality
+from mailpulse.llm import language_id, line_quality, simhash
 from mailpulse.llm.chat import chat_texts
 from mailpulse.llm.decontamination import benchmark_overlap
 from mailpulse.llm.html_text import extract_text, main_text
@@ -170,6 +170,23 @@ def test_near_duplicates_equal_all_pairs(spark, documents):
     assert 1 < len(set(group[i] for i in group if i > 500)) < 150
 
 
+def test_links_stay_few_and_shares_join_the_same_groups(spark, monkeypatch):
+    draw = random.Random(5)
+    values = {sum(1 << draw.randrange(16) for _ in range(4)) for _ in range(3000)}  # one template, small edits
+    prints = np.array(sorted(values), np.uint64)
+    prints = prints[np.argsort(simhash.gray_rank(prints))]
+    most, plain = [], simhash.forest
+    monkeypatch.setattr(simhash, "forest", lambda n, a, b: most.append(len(a)) or plain(n, a, b))
+    index = simhash.GrayIndex(np.zeros(len(prints), np.int64), prints)
+    index.links(4, np.arange(len(prints)), block=100)
+    assert max(most) < 20 * len(prints)
+    nodes = spark.createDataFrame([(i, int(p)) for i, p in enumerate(prints)], "id bigint, fingerprint bigint")
+    whole, shared = (
+        plain(len(prints), *np.array(simhash.near_links(nodes, 4, n).collect()).T) for n in (100_000, 100)
+    )
+    assert (whole == shared).all()
+
+
 def test_near_duplicates_of_nothing(no_documents):
     assert near_duplicates(no_documents).count() == 0
 
