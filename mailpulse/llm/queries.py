@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from mailpulse.llm import language_id, line_quality
 from mailpulse.llm.chat import chat_texts
 from mailpulse.llm.decontamination import benchmark_overlap
+from mailpulse.llm.filter_audit import filter_interactions
 from mailpulse.llm.html_text import extract_text
 from mailpulse.llm.licenses import license_notices
 from mailpulse.llm.packing import pack, token_pieces
 from mailpulse.llm.simhash import near_duplicates
+from mailpulse.llm.token_counts import token_counts
 from mailpulse.llm.token_files import read_token_files, write_token_files
 from mailpulse.llm.tokens import default_tokenizer
 from mailpulse.sources.tables import table_path
@@ -92,3 +94,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices found in every document."""
     return license_notices(_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "licenses")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
+    counts = token_counts(_table(spark, tables_dir, "documents"), default_tokenizer())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def filter_interaction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in every order in which they can be applied, per language."""
+    return filter_interactions(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))

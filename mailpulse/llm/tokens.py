@@ -27,6 +27,36 @@ WORD_START = re.compile(r" (?=\S)")
 ID_TYPE = np.dtype("<u4")
 
 
+def byte_level_spec(text: str) -> dict:
+    """The settings of a tokenizer file, if it is a byte-level BPE without normalizer and prefix space."""
+    spec = json.loads(text)
+    splitter = spec.get("pre_tokenizer") or {}
+    if splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space") or spec.get("normalizer"):
+        raise ValueError("expected a byte-level BPE without normalizer and prefix space")
+    return spec
+
+
+class AddedTokens:
+    """The tokens that a tokenizer takes out of a text before it splits the rest, such as an end-of-text mark."""
+
+    def __init__(self, spec: dict):
+        tokens = spec.get("added_tokens") or []
+        if any(t[flag] for t in tokens for flag in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that take in what stands beside them are not supported")
+        self.ids = {t["content"]: t["id"] for t in tokens}
+        longest_first = sorted(self.ids, key=len, reverse=True)
+        self._any = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if tokens else None
+
+    def split(self, text: str) -> list[str]:
+        """Plain text and added tokens in turn, plain text first and last."""
+        return self._any.split(text) if self._any else [text]
+
+
+def spaced_words(text: str) -> list[str]:
+    """The text parted at single spaces so that no pre-token is cut; all but the first part had a space before them."""
+    return WORD_START.split(text) if SPACE_IN_RUN.search(text) else text.split(" ")
+
+
 def default_tokenizer() -> str:
     """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -54,10 +84,7 @@ class TokenBytes(dict):
         super().__init__()
         with open(path, encoding="utf-8") as f:
             text = f.read()
-        spec = json.loads(text)
-        splitter = spec.get("pre_tokenizer") or {}
-        if splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space") or spec.get("normalizer"):
-            raise ValueError(f"{path} is not a byte-level BPE without normalizer and prefix space")
+        self._added = AddedTokens(byte_level_spec(text))
         self.tokenizer = Tokenizer.from_str(text)
         self._bpe = self.tokenizer.model.tokenize
         self._bytes = _byte_characters()
@@ -86,14 +113,18 @@ class TokenBytes(dict):
         self[word] = ids
         return ids
 
-    def encode(self, text: str | None) -> bytes:
-        """All ids of the whole text; nothing for a NULL or empty one. Special tokens count as plain text."""
-        if not text:
-            return b""
-        words = WORD_START.split(text) if SPACE_IN_RUN.search(text) else text.split(" ")
+    def _plain(self, text: str) -> bytes:
+        words = spaced_words(text)
         first = self._encode(words[0])
         return first + b"".join(map(self.__getitem__, words[1:]))
 
+    def encode(self, text: str | None) -> bytes:
+        """All ids of the whole text; nothing for a NULL or empty one. An added token in the text gets its own id."""
+        parts = self._added.split(text or "")
+        ids = [self._plain(part) if part else b"" for part in parts]
+        ids[1::2] = [self._added.ids[token].to_bytes(4, "little") for token in parts[1::2]]
+        return b"".join(ids)
+
 
 @lru_cache(maxsize=1)
 def token_bytes(path: str, limit: int) -> TokenBytes:

@@ -37,7 +37,7 @@ def prose(seed: int, n: int) -> str:
 
 # made up for the tests, odd ones first
 TEXTS = [
-    None, "", "   ", "\n\n", "word", "two words", "a  b   c\t d \n e", "x<|endoftext|>y", "éé ñ 日本語 🙂   nbsp",
+    None, "", "   ", "\n\n", "word", "two words", "a  b   c\t d \n e", "x<|endoftext|>y", "a <|endoftext|> b<|endoftext|><|endoftext|>", "éé ñ 日本語 🙂   nbsp",
     "UPPER lower UPPER lower UPPER lower UPPER lower", "same line\nsame line\nsame line \n\nsame line",
     *(prose(i, 5 + 17 * i) for i in range(12)), prose(3, 5 + 17 * 3), prose(3, 5 + 17 * 3) + " more", prose(99, 30_000),
 ]
@@ -58,9 +58,7 @@ def no_documents(documents):
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    known = Tokenizer.from_file(default_tokenizer())
-    known.encode_special_tokens = True
-    return known
+    return Tokenizer.from_file(default_tokenizer())
 
 
 def token_ids(tokenizer, text):
