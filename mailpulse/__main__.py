@@ -54,6 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--single-file", action="store_true", help="write one CSV file per report")
     parser.add_argument("--devices", help="comma-separated device pivot values for the audience job")
     parser.add_argument("--states", help="comma-separated state labels (spaces as underscores) for the audience job")
+    parser.add_argument("--full-key", action="store_true", help="one keyed row per user row, for large contact exports")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"mailpulse {args.command}").getOrCreate()
@@ -73,11 +74,11 @@ def main(argv: list[str] | None = None) -> int:
             pivots["states"] = tuple(v for v in args.states.split(",") if v)
         result = jobs.audience_report_job(spark, scorecard, inputs, args.out, single_file=args.single_file, **pivots)
     elif args.command == "user-dimensions":
-        result = jobs.user_dimensions_job(spark, inputs, args.out)
+        result = jobs.user_dimensions_job(spark, inputs, args.out, args.full_key)
     elif args.command == "team-dimension":
         result = jobs.team_dimension_job(spark, inputs, args.out)
     elif args.command == "reporting-run":
-        result = jobs.reporting_run(spark, inputs, args.out)
+        result = jobs.reporting_run(spark, inputs, args.out, args.full_key)
         for row in result.collect():
             print(f"{row.output}\t{row.row_count}")
         return 0

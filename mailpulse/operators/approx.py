@@ -16,7 +16,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -58,15 +57,18 @@ def approx_response_time_quantiles(feeds: dict[str, DataFrame], accuracy: int =
 
 
 def _local_heavy_hitters(share: float):
+    """Nominates at most ``1 / share`` recipients of a partition, among them all with at least ``share`` of its rows."""
+    kept = math.ceil(1 / share)
+
     def nominate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        rows = 0
+        counts = pd.Series(dtype="int64")
         for batch in batches:
-            rows += len(batch)
-            counts.update(batch["user_id"].value_counts().to_dict())
-        floor = share * rows
-        nominees = [u for u, n in counts.items() if n >= floor]
-        yield pd.DataFrame({"user_id": pd.Series(nominees, dtype="int64")})
+            counts = counts.add(batch["user_id"].value_counts(), fill_value=0)
+            if len(counts) > kept:
+                # taking the same off every counter costs a recipient less than 1 / kept of the rows
+                counts -= counts.nlargest(kept + 1).iloc[-1]
+                counts = counts[counts > 0]
+        yield pd.DataFrame({"user_id": pd.Series(counts.index, dtype="int64")})
 
     return nominate
 
@@ -74,8 +76,8 @@ def _local_heavy_hitters(share: float):
 def heavy_hitter_recipients(sent: DataFrame, share: float = 0.001) -> DataFrame:
     """Recipients holding at least ``share`` of all sent rows with a recipient, with their counts.
 
-    Each partition nominates the recipients with at least ``share`` of its
-    own rows (at most ``1 / share`` of them); any recipient above the global
+    Each partition nominates at most ``1 / share`` recipients, among them all
+    with at least that share of its own rows; any recipient at the global
     share is nominated somewhere. The nominees are then counted exactly in a
     second pass that keeps only their rows, and the total is a scalar
     subquery, so nothing is collected to the driver. The nominee list is
@@ -85,7 +87,7 @@ def heavy_hitter_recipients(sent: DataFrame, share: float = 0.001) -> DataFrame:
     rows = sent.where(F.col("user_id").isNotNull()).select("user_id")
     nominees = rows.mapInPandas(_local_heavy_hitters(share), "user_id long").distinct()
     # each partition nominates at most 1 / share recipients, which bounds the list before it is built
-    bound = rows.rdd.getNumPartitions() * math.floor(1 / share)
+    bound = rows.rdd.getNumPartitions() * math.ceil(1 / share)
     total = rows.select(F.count(F.lit(1))).scalar()
     counted = (
         rows.join(broadcast_if(nominees, bound), "user_id", "left_semi")

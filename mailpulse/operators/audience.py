@@ -14,6 +14,8 @@ shuffled once.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -217,19 +219,21 @@ def audience_report_all_states(
     """The audience report with one state column per state label found among the contacts.
 
     Columns follow label order; a label without an audience has NULLs. Spark
-    resolves column names without regard to case, so a label that differs from
-    an earlier one only in case (``ohio`` after ``Ohio``) gets its position
-    appended (``ohio_2``) to stay addressable. Devices and states are counted
-    in one pass over the joined rows.
+    resolves column names without regard to case, so a label that an earlier
+    column has but for case (``ohio`` after ``Ohio``, ``Mobile`` after the device)
+    gets the first free number from 2 appended (``ohio_2``). Devices and states
+    are counted in one pass over the joined rows. One column per label means
+    that all distinct labels pass through the driver.
     """
     scored = _positive_scorecard_rows(scorecard)
     positive = scored.select("campaign_id", "_scorecard_rows").distinct()
     label = normalize_label("user_state")
     labels = sorted(r[0] for r in users.select(label).distinct().collect() if r[0] is not None)
-    names, seen = [], {}
+    names, taken = [], {c.lower() for c in (*REPORT_ATTRIBUTES, *devices, "campaign_id")}
     for found in labels:
-        n = seen[found.lower()] = seen.get(found.lower(), 0) + 1
-        names.append(found if n == 1 else f"{found}_{n}")
+        numbered = (f"{found}_{n}" for n in itertools.count(2))
+        names.append(next(name for name in itertools.chain([found], numbered) if name.lower() not in taken))
+        taken.add(names[-1].lower())
     cell = F.explode(F.array(F.concat(F.lit("device "), "user_device_type"), F.concat(F.lit("state "), label)))
     cells = _joined_weights(positive, open_feed, users, campaign_rows).select("campaign_id", "weight", cell.alias("_cell"))
     listed = [*(f"device {d}" for d in devices), *(f"state {s}" for s in labels)]

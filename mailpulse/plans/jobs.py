@@ -118,9 +118,13 @@ def audience_report_job(
     return report
 
 
-def user_dimensions_job(spark: SparkSession, inputs: JobInputs, output_root: str) -> DataFrame:
+def user_dimensions_job(spark: SparkSession, inputs: JobInputs, output_root: str, full_key: bool = False) -> DataFrame:
     """Write geography, device and identity dimensions and keyed users, headerless.
 
+    By default users are looked up by state and by name, so n users of one name
+    give n x n rows. ``full_key`` looks them up by all attributes and gives one row
+    per user row, which is the choice for large exports.
+
     All four come from one snapshot of the contact export taken at the start,
     so they agree with each other even if the export changes meanwhile.
     """
@@ -133,7 +137,7 @@ def user_dimensions_job(spark: SparkSession, inputs: JobInputs, output_root: str
     )
     write_report(dims.device_dimension(users), os.path.join(output_root, "device_dimension"), header=False)
     write_report(dims.identity_dimension(users), os.path.join(output_root, "identity_dimension"), header=False)
-    keyed = dims.keyed_users(users)
+    keyed = dims.keyed_users_full_key(users) if full_key else dims.keyed_users(users)
     write_report(keyed, os.path.join(output_root, "keyed_users"), header=False)
     return keyed
 
@@ -165,17 +169,17 @@ def _is_complete(spark: SparkSession, path: str) -> bool:
     return is_file(spark, os.path.join(path, "_SUCCESS"))
 
 
-def reporting_run(spark: SparkSession, inputs: JobInputs, output_root: str) -> DataFrame:
+def reporting_run(spark: SparkSession, inputs: JobInputs, output_root: str, full_key: bool = False) -> DataFrame:
     """Run the four jobs in dependency order and count the rows of every output.
 
     The audience report reads the scorecard only after it has been written.
     Every job overwrites its own folders, so a run started again after a stop
-    ends with the same outputs. The returned counts are read from the written
+    ends with the same outputs. ``full_key`` is that of the user dimensions. The returned counts are read from the written
     folders, one small scan each.
     """
     scorecard_job(spark, inputs, os.path.join(output_root, "scorecard"))
     audience_report_job(spark, os.path.join(output_root, "scorecard"), inputs, os.path.join(output_root, "audience_report"))
-    user_dimensions_job(spark, inputs, os.path.join(output_root, "dimensions"))
+    user_dimensions_job(spark, inputs, os.path.join(output_root, "dimensions"), full_key)
     team_dimension_job(spark, inputs, os.path.join(output_root, "team_dimension"))
     counts = [
         spark.read.options(header=str(header).lower(), multiLine="true")
@@ -213,13 +217,13 @@ def write_deduplicated_feeds(spark: SparkSession, inputs: JobInputs, output: str
 
     A rebalance by the partition columns lets adaptive execution split a busy
     day over several writer tasks and merge quiet days, instead of one task
-    per (feed, day) however large. Returns the rows written.
+    per (feed, day) however large. Returns the rows as written.
     """
-    rows = _materialize(quality.deduplicated_feeds(inputs.read_feeds(spark)))
+    rows = quality.deduplicated_feeds(inputs.read_feeds(spark))
     dated = rows.withColumn("event_date", utc_date("event_ts"))
     check_replaceable(spark, output)
     dated.hint("rebalance", "feed", "event_date").write.mode("overwrite").partitionBy("feed", "event_date").parquet(output)
-    return rows
+    return spark.read.schema(dated.schema).parquet(output).select(*rows.columns)
 
 
 def reconcile_planned_sends(planned: DataFrame, sent: DataFrame, output: str) -> DataFrame:

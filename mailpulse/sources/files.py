@@ -100,16 +100,18 @@ def inferred_types(df: DataFrame, path: str) -> DataFrame:
 
     One row per column: position (from 1), column_name, declared_type,
     inferred_type and filled_values (neither NULL nor blank). A column without
-    filled values comes back as text.
+    filled values comes back as text, and so does text that only partly looks like
+    a time (``2024-01``).
     """
     write_report(df, path)
     back = read_report(df.sparkSession, path, trim=True)
     filled = [F.count_if(strip_white_space(F.col(f"`{c}`").cast("string")) != "").alias(f"_{i}") for i, c in enumerate(back.columns)]
+    found = ["string" if i == "timestamp" != d else i for (_, d), (_, i) in zip(df.dtypes, back.dtypes)]
     rows = [
         F.struct(
             F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"), F.lit(declared).alias("declared_type"),
             F.lit(inferred).alias("inferred_type"), F.col(f"_{i}").alias("filled_values"),
         )
-        for i, ((name, declared), (_, inferred)) in enumerate(zip(df.dtypes, back.dtypes))
+        for i, ((name, declared), inferred) in enumerate(zip(df.dtypes, found))
     ]
     return back.agg(*filled).select(F.inline(F.array(*rows)))

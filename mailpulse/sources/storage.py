@@ -10,6 +10,11 @@ def _located(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, at = _located(spark, path)
+    return files.exists(at)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     files, at = _located(spark, path)
     return files.exists(at) and files.getFileStatus(at).isFile()

@@ -28,6 +28,7 @@ from mailpulse.sources.schemas import (
     USER_SCHEMA,
     USER_TABLE,
 )
+from mailpulse.sources.storage import exists
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -85,12 +86,18 @@ class Tables:
         return read_parquet(self.spark, table_path(self.tables_dir, PLANNED_SEND_TABLE), PLANNED_SEND_SCHEMA)
 
     def register_views(self) -> list[str]:
-        """Name every table as a temporary view (under its table name) for SQL queries."""
-        self.campaigns().createOrReplaceTempView(CAMPAIGN_TABLE)
-        self.users().createOrReplaceTempView(USER_TABLE)
-        for kind in FEED_KINDS:
-            self.feed(kind).createOrReplaceTempView(FEED_TABLES[kind])
-        return [CAMPAIGN_TABLE, USER_TABLE, *(FEED_TABLES[k] for k in FEED_KINDS)]
+        """Name every table as a temporary view (under its table name) for SQL queries.
+
+        The catalogue exports and planned sends, which a folder may lack, are named where it has them.
+        """
+        views = {CAMPAIGN_TABLE: self.campaigns(), USER_TABLE: self.users()}
+        views |= {FEED_TABLES[kind]: self.feed(kind) for kind in FEED_KINDS}
+        for name, read in ((CAMPAIGN_EXPORT_TABLE, self.campaign_exports), (PLANNED_SEND_TABLE, self.planned_sends)):
+            if exists(self.spark, table_path(self.tables_dir, name)):
+                views[name] = read()
+        for name, table in views.items():
+            table.createOrReplaceTempView(name)
+        return list(views)
 
 
 def tag_feeds(feeds: dict[str, DataFrame], *columns: str | Column, tag: str = "feed") -> DataFrame:

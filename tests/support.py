@@ -49,6 +49,8 @@ def duckdb_rows(tables_dir: str, sql: str):
     con.execute("SET TimeZone='UTC'")
     for t in (*TABLES, "campaign_exports", "planned_sends"):
         path = os.path.join(tables_dir, f"{t}.parquet")
+        if not os.path.exists(path):  # a test may write only the tables it needs
+            continue
         if os.path.isdir(path):
             path = os.path.join(path, "*.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

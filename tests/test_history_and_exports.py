@@ -9,7 +9,7 @@ import datetime as dt
 import os
 import uuid
 
-from builders import campaign, campaigns_df, event, feeds, statuses, user, users_df
+from builders import T0, campaign, campaigns_df, event, feeds, statuses, user, users_df
 from mailpulse.operators import audience as aud
 from mailpulse.operators import history, metrics
 from mailpulse.plans import jobs, reports, runs
@@ -95,3 +95,30 @@ def test_loosely_matched_states_never_count_less(spark):
         return sum(v or 0 for r in rows for v in r[9:])
 
     assert total(loose) > total(strict)
+
+
+def test_all_states_report_numbers_labels_that_other_columns_have(spark):
+    half = statuses(1, "A", [1, 0])
+    labels = ["Mobile", "Ohio", "ohio", "ohio_2", "campaign_id", "Texas"]
+    f = feeds(spark, half, half + [event(1, "A", user=u) for u in range(2, 7)], half, half)
+    users = users_df(spark, [user(i, state=s) for i, s in enumerate(labels, 1)])
+    scorecard = metrics.campaign_scorecard(campaigns_df(spark, [campaign(1, "A", open_=10)]), f)
+    report = aud.audience_report_all_states(scorecard, f["open"], users, campaign_rows=1)
+    assert report.columns[-6:] == ["Mobile_2", "Ohio", "Texas", "campaign_id_2", "ohio_2", "ohio_2_2"]
+    row = report.first()
+    assert (row.mobile, row.Mobile_2, row.Ohio, row.ohio_2, row.ohio_2_2, row.campaign_id_2) == (7, 2, 1, 1, 1, 1)
+
+
+def test_text_that_looks_like_a_time_stays_text(spark, scratch_dir):
+    df = spark.createDataFrame([("2024-01", T0), ("2024-02", T0)], "a string, b timestamp")
+    got = inferred_types(df, os.path.join(scratch_dir, uuid.uuid4().hex)).collect()
+    assert [r.inferred_type for r in got] == ["string", "timestamp"]
+
+
+def test_user_dimensions_can_hold_one_row_per_user(spark, scratch_dir):
+    users = os.path.join(scratch_dir, uuid.uuid4().hex)
+    users_df(spark, [user(i, name="Same Name") for i in range(5)]).write.parquet(os.path.join(users, "user_details.parquet"))
+    inputs = jobs.JobInputs.from_folder(users)
+    out = os.path.join(scratch_dir, uuid.uuid4().hex)
+    assert jobs.user_dimensions_job(spark, inputs, out).count() == 25
+    assert jobs.user_dimensions_job(spark, inputs, out, full_key=True).count() == 5
