@@ -19,11 +19,11 @@ from pyspark.sql import SparkSession
 from mailpulse.plans import jobs
 from mailpulse.sources.tables import Tables
 from mailpulse.streaming import reports as stream_reports
-from mailpulse.streaming import sessions, upsert
+from mailpulse.streaming import alerts, sessions, upsert
 from mailpulse.streaming.feeds import stream_feeds
 
 BATCH_COMMANDS = ("scorecard", "audience", "user-dimensions", "team-dimension", "reporting-run", "validate", "deduplicate")
-STREAM_COMMANDS = ("stream-scorecard", "stream-hourly-opens", "stream-spikes", "stream-dedup", "stream-sessions", "upsert-tallies")
+STREAM_COMMANDS = ("stream-scorecard", "stream-hourly-opens", "stream-spikes", "stream-dedup", "stream-sessions", "stream-unopened", "upsert-tallies")
 COMMANDS = BATCH_COMMANDS + STREAM_COMMANDS
 
 
@@ -38,6 +38,8 @@ def run_stream(spark: SparkSession, command: str, tables: str, state: str, files
         return stream_reports.streaming_hourly_opens(spark, feeds["open"], state)
     if command == "stream-spikes":
         return stream_reports.streaming_unsubscribe_spikes(spark, feeds["unsubscribe"], state)
+    if command == "stream-unopened":
+        return alerts.streaming_unopened_mail_alerts(spark, feeds, state)
     if command == "stream-dedup":
         return stream_reports.streaming_feed_dedup(spark, feeds, state)
     return sessions.streaming_session_engagement(spark, {k: feeds[k] for k in ("open", "click")}, state)

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailpulse.functions.expressions import utc_date
-from mailpulse.operators import history, metrics
+from mailpulse.operators import history, metrics, reach
 from mailpulse.plans import jobs
 from mailpulse.sources.files import inferred_types
 from mailpulse.sources.workspace import job_folder
 from mailpulse.sources.tables import Tables, tag_feeds
 from mailpulse.streaming import reports as stream_reports
-from mailpulse.streaming import sessions, upsert
+from mailpulse.streaming import alerts, sessions, upsert
 from mailpulse.streaming.feeds import stream_feeds
 
 
@@ -101,6 +101,12 @@ def inferred_type_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found[0].unionByName(found[1]).unionByName(found[2])
 
 
+def campaign_mix_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store daily reach summaries, and compare each campaign's monthly reach with that of the busiest campaign."""
+    summaries = reach.store_daily_reach(Tables(spark, tables_dir).feed("sent"), job_folder(spark, "daily_reach", tables_dir))
+    return reach.monthly_reach_beside(summaries, reach.busiest_campaign(summaries))
+
+
 def _stream_state(spark: SparkSession, name: str, tables_dir: str) -> str:
     return job_folder(spark, name, tables_dir)
 
@@ -135,6 +141,13 @@ def streaming_session_engagement(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def streaming_unopened_mail_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feeds = stream_feeds(spark, tables_dir, ("sent", "open"))
+    return alerts.streaming_unopened_mail_alerts(
+        spark, feeds, _stream_state(spark, "streaming_unopened_mail_alerts", tables_dir)
+    )
+
+
 def incremental_scorecard_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feeds' arrival days into the stored tally in three runs: the first
     third of the arrival period, the second, then the rest."""

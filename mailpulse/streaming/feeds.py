@@ -69,8 +69,8 @@ class BatchLog:
     def __init__(self, path: str):
         self.path = path
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}"))
+    def write(self, batch: DataFrame, batch_id: int, partition_by: list[str] = ()) -> None:
+        batch.write.mode("overwrite").partitionBy(*partition_by).parquet(os.path.join(self.path, f"batch={batch_id}"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)

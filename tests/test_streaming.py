@@ -18,7 +18,7 @@ from mailpulse.plans.sql import reference_sql
 from mailpulse.sources.schemas import FEED_TABLES
 from mailpulse.sources.tables import Tables
 from mailpulse.streaming import reports as stream_reports
-from mailpulse.streaming import sessions, upsert
+from mailpulse.streaming import alerts, sessions, upsert
 from mailpulse.streaming.feeds import stream_feeds
 
 PARTS = 4
@@ -212,3 +212,32 @@ def test_upsert_ignores_a_merge_stopped_before_its_record(spark, scratch_dir):
     assert store.version() == 0
     result = upsert.incremental_scorecard_upsert(spark, feeds, store_path)
     assert_same_rows(result, tables, reference_sql("incremental_scorecard_upsert"))
+
+
+def test_unopened_mails_are_alerted_once_across_restarts(spark, split_dirs):
+    def run(tables, state):
+        return alerts.streaming_unopened_mail_alerts(spark, stream_feeds(spark, tables, ("sent", "open"), 1), state)
+
+    tables, result = _run_twice(split_dirs, run)
+    assert_same_rows(result, tables, reference_sql("streaming_unopened_mail_alerts"))
+
+
+def test_silence_alone_raises_an_alert(spark, scratch_dir):
+    """Made-up mails: opened in time, opened too late, never opened, and too fresh to judge."""
+    def hours(n):
+        return T0 + dt.timedelta(hours=n)
+
+    sent = [event(1, "A", user=u, ts=T0) for u in (1, 2, 3)] + [event(1, "A", user=4, ts=hours(10))]
+    opens = [event(1, "A", user=1, ts=hours(48)), event(1, "A", user=2, ts=hours(49))]
+    tables, state = (tempfile.mkdtemp(dir=scratch_dir) for _ in range(2))
+    got = []
+    # later rows are other contacts' only, and fail; they just show that time goes on
+    for number, late in enumerate((50, 72, 90)):
+        for kind, rows in (("sent", sent), ("open", opens)):
+            tick = event(9, "B", user=9, status=0, ts=hours(late))
+            events_df(spark, (rows if not number else []) + [tick]).coalesce(1).write.mode("append").parquet(
+                os.path.join(tables, f"{FEED_TABLES[kind]}.parquet")
+            )
+        found = alerts.streaming_unopened_mail_alerts(spark, stream_feeds(spark, tables, ("sent", "open")), state)
+        got.append(sorted(r.user_id for r in found.collect()))
+    assert got == [[], [2, 3], [2, 3, 4]]
