@@ -9,17 +9,17 @@ A text whose best two languages are almost equally near is flagged.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 N_GRAMS = 4096  # buckets that n-grams are hashed to
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 # Digits and ASCII punctuation say nothing about a language.
 LETTER_BYTES = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(256))
 UNKNOWN = "und"

@@ -1,4 +1,41 @@
-"""Wording of common licence notices, by SPDX identifier."""
+"""Wording of common licence notices, by SPDX identifier.
+
+Words in braces must stand in a notice as they are. They tell licences apart
+whose wording is nearly the same, such as the versions of one licence.
+"""
+
+REDISTRIBUTION = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+
+# kind in the identifier, name, and versions as the notices write them
+GNU_LICENSES = (
+    ("GPL", "General", ("1", "2", "3")), ("LGPL", "Lesser General", ("2.1", "3")), ("AGPL", "Affero General", ("3",)),
+)
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _gnu_notices(name: str, version: str) -> tuple[str, ...]:
+    return (
+        f"This work is licensed under the {{GNU {name}}} Public License, {{version {version}}}.",
+        f"This program is free software; you can redistribute it and/or modify it under the terms of the {{GNU {name}}} Public License "
+        f"as published by the Free Software Foundation; either {{version {version} of}} the License, or (at your option) any later version.",
+    )
+
+
+def _creative_commons_notices(kind: str, name: str, version: str) -> tuple[str, ...]:
+    scope = "International" if version == "4.0" else "Unported" if version == "3.0" else "Generic"
+    return (
+        f"Licensed under {{CC {kind} {version}}}.",
+        f"This work is licensed under a Creative {{Commons {name} {version}}} {scope} License.",
+    )
+
 
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (
@@ -27,46 +64,26 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    "BSD-2-Clause": (REDISTRIBUTION,),
     "BSD-3-Clause": (
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
-        "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright "
-        "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
-        "with the distribution.",
-    ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version.",
+        REDISTRIBUTION + " Neither the name of the copyright holder nor the names of its contributors may be used to {endorse or promote "
+        "products} derived from this software without specific prior written permission.",
     ),
-    "GPL-2.0": (
-        "This work is licensed under the GNU General Public License, version 2.",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
-        "later version.",
-    ),
-    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
-    "AGPL-3.0": ("This work is licensed under the GNU Affero General Public License, version 3.",),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
     "CC0-1.0": (
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
     ),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
+TEMPLATES |= {
+    f"{kind}-{version if '.' in version else version + '.0'}": _gnu_notices(name, version)
+    for kind, name, versions in GNU_LICENSES for version in versions
+}
+TEMPLATES |= {
+    f"CC-{kind}-{version}": _creative_commons_notices(kind, name, version)
+    for kind, name in CREATIVE_COMMONS.items() for version in ("2.0", "2.5", "3.0", "4.0")
+}

@@ -8,6 +8,7 @@ notice is found within a paragraph just as on a line of its own.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import OrderedDict
 
@@ -23,6 +24,7 @@ WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if chr(c).isalnum() or c > 127
 FOUND = pa.list_(pa.struct([
     ("license", pa.string()), ("dice", pa.float64()), ("first_line", pa.int32()), ("last_line", pa.int32())
 ]))
+IN_BRACES = re.compile(r"\{([^}]*)\}")
 Bigram = tuple[bytes, bytes]
 
 
@@ -36,15 +38,17 @@ def _dice(shared: int, size: int, template_size: int) -> float:
 
 
 class LicenseMatcher:
-    """Finds the passages that reach ``threshold`` with a template."""
+    """Finds the passages that reach ``threshold`` with a template and have the words that it puts in braces."""
 
     def __init__(self, templates: dict[str, tuple[str, ...]], threshold: float):
         self.threshold = threshold
         # per template its name and, for each bigram, how many others come before and after it at least
         self.templates: list[tuple[str, dict[Bigram, tuple[int, int]]]] = []
         self.holders: dict[Bigram, list[int]] = {}
+        self.musts: list[set[Bigram]] = []  # per template
         for name, text in ((name, text) for name, texts in templates.items() for text in texts):
             grams = bigrams(text.encode().translate(WORD_BYTES).split())
+            self.musts.append({gram for part in IN_BRACES.findall(text) for gram in bigrams(part.encode().translate(WORD_BYTES).split())})
             after = {gram: len(grams) - 1 - i for i, gram in enumerate(grams)}
             before = {gram: i for i, gram in reversed(list(enumerate(grams)))}
             for gram in before:
@@ -92,10 +96,14 @@ class LicenseMatcher:
         data = (text or "").encode().translate(WORD_BYTES)
         grams = bigrams(data.split())
         shared: dict[int, int] = {}
-        for gram in self.holders.keys() & set(grams):
+        held = self.holders.keys() & set(grams)
+        for gram in held:
             for at in self.holders[gram]:
                 shared[at] = shared.get(at, 0) + 1
-        near = [at for at, n in sorted(shared.items()) if _dice(n, n, len(self.templates[at][1])) >= self.threshold]
+        near = [
+            at for at, n in sorted(shared.items())
+            if _dice(n, n, len(self.templates[at][1])) >= self.threshold and self.musts[at] <= held
+        ]
         if not near:
             return []
         line_of: list[int] = []
@@ -108,7 +116,8 @@ class LicenseMatcher:
         for at in near:
             name, template = self.templates[at]
             for dice, _, first, last, n in _apart(self._passages(template, grams, edges)):
-                matches.append((-n, dice, first, last, at, name))
+                if self.musts[at].issubset(grams[first:last]):
+                    matches.append((-n, dice, first, last, at, name))
         return [
             {"license": name, "dice": -dice, "first_line": line_of[first], "last_line": line_of[last]}
             for _, dice, first, last, _, name in sorted(_apart(matches), key=lambda m: m[2])

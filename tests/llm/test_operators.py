@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -296,6 +297,12 @@ def test_language_of_odd_texts(documents, no_documents):
     assert {r.language.lang for r in language_id.identify_language(documents, none).collect()} == {"und"}
 
 
+def test_number_signs_are_no_letters():
+    model = language_id.fit(np.zeros((2, language_id.N_GRAMS)), ["de", "en"])
+    assert [model.predict(t)["lang"] for t in ("½ ² ① 42 _", None, "")] == ["und"] * 3
+    assert model.predict("ª")["lang"] != "und"
+
+
 def test_documents_stay_when_none_names_its_language(spark, documents):
     kept = corpus_pipeline.keep_known_language(spark, documents.withColumn("lang", F.lit(None).cast("string")), "")
     assert {r.doc_id for r in kept.collect()} == {i for i, t in enumerate(TEXTS) if t and re.search(r"[^\W\d_]", t)}
@@ -350,6 +357,18 @@ PAGES = {
         + "</div><div><p>The end.</p></div><ul><li>A last note</ul>",
         "It rained, and then it snowed, and then, at last, it cleared.\n" * 6 + "The end.\nA last note",
     ),
+    "odd markup": (
+        "<!DOCTYPE html><![foo bar]><![><!-- no --><article><![CDATA[x]]><p a='1>2' b=\"c>d\" e=f>One, two.<? no ?><!no></ no><p>Three</p </article><![ x",
+        "One, two.\nThree",
+    ),
+    "never ends": ("<article><p>One, two.<p>Three.<a href='x", "One, two.\nThree."),
+    "sections named by their headings": (
+        "<article><h1>A</h1><p>One, two.</p><section id=related-work><h2>Related work</h2><p>Three.</p></section><section id='search-trees'>"
+        "<p>Four.</p></section><div class=social-history><p>Five.</p></div><section id=discussion><h2>5. Discussion</h2><p>Six.</p></section>"
+        "<div class='social-media-links'><p><a href=x>Share</a></div><div class=related-posts><p>More, more.</p></div>"
+        "<section id=comments><h2>Comments</h2><p>Nice, really.</p></section><div id=search-all><a href=y>Find</a></div></article>",
+        "A\nOne, two.\nRelated work\nThree.\nFour.\nFive.\n5. Discussion\nSix.",
+    ),
     "none": ("<html><body><script>var a = '<p>no</p>';</script><nav><a href=x>y</a></nav></body></html>", ""),
     "text": ("just text, no tags", "just text, no tags"),
     "null": (None, ""),
@@ -366,6 +385,18 @@ def test_main_text_of_pages(spark):
     assert extract_text(pages.where("false")).count() == 0
 
 
+def test_broken_markup_never_fails():
+    draw = random.Random(2)
+    bits = ["<", ">", "<!", "<![", "<!--", "-->", "</", "<p ", "<div class='", "'", '"', "=", "/", "a", " ", "&amp", "&#x", ";", "<table><td>", "<b>",
+            "</b>", "<script>", "</script>", "<li>", "</div>", "?", "text, text. ", "\0", "\ud7ff", "<article>", "<h1>"]
+    for _ in range(3000):
+        main_text("".join(draw.choices(bits, k=draw.randrange(40))))
+    started = time.process_time()
+    for bit in ("<a ", "<p x='", "<div>", "<!--", "</", "<b>a"):
+        main_text(bit * (1_000_000 // len(bit)))
+    assert time.process_time() - started < 60  # linear: some seconds; square: hours
+
+
 # revisits
 
 
@@ -455,3 +486,30 @@ def test_license_notices_inside_lines():
     assert len(found("Released under the MIT License. " * 3000)) == 3000
 
 
+
+
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+    "are met:\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n"
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution.\n"
+)
+
+
+def gnu(kind, version):
+    return (
+        f"This library is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published "
+        f"by the Free Software Foundation; either version {version} of the License, or (at your option) any later version."
+    )
+
+
+@pytest.mark.parametrize("text, names", [
+    (BSD_CONDITIONS, ["BSD-2-Clause"]),
+    (BSD_CONDITIONS + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+     "derived from this software without specific prior written permission.", ["BSD-3-Clause"]),
+    (gnu("General", "2"), ["GPL-2.0"]), (gnu("General", "3"), ["GPL-3.0"]), (gnu("Lesser General", "2.1"), ["LGPL-2.1"]),
+    (gnu("Lesser General", "3"), ["LGPL-3.0"]), (gnu("Affero General", "3"), ["AGPL-3.0"]), (gnu("General", "9"), []),
+    ("Licensed under CC BY-SA 3.0", ["CC-BY-SA-3.0"]), ("Licensed under CC BY-SA 4.0", ["CC-BY-SA-4.0"]), ("Licensed under CC BY 4.0", ["CC-BY-4.0"]),
+])
+def test_versions_of_a_licence_are_told_apart(text, names):
+    assert [x["license"] for x in LicenseMatcher(TEMPLATES, 0.8).scan(text)] == names
