@@ -1,6 +1,6 @@
 """Find benchmark questions and answers inside documents.
 
-One Aho-Corasick automaton holds every window of 13 consecutive benchmark
+One Aho-Corasick automaton finds every window of 13 consecutive benchmark
 words. Each distinct benchmark word becomes one symbol and all other words
 share another, so a document is scanned once, one step per word, and a match
 position is a word position. For documents with matches the word positions are
@@ -10,7 +10,7 @@ mapped back to character offsets in the original text.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -35,22 +35,56 @@ def _symbol(n: int) -> str:
 
 
 class WindowScanner:
-    """Marks the words of a text that lie in a benchmark window."""
+    """Marks the words of a text that lie in a benchmark window.
+
+    The automaton doesn't hold every window. It holds short runs of words that
+    follow each other in an item, about half a window long, so that each window
+    contains a whole one. A run found in a text is extended while text and item
+    agree, and counts if it reaches a window's length. That takes about 15 bytes
+    a character of the benchmark, a tenth of what all windows would take.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int):
+        self.window = window
         self.symbols: dict[bytes, str] = {}
         owners: dict[str, set] = {}
         for item_id, text in items:
             words = (text or "").encode().translate(WORD_BYTES).split()
-            coded = "".join([self.symbols.setdefault(w, _symbol(len(self.symbols))) for w in words])
-            for at in range(max(1, len(coded) - window + 1) if coded else 0):
-                owners.setdefault(coded[at : at + window], set()).add(item_id)
+            if words:
+                coded = "".join([self.symbols.setdefault(w, _symbol(len(self.symbols))) for w in words])
+                owners.setdefault(coded, set()).add(item_id)
+        self.items = list(owners.items())
+        run = (window + 1) // 2
+        places: dict[str, list[tuple[int, int]]] = {}
+        for number, (coded, _) in enumerate(self.items):
+            if len(coded) < window:
+                places.setdefault(coded, []).append((number, 0))
+                continue
+            for at in range(0, len(coded) - run + 1, run):
+                places.setdefault(coded[at : at + run], []).append((number, at))
         self.automaton = ahocorasick.Automaton()
-        for pattern, ids in owners.items():
-            self.automaton.add_word(pattern, (len(pattern), ids))
-        if owners:
+        for pattern, found in places.items():
+            self.automaton.add_word(pattern, (len(pattern), found))
+        if places:
             self.automaton.make_automaton()
-        self.empty = not owners
+        self.empty = not places
+
+    def _runs(self, coded: str) -> Iterator[tuple[int, int, int]]:
+        """(item number, first word, last word) of every stretch of the text that follows an item for a window or more."""
+        reached: dict[tuple[int, int], int] = {}  # by item and its offset to the text
+        for last, (length, found) in self.automaton.iter(coded):
+            for number, at in found:
+                item, first = self.items[number][0], last - length + 1
+                if reached.get((number, first - at), -1) >= last:
+                    continue
+                before, after = 0, 1
+                while before < min(first, at) and coded[first - before - 1] == item[at - before - 1]:
+                    before += 1
+                while last + after < len(coded) and at + length - 1 + after < len(item) and coded[last + after] == item[at + length - 1 + after]:
+                    after += 1
+                reached[number, first - at] = end = last + after - 1
+                if end - first + before + 1 >= min(self.window, len(item)):
+                    yield number, first - before, end
 
     def scan(self, text: str | None) -> dict:
         words = (text or "").encode().translate(WORD_BYTES).split()
@@ -58,13 +92,14 @@ class WindowScanner:
         if self.empty or not words:
             return found
         get, items, hits = self.symbols.get, set(), []
-        for last, (length, ids) in self.automaton.iter("".join([get(w, OTHER) for w in words])):
-            items |= ids
-            first = last - length + 1
-            while hits and first <= hits[-1][1] + 1:
-                first = min(first, hits.pop()[0])
+        runs = list(self._runs("".join([get(w, OTHER) for w in words])))
+        for first, last in sorted((first, last) for _, first, last in runs):
+            if hits and first <= hits[-1][1] + 1:
+                first, last = hits[-1][0], max(last, hits.pop()[1])
             hits.append((first, last))
         if hits:
+            for number in {number for number, _, _ in runs}:
+                items |= self.items[number][1]
             spans = [m.span() for m in WORD.finditer(text)]
             found["items"] = sorted(i for i in items if i is not None)
             found["passages"] = [
@@ -96,7 +131,7 @@ def _union_length(passages: list[dict]) -> int:
 
 
 def benchmark_overlap(
-    documents: DataFrame, benchmark: DataFrame, window: int = 13, part: float = 0.05, block_chars: int = 50_000_000
+    documents: DataFrame, benchmark: DataFrame, window: int = 13, part: float = 0.05, block_chars: int = 3_000_000
 ) -> DataFrame:
     """One row per document: how much of it repeats benchmark items, which items, and where.
 
@@ -108,8 +143,8 @@ def benchmark_overlap(
     count once; an item without id marks words but isn't listed.
 
     The benchmark is broadcast in blocks of at most about ``block_chars``
-    characters. As a rule that is one block; with more, each document's
-    findings are merged, with the same result.
+    characters, about 50 MB in each Python worker. As a rule that is one block;
+    with more, each document's findings are merged, with the same result.
     """
     size = benchmark.agg(F.sum(F.length("text").cast("bigint"))).first()[0] or 0
     blocks = -(-size // block_chars) or 1

@@ -7,8 +7,9 @@ boilerplate lines, so that a doubtful line follows its neighbours. The share
 of words in content lines decides whether a document is kept. Documents that
 are very short or repeat themselves fail before that.
 
-The field is trained here, from documents with a quality label: all lines of a
-good one count as content, all lines of a bad one as boilerplate.
+The field is trained here, from documents with a quality label. Lines of good
+ones stand for content, lines of bad ones for boilerplate. Pieces of both are
+joined into training texts in which the labels change from piece to piece.
 """
 
 from __future__ import annotations
@@ -128,23 +129,39 @@ class LineField:
         return np.array(labels[::-1])
 
 
-def fit(sequences: list[tuple[np.ndarray, int]], rounds: int = 150, rate: float = 0.3, decay: float = 1e-5) -> LineField:
-    """Maximum likelihood weights for feature sequences whose lines all have one label.
+def join_pieces(documents: list[tuple[np.ndarray, int]], seed: int = 5) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Training texts, as features and label of every line, made of pieces of ``documents`` (features, label).
 
-    Both classes weigh the same. Without examples of both, every line is content.
+    Good and bad documents are paired, the fewer ones used again, so both labels
+    weigh much the same. Each pair makes one text: a document cut at a random line,
+    with the other one between its two parts.
     """
-    labels = np.array([label for _, label in sequences], np.int64)
-    if len(set(labels.tolist())) < 2:
+    draw = np.random.default_rng(seed)
+    kinds = [[x for x, label in documents if label == kind] for kind in (0, 1)]
+    texts = []
+    for n in range(max(map(len, kinds)) if all(kinds) else 0):
+        outer = int(draw.integers(2))
+        around, between = (kinds[kind][n % len(kinds[kind])] for kind in (outer, 1 - outer))
+        cut = int(draw.integers(len(around) + 1))
+        lengths = [cut, len(between), len(around) - cut]
+        texts.append((np.concatenate([around[:cut], between, around[cut:]]), np.repeat([outer, 1 - outer, outer], lengths)))
+    return texts
+
+
+def fit(sequences: list[tuple[np.ndarray, np.ndarray]], rounds: int = 150, rate: float = 0.3, decay: float = 1e-5) -> LineField:
+    """Maximum likelihood weights for texts given as features and label of every line; without texts, every line is content."""
+    if not sequences:
         return LineField(np.zeros(N_FEATURES), np.zeros((2, 2)))
     longest = max(len(x) for x, _ in sequences)
     data = np.zeros((len(sequences), longest, N_FEATURES))
-    mask = np.zeros((len(sequences), longest))
-    for i, (x, _) in enumerate(sequences):
-        data[i, : len(x)], mask[i, : len(x)] = x, 1
-    weight = (len(labels) / 2 / np.bincount(labels, minlength=2))[labels] / mask.sum()
+    mask, bad = np.zeros((len(sequences), longest)), np.zeros((len(sequences), longest))
     steps_seen = np.zeros((2, 2))
-    np.add.at(steps_seen, (labels, labels), weight * (mask.sum(1) - 1))
-    target = np.einsum("d,dt,dtf->f", weight * labels, mask, data)
+    for i, (x, labels) in enumerate(sequences):
+        data[i, : len(x)], mask[i, : len(x)], bad[i, : len(x)] = x, 1, labels
+        np.add.at(steps_seen, (labels[:-1], labels[1:]), 1)
+    weight = np.full(len(sequences), 1 / mask.sum())
+    steps_seen /= mask.sum()
+    target = np.einsum("d,dt,dtf->f", weight, bad, data)
     theta, mean, square = np.zeros(N_FEATURES + 4), 0.0, 0.0
     for at in range(1, rounds + 1):
         feature, step = theta[:N_FEATURES], np.exp(theta[N_FEATURES:].reshape(2, 2))
@@ -175,7 +192,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 1000, max_lines
 
     The sample is the documents with the lowest hash of their id; those of more
     than ``max_lines`` lines aren't used for training. Rows without a label
-    or text are left out.
+    or text are left out. Only the sampled documents are described.
     """
     rated = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     draw = F.xxhash64("doc_id")
@@ -188,8 +205,9 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 1000, max_lines
         return pa.array([x.tobytes() if 0 < len(x) <= max_lines else None for x in found], pa.binary())
 
     rows = documents.select("doc_id", F.col("text").cast("string")).join(picked, "doc_id")
-    got = rows.select("doc_id", "quality", features("text").alias("x")).where(F.col("x").isNotNull()).collect()
-    return fit([(np.frombuffer(r.x, np.float32).reshape(-1, N_FEATURES), 1 - r.quality) for r in sorted(got)])
+    # no filter on the features, since Spark would work them out below the join, for every document
+    got = sorted(r for r in rows.select("doc_id", "quality", features("text").alias("x")).collect() if r.x is not None)
+    return fit(join_pieces([(np.frombuffer(r.x, np.float32).reshape(-1, N_FEATURES), 1 - r.quality) for r in got]))
 
 
 def line_quality(

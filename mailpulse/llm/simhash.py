@@ -15,8 +15,8 @@ Two documents are linked when their 64-bit fingerprints differ in few bits.
 * Links are cut down to a spanning forest while they are found, so a task holds
   no more of them than a few times its fingerprints. Groups are then merged
   across keys.
-* Where very many fingerprints share a key, several tasks build the same tree
-  and each searches it for its share of them.
+* Where very many fingerprints share a key, they are dealt out again by their
+  other bits, so no task has to hold them all.
 """
 
 from __future__ import annotations
@@ -136,17 +136,14 @@ class GrayIndex:
         levels[-1]["mask"] = levels[-1]["shared"]
         self.levels = levels
 
-    def links(self, limit: int, asking: np.ndarray, block: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
-        """Row pairs that join what the searches for the rows ``asking`` link.
-
-        With all rows asking, in one call or several, these join all rows within ``limit`` bits.
-        """
+    def links(self, limit: int, block: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
+        """Row pairs that join all rows within ``limit`` bits of each other."""
         top = self.levels[-1]
         rows = np.diff(np.append(top["first"], len(self.levels[0]["value"])))
         root_of = np.repeat(np.arange(len(rows)), rows)
         found = Links(len(root_of), block)
-        for at in range(0, len(asking), block):
-            query = asking[at : at + block]
+        for at in range(0, len(root_of), block):
+            query = np.arange(at, min(at + block, len(root_of)))
             self._descend(len(self.levels) - 1, query, root_of[query], np.zeros(len(query), np.int64), limit, found, block)
         return found.reduced()
 
@@ -188,50 +185,78 @@ def _bit_ranges(count: int) -> list[int]:
     return [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
 
 
-def near_links(nodes: DataFrame, max_bits: int = 4, searches_per_task: int = 100_000) -> DataFrame:
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def _finer(mask: int, max_bits: int) -> list[int]:
+    """``mask`` with one of ``max_bits + 1`` ranges of the other bits added, each range in turn."""
+    free = [bit for bit in range(64) if not mask >> bit & 1]
+    edges = [round(len(free) * i / (max_bits + 1)) for i in range(max_bits + 2)]
+    return [mask | sum(1 << bit for bit in free[a:b]) for a, b in zip(edges, edges[1:]) if a < b]
+
+
+def deal_out(nodes: DataFrame, max_bits: int, largest: int) -> DataFrame:
+    """(_mask, _key, id, fingerprint): rows dealt out by their bits under several masks, so that near ones meet under a key.
+
+    Fingerprints that share a key and are near agree on at least one of
+    ``max_bits + 1`` ranges of the other bits. So a key with more than ``largest``
+    rows is dealt out again by those, until none is left.
+    """
+    spark = nodes.sparkSession
+    shared_folder(spark)
+    masks = [a | b for a, b in combinations(_bit_ranges(max_bits + 2), 2)]
+    keyed = F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(_signed(m)).cast("bigint")) for m in masks]))
+    dealt, held = nodes.select(keyed.alias("_mask", "_key"), "id", "fingerprint"), len(masks)
+    latest, numbers = dealt, dict(enumerate(masks))
+    while True:
+        large = latest.groupBy("_mask", "_key").count().where(F.col("count") > largest).select("_mask", "_key").checkpoint()
+        open_masks = {r[0]: numbers[r[0]] for r in large.select("_mask").distinct().collect()}
+        finer = [(n, new) for n, mask in open_masks.items() for new in _finer(mask, max_bits) if new != mask]
+        if not finer:
+            return dealt
+        numbers = {held + i: new for i, (_, new) in enumerate(finer)}
+        again = [(old, held + i, _signed(new)) for i, (old, new) in enumerate(finer)]
+        table = spark.createDataFrame(again, "_mask int, _next int, _bits bigint")  # a few rows per mask
+        crowded = latest.join(large, ["_mask", "_key"], "left_semi").join(F.broadcast(table), "_mask")
+        latest = crowded.select(F.col("_next").alias("_mask"), F.col("fingerprint").bitwiseAND(F.col("_bits")).alias("_key"), "id", "fingerprint")
+        dealt, held = dealt.join(large, ["_mask", "_key"], "left_anti").unionByName(latest), held + len(again)
+
+
+def near_links(nodes: DataFrame, max_bits: int = 4, largest: int = 100_000) -> DataFrame:
     """(a, b): links between rows of ``nodes`` (id, fingerprint) whose fingerprints are near each other.
 
     ``nodes`` has each fingerprint once. Not every linked pair is returned, but
-    any two linked rows are joined by a chain of the returned links. A key with
-    more than ``searches_per_task`` rows is searched by several tasks.
+    any two linked rows are joined by a chain of the returned links. No task
+    holds more than ``largest`` rows of one key.
     """
-    masks = [a | b for a, b in combinations(_bit_ranges(max_bits + 2), 2)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    keys = F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m).cast("bigint")) for m in signed]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
+        waiting: list[list[np.ndarray]] = []  # from the start of the last key, which may go on in the next batch
         for batch in _with_end(batches):
-            columns = [] if batch is None else [c.to_numpy() for c in batch.columns]
-            if rest is not None:
-                columns = [np.concatenate(c) for c in zip(rest, columns)] if columns else rest
-            if not columns or not len(columns[0]):
+            if batch is not None and len(batch):
+                waiting.append([c.to_numpy() for c in batch.columns])
+                if all(waiting[-1][n][-1] == waiting[0][n][0] for n in (0, 1)):
+                    continue
+            if not waiting:
                 continue
-            mask, key, share, ids, prints, asks = columns
-            new = np.append(True, (mask[1:] != mask[:-1]) | (key[1:] != key[:-1]) | (share[1:] != share[:-1]))
+            columns = [np.concatenate(c) for c in zip(*waiting)]
+            mask, key, ids, prints = columns
+            new = np.append(True, (mask[1:] != mask[:-1]) | (key[1:] != key[:-1]))
             last = len(new) if batch is None else np.flatnonzero(new)[-1]
-            rest = [c[last:] for c in columns]  # the last key may go on in the next batch
+            waiting = [[c[last:] for c in columns]] if last < len(new) else []
             bucket = np.cumsum(new[:last])
             shared = np.bincount(bucket)[bucket] > 1
-            bucket, ids, asks = bucket[shared], ids[:last][shared], asks[:last][shared]
-            prints = prints[:last][shared].view(np.uint64)
+            bucket, ids, prints = bucket[shared], ids[:last][shared], prints[:last][shared].view(np.uint64)
             if not len(ids):
                 continue
             order = np.lexsort((gray_rank(prints), bucket))
             bucket, ids, prints = bucket[order], ids[order], prints[order]
-            a, b = GrayIndex(bucket, prints).links(max_bits, np.flatnonzero(asks[order]))
+            a, b = GrayIndex(bucket, prints).links(max_bits)
             yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
-    dealt = nodes.select(keys.alias("_mask", "_key"), "id", "fingerprint")
-    sizes = dealt.groupBy("_mask", "_key").count().where(F.col("count") > searches_per_task)
-    large = sizes.select("_mask", "_key", F.ceil(F.col("count") / searches_per_task).alias("_shares"))
-    shares = F.coalesce("_shares", F.lit(1))
-    shared_out = dealt.join(F.broadcast(large), ["_mask", "_key"], "left").select(
-        "_mask", "_key", F.explode(F.sequence(F.lit(0).cast("bigint"), shares - 1)).alias("_share"), "id", "fingerprint", "_shares"
-    )
-    asks = (F.pmod(F.xxhash64("id"), shares) == F.col("_share")).cast("int")
-    keyed = shared_out.select("_mask", "_key", "_share", "id", "fingerprint", asks.alias("_asks"))
-    together = keyed.repartition("_mask", "_key", "_share").sortWithinPartitions("_mask", "_key", "_share")
+    dealt = deal_out(nodes, max_bits, largest)
+    together = dealt.repartition("_mask", "_key").sortWithinPartitions("_mask", "_key")
     return together.mapInArrow(search, "a bigint, b bigint").distinct()
 
 

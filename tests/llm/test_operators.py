@@ -169,7 +169,7 @@ def test_near_duplicates_equal_all_pairs(spark, documents):
     assert 1 < len(set(group[i] for i in group if i > 500)) < 150
 
 
-def test_links_stay_few_and_shares_join_the_same_groups(spark, monkeypatch):
+def test_links_stay_few_and_crowded_keys_join_the_same_groups(spark, monkeypatch):
     draw = random.Random(5)
     values = {sum(1 << draw.randrange(16) for _ in range(4)) for _ in range(3000)}  # one template, small edits
     prints = np.array(sorted(values), np.uint64)
@@ -177,7 +177,7 @@ def test_links_stay_few_and_shares_join_the_same_groups(spark, monkeypatch):
     most, plain = [], simhash.forest
     monkeypatch.setattr(simhash, "forest", lambda n, a, b: most.append(len(a)) or plain(n, a, b))
     index = simhash.GrayIndex(np.zeros(len(prints), np.int64), prints)
-    index.links(4, np.arange(len(prints)), block=100)
+    index.links(4, block=100)
     assert max(most) < 20 * len(prints)
     nodes = spark.createDataFrame([(i, int(p)) for i, p in enumerate(prints)], "id bigint, fingerprint bigint")
     whole, shared = (
@@ -277,6 +277,31 @@ def test_trained_field_tells_quality_on_unseen_documents(spark):
     assert sum(r.quality.kept for r in rows if not r.good) <= 0.2 * sum(not r.good for r in rows)
 
 
+def test_border_between_article_and_boilerplate(spark):
+    documents, labels = table(spark, "documents"), table(spark, "labels")
+    field = line_quality.train(documents, labels)
+    rows = documents.join(labels, "doc_id").where("quality IS NOT NULL AND text IS NOT NULL").orderBy("doc_id").collect()
+    good, bad = ([r.text for r in rows if r.quality == q and 4 <= len(line_quality.describe(r.text)[2]) <= 30] for q in (1, 0))
+    assert min(len(good), len(bad)) > 10
+    near = 0
+    for article, junk in zip(good, bad):
+        lines = len(line_quality.describe(article)[2])
+        marked = field.boilerplate(line_quality.describe(f"{article}\n{junk}")[1])
+        right = np.arange(len(marked)) >= lines
+        near += (marked != right).sum() <= 1 and 0 < marked.mean() < 1
+    assert near >= 0.8 * min(len(good), len(bad))
+
+
+def test_training_describes_only_the_sample(spark, monkeypatch):
+    documents = spark.createDataFrame([(i, f"word {i}") for i in range(300)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id bigint, quality int")
+    described = spark.sparkContext.accumulator(0)
+    plain = line_quality.describe
+    monkeypatch.setattr(line_quality, "describe", lambda text: described.add(1) or plain(text))
+    line_quality.train(documents, labels)
+    assert described.value <= 10
+
+
 # language
 
 
