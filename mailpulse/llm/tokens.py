@@ -91,12 +91,15 @@ class TokenBytes(dict):
         self._limit = limit
         self._pieces: dict[str, bytes] = {}
 
-    def _piece(self, piece: str) -> bytes:
+    def _ids(self, piece: str) -> bytes:
         if piece.isascii() and piece.isprintable():
             mapped = piece.replace(" ", chr(self._bytes[32]))
         else:
             mapped = piece.encode().decode("latin-1").translate(self._bytes)
-        ids = np.fromiter((token.id for token in self._bpe(mapped)), ID_TYPE).tobytes()
+        return np.array([token.id for token in self._bpe(mapped)], ID_TYPE).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        ids = self._ids(piece)
         if len(self._pieces) >= self._limit // 4:
             self._pieces.clear()
         self._pieces[piece] = ids
@@ -107,7 +110,8 @@ class TokenBytes(dict):
         return b"".join([known.get(p) or self._piece(p) for p in PRE_TOKEN.findall(text)])
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode(" " + word)
+        # letters after a space are one pre-token
+        ids = self._ids(" " + word) if word.isascii() and word.isalpha() else self._encode(" " + word)
         if len(self) >= self._limit:
             self.clear()
         self[word] = ids
