@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailpulse.operators import audience as aud
-from mailpulse.operators import approx, breakdowns, engagement, history, identity, journeys, metrics, models, quality, rollups, sampling, survival, trends
+from mailpulse.operators import approx, breakdowns, engagement, history, identity, journeys, metrics, models, quality, rates, rollups, sampling, survival, trends
 from mailpulse.operators import dimensions as dims
 from mailpulse.sources.schemas import FEED_TABLES
 from mailpulse.sources.tables import Tables
@@ -349,3 +349,11 @@ def scorecard_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def team_unsubscribe_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return survival.team_unsubscribe_survival(t.feed("sent"), t.feed("unsubscribe"))
+
+
+def open_rate_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.open_rate_confidence(Tables(spark, tables_dir).feed("open"))
+
+
+def open_rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.open_rate_shifts(Tables(spark, tables_dir).feed("open"))

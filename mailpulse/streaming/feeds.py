@@ -8,20 +8,22 @@ arrival order, ``max_files_per_trigger`` at a time.
 ``BatchLog`` stores what each micro-batch adds under its own batch id,
 overwriting that folder if the batch is replayed after a failure, so the log
 holds every batch exactly once. Reports log partial results that add up, and
-combine them when they are read. No watermark is needed, so a feed that lags
+combine them when they are read. Now and then the log so far is combined into a
+snapshot, and only newer batches are read beside it. No watermark is needed, so a feed that lags
 behind the others, or an event dated ahead, never costs a row.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailpulse.sources.schemas import EVENT_SCHEMA, FEED_TABLES
-from mailpulse.sources.storage import is_file
+from mailpulse.sources.storage import exists, is_file, listing
 
 LATE_AFTER_MICROS = 24 * 3_600_000_000
 
@@ -64,16 +66,40 @@ def on_time(df: DataFrame) -> DataFrame:
 
 
 class BatchLog:
-    """A folder of micro-batch outputs, one sub-folder per batch id."""
+    """A folder of micro-batch outputs, one sub-folder per batch id.
 
-    def __init__(self, path: str):
+    ``combine``, if given, turns logged rows into fewer that mean the same. A
+    snapshot is the combined log up to some batch, kept beside the batches.
+    """
+
+    def __init__(self, path: str, combine: Callable[[DataFrame], DataFrame] | None = None):
         self.path = path
+        self.combine = combine
+        self.snapshots = f"{path}-snapshots"
 
     def write(self, batch: DataFrame, batch_id: int, partition_by: list[str] = ()) -> None:
         batch.write.mode("overwrite").partitionBy(*partition_by).parquet(os.path.join(self.path, f"batch={batch_id}"))
 
+    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        """The last batch in the newest snapshot that was written in full."""
+        found = [int(name.partition("=")[2]) for name in listing(spark, self.snapshots) if name.startswith("until=")]
+        return max((n for n in found if exists(spark, os.path.join(self.snapshots, f"until={n}", "_SUCCESS"))), default=None)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        """All logged rows with their ``batch``; those in a snapshot have its last one."""
+        log = spark.read.parquet(self.path)
+        until = self._latest_snapshot(spark) if self.combine else None
+        if until is None:
+            return log
+        snapshot = spark.read.parquet(os.path.join(self.snapshots, f"until={until}")).withColumn("batch", F.lit(until))
+        return log.where(F.col("batch") > until).unionByName(snapshot)
+
+    def compact(self, spark: SparkSession, every: int = 20) -> None:
+        """Write a new snapshot if at least ``every`` batches came since the last; call it while no stream is writing."""
+        batches = [int(name.partition("=")[2]) for name in listing(spark, self.path) if name.startswith("batch=")]
+        last, until = max(batches, default=-1), self._latest_snapshot(spark)
+        if last - (-1 if until is None else until) >= every:
+            self.combine(self.read(spark)).write.mode("overwrite").parquet(os.path.join(self.snapshots, f"until={last}"))
 
     def exists(self, spark: SparkSession) -> bool:
         try:
@@ -82,12 +108,12 @@ class BatchLog:
             return False
         return True
 
-    def latest(self, spark: SparkSession, keys: list[str]) -> DataFrame:
-        """The value of every key from the last batch that emitted it."""
-        log = self.read(spark)
-        values = [c for c in log.columns if c not in keys and c != "batch"]
-        latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-        return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+def latest(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The value of every key from the last batch that emitted it."""
+    values = [c for c in log.columns if c not in keys and c != "batch"]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def run_to_end(stream: DataFrame, checkpoint: str, sink, output_mode: str = "update") -> None:

@@ -10,6 +10,7 @@ own log entry, so no row is lost or counted twice.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from mailpulse.functions.expressions import positive
 from mailpulse.operators import metrics
 from mailpulse.sources.schemas import EVENT_COLUMNS
 from mailpulse.sources.tables import tag_feeds
-from mailpulse.streaming.feeds import BatchLog, on_time, run_to_end
+from mailpulse.streaming.feeds import BatchLog, latest, on_time, run_to_end
 
 
 def streaming_scorecard(spark: SparkSession, campaigns: DataFrame, feeds: dict[str, DataFrame], state_dir: str) -> DataFrame:
@@ -29,9 +30,15 @@ def streaming_scorecard(spark: SparkSession, campaigns: DataFrame, feeds: dict[s
     state with one entry per campaign key. The catalogue is joined when the
     scorecard is read, so catalogue changes show up without reprocessing.
     """
-    log = BatchLog(os.path.join(state_dir, "tallies"))
+    log = BatchLog(os.path.join(state_dir, "tallies"), lambda rows: latest(rows, metrics.KEY_COLUMNS))
     run_to_end(metrics.feed_tallies(feeds), os.path.join(state_dir, "checkpoint"), log.write)
-    return metrics.scorecard_from_tallies(campaigns, log.latest(spark, metrics.KEY_COLUMNS))
+    log.compact(spark)
+    return metrics.scorecard_from_tallies(campaigns, latest(log.read(spark), metrics.KEY_COLUMNS))
+
+
+def sum_hours(value: str) -> Callable[[DataFrame], DataFrame]:
+    """Adds up logged hourly counts."""
+    return lambda log: log.groupBy("campaign_id", "window_start").agg(F.sum(value).alias(value))
 
 
 def hourly_counts(rows: DataFrame, value: str) -> DataFrame:
@@ -43,9 +50,10 @@ def hourly_counts(rows: DataFrame, value: str) -> DataFrame:
 
 def streaming_hourly_opens(spark: SparkSession, opens: DataFrame, state_dir: str) -> DataFrame:
     """Hourly opens per campaign from the open feed stream; rows over a day late never count."""
-    log = BatchLog(os.path.join(state_dir, "hourly"))
+    log = BatchLog(os.path.join(state_dir, "hourly"), sum_hours("opens"))
     run_to_end(opens, os.path.join(state_dir, "checkpoint"), lambda rows, n: log.write(hourly_counts(rows, "opens"), n), "append")
-    counts = log.read(spark).groupBy("campaign_id", "window_start").agg(F.sum("opens").alias("opens"))
+    log.compact(spark)
+    counts = log.combine(log.read(spark))
     return counts.select("campaign_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "opens")
 
 
@@ -57,7 +65,7 @@ def streaming_unsubscribe_spikes(
     Every micro-batch logs its hourly counts, and appends to the alert log the
     hours whose running sum reaches the threshold for the first time.
     """
-    counts_log = BatchLog(os.path.join(state_dir, "hourly"))
+    counts_log = BatchLog(os.path.join(state_dir, "hourly"), sum_hours("unsubscribes"))
     alerts_log = BatchLog(os.path.join(state_dir, "alerts"))
     hour = ["campaign_id", "window_start"]
 
@@ -73,6 +81,7 @@ def streaming_unsubscribe_spikes(
         alerts_log.write(hot, batch_id)
 
     run_to_end(unsubscribes, os.path.join(state_dir, "checkpoint"), sink, "append")
+    counts_log.compact(spark)
     alerts = alerts_log.read(spark).select(*hour)
     return counts_log.read(spark).join(alerts, hour, "left_semi").groupBy(*hour).agg(F.sum("unsubscribes").alias("unsubscribes"))
 

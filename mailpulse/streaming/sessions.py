@@ -33,6 +33,14 @@ def stretches(rows: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFram
     )
 
 
+def join_slots(log: DataFrame) -> DataFrame:
+    """One stretch per recipient and slot, from those that several micro-batches logged."""
+    return log.groupBy("user_id", "slot").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"),
+        F.array_distinct(F.flatten(F.collect_list("campaigns"))).alias("campaigns"),
+    )
+
+
 def join_stretches(parts: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
     """Sessions from stretches: a new one starts where the gap to all earlier ones is too long."""
     in_order = Window.partitionBy("user_id").orderBy("first", "last")
@@ -49,7 +57,8 @@ def join_stretches(parts: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> Da
 
 def streaming_session_engagement(spark: SparkSession, feeds: dict[str, DataFrame], state_dir: str) -> DataFrame:
     """Sessions of opens and clicks separated by more than 30 quiet minutes, per recipient."""
-    log = BatchLog(os.path.join(state_dir, "stretches"))
+    log = BatchLog(os.path.join(state_dir, "stretches"), join_slots)
     events = tag_feeds(feeds, "user_id", "campaign_id", "event_status", "event_ts", "ingested_at")
     run_to_end(events, os.path.join(state_dir, "checkpoint"), lambda rows, n: log.write(stretches(rows), n), "append")
+    log.compact(spark)
     return join_stretches(log.read(spark))

@@ -19,7 +19,7 @@ from mailpulse.sources.schemas import FEED_TABLES
 from mailpulse.sources.tables import Tables
 from mailpulse.streaming import reports as stream_reports
 from mailpulse.streaming import alerts, sessions, upsert
-from mailpulse.streaming.feeds import stream_feeds
+from mailpulse.streaming.feeds import BatchLog, stream_feeds
 
 PARTS = 4
 
@@ -52,6 +52,13 @@ def split_dirs(scratch_dir):
     return root, half
 
 
+@pytest.fixture(autouse=True, params=[1, 20], ids=["snapshots", "batches"])
+def snapshot_every(request, monkeypatch):
+    """Every stream test runs with a snapshot after each run, and without any."""
+    plain = BatchLog.compact
+    monkeypatch.setattr(BatchLog, "compact", lambda log, spark: plain(log, spark, every=request.param))
+
+
 def _run_twice(split_dirs, run):
     """Run on the first half of the files, add the rest, run again from the same state."""
     root, tables = split_dirs
