@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from mailpulse.functions.expressions import strip_white_space, utc_date
 from mailpulse.operators import audience as aud
 from mailpulse.operators import dimensions as dims
-from mailpulse.operators import journeys, mailing, metrics, pseudonyms, quality
+from mailpulse.operators import erasure, facts, journeys, mailing, metrics, pseudonyms, quality
 from mailpulse.sources.storage import is_file
+from mailpulse.sources.tables import read_parquet, table_path
 from mailpulse.sources.workspace import shared_folder
 from mailpulse.sources.files import check_replaceable, read_report, read_table, write_report
 from mailpulse.sources.schemas import (
@@ -28,6 +29,7 @@ from mailpulse.sources.schemas import (
     EVENT_SCHEMA,
     FEED_KINDS,
     FEED_TABLES,
+    PLANNED_SEND_TABLE,
     SCORECARD_SCHEMA,
     USER_SCHEMA,
     USER_TABLE,
@@ -118,6 +120,17 @@ def audience_report_job(
     return report
 
 
+def _write_user_dimensions(users: DataFrame, output_root: str) -> None:
+    write_report(
+        dims.geography_dimension(users),
+        os.path.join(output_root, "geography_dimension"),
+        header=False,
+        max_records_per_file=GEOGRAPHY_ROWS_PER_FILE,
+    )
+    write_report(dims.device_dimension(users), os.path.join(output_root, "device_dimension"), header=False)
+    write_report(dims.identity_dimension(users), os.path.join(output_root, "identity_dimension"), header=False)
+
+
 def user_dimensions_job(spark: SparkSession, inputs: JobInputs, output_root: str, full_key: bool = False) -> DataFrame:
     """Write geography, device and identity dimensions and keyed users, headerless.
 
@@ -129,14 +142,7 @@ def user_dimensions_job(spark: SparkSession, inputs: JobInputs, output_root: str
     so they agree with each other even if the export changes meanwhile.
     """
     users = _materialize(inputs.read_users(spark))
-    write_report(
-        dims.geography_dimension(users),
-        os.path.join(output_root, "geography_dimension"),
-        header=False,
-        max_records_per_file=GEOGRAPHY_ROWS_PER_FILE,
-    )
-    write_report(dims.device_dimension(users), os.path.join(output_root, "device_dimension"), header=False)
-    write_report(dims.identity_dimension(users), os.path.join(output_root, "identity_dimension"), header=False)
+    _write_user_dimensions(users, output_root)
     keyed = dims.keyed_users_full_key(users) if full_key else dims.keyed_users(users)
     write_report(keyed, os.path.join(output_root, "keyed_users"), header=False)
     return keyed
@@ -248,3 +254,43 @@ def export_pseudonymized_feeds(feeds: dict[str, DataFrame], secret: str, output:
     check_replaceable(spark, output)
     rows.write.mode("overwrite").parquet(output)
     return spark.read.schema(rows.schema).parquet(output)
+
+
+def write_event_facts(spark: SparkSession, inputs: JobInputs, output_root: str) -> DataFrame:
+    """Write the event fact table and the four dimensions its keys point to; return the facts as written.
+
+    Facts and dimensions come from one snapshot of the catalogue's teams and of
+    the contact export, so every key is found in its dimension.
+    """
+    users = _materialize(inputs.read_users(spark))
+    campaigns = _materialize(inputs.read_campaigns(spark).select("digital_marketing_team"))
+    _write_user_dimensions(users, output_root)
+    write_report(dims.team_dimension(campaigns), os.path.join(output_root, "team_dimension"))
+    rows = facts.event_facts(inputs.read_feeds(spark), campaigns, users)
+    output = os.path.join(output_root, "event_facts")
+    check_replaceable(spark, output)
+    rows.write.mode("overwrite").parquet(output)
+    return spark.read.schema(rows.schema).parquet(output)
+
+
+def erase_inactive_contacts(spark: SparkSession, tables_dir: str, output: str, max_inactive_days: int = 365) -> DataFrame:
+    """Write copies of the contact, planned send and feed tables to the folder ``output``, without inactive contacts.
+
+    Contacts and planned sends lose their rows; events stay, with the contact's id
+    and name set to NULL, so that campaigns keep their results. The contacts to
+    erase are found once, before any copy is written, and every run replaces all
+    copies. Returns per table its rows, those removed and those anonymized.
+    """
+    erased = _materialize(erasure.inactive_contacts(read_parquet(spark, table_path(tables_dir, USER_TABLE)), max_inactive_days))
+    clean = dict.fromkeys((USER_TABLE, PLANNED_SEND_TABLE), erasure.without_contacts)
+    clean |= dict.fromkeys(FEED_TABLES.values(), erasure.anonymized)
+    totals = F.count(F.lit(1)).alias("rows"), F.count("user_id").alias("named")
+    counts = []
+    for name, change in clean.items():
+        stored, target = read_parquet(spark, table_path(tables_dir, name)), table_path(output, name)
+        check_replaceable(spark, target)
+        change(stored, erased).write.mode("overwrite").parquet(target)
+        before, after = stored.agg(*totals).first(), spark.read.schema(stored.schema).parquet(target).agg(*totals).first()
+        removed = before.rows - after.rows
+        counts.append((name, before.rows, removed, before.named - after.named - removed))
+    return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_removed bigint, rows_anonymized bigint")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailpulse.operators import audience as aud
-from mailpulse.operators import approx, breakdowns, engagement, history, identity, journeys, metrics, models, quality, rates, rollups, sampling, survival, trends
+from mailpulse.operators import approx, attribution, breakdowns, coverage, engagement, history, identity, journeys, metrics, models
+from mailpulse.operators import quality, rates, rollups, sampling, sequences, survival, trends
 from mailpulse.operators import dimensions as dims
 from mailpulse.sources.schemas import FEED_TABLES
 from mailpulse.sources.tables import Tables
@@ -357,3 +358,17 @@ def open_rate_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def open_rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.open_rate_shifts(Tables(spark, tables_dir).feed("open"))
+
+
+def team_click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return attribution.team_click_attribution(t.feed("sent"), t.feed("click"))
+
+
+def campaigns_covering_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coverage.campaigns_covering_audience(Tables(spark, tables_dir).feed("sent"))
+
+
+def unsubscribe_mail_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sequences.unsubscribe_mail_sequences(t.feed("sent"), t.feed("unsubscribe"))

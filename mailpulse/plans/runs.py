@@ -86,6 +86,16 @@ def pseudonymized_feed_export(spark: SparkSession, tables_dir: str, secret: str
     return jobs.export_pseudonymized_feeds(Tables(spark, tables_dir).feeds(), secret or secrets.token_hex(32), folder)
 
 
+def event_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the fact table of all events with its four dimensions."""
+    return jobs.write_event_facts(spark, jobs.JobInputs.from_folder(tables_dir), job_folder(spark, "event_facts", tables_dir))
+
+
+def inactive_contact_erasure(spark: SparkSession, tables_dir: str, max_inactive_days: int = 365) -> DataFrame:
+    """Write copies of the tables without contacts who were inactive for over a year."""
+    return jobs.erase_inactive_contacts(spark, tables_dir, job_folder(spark, "erased_copies", tables_dir), max_inactive_days)
+
+
 def inferred_type_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The types that the audience job's inputs have when they are read back from text without a declared schema."""
     t = Tables(spark, tables_dir)
