@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailpulse.operators import audience as aud
 from mailpulse.operators import approx, attribution, breakdowns, coverage, engagement, history, identity, journeys, metrics, models
-from mailpulse.operators import quality, rates, rollups, sampling, sequences, survival, trends
+from mailpulse.operators import quality, rates, recommendation, rollups, sampling, sequences, survival, trends
 from mailpulse.operators import dimensions as dims
 from mailpulse.sources.schemas import FEED_TABLES
 from mailpulse.sources.tables import Tables
@@ -372,3 +372,8 @@ def campaigns_covering_audience(spark: SparkSession, tables_dir: str) -> DataFra
 def unsubscribe_mail_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return sequences.unsubscribe_mail_sequences(t.feed("sent"), t.feed("unsubscribe"))
+
+
+def next_product_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return recommendation.next_product_recommendation(t.feed("sent"), t.feed("open"), t.feed("click"))
