@@ -51,13 +51,19 @@ def candidates(entries: DataFrame, contacts: DataFrame) -> DataFrame:
     at_address = F.explode(typing_error_keys(F.col("email"))).alias("key")
     by_name = F.explode(typing_error_keys(F.col("name"))).alias("key")
     entry_keys = entries.select("entry", at_address)
-    plain = entry_keys.join(contacts.join(crowded, "email", "left_anti").select("contact", at_address), "key")
-    near = entry_keys.join(crowded.select("email", at_address), "key").select("entry", "email").distinct()
-    named = near.join(entries.select("entry", "name"), "entry").select("entry", "email", by_name)
-    shared = named.join(contacts.join(crowded, "email", "left_semi").select("contact", "email", by_name), ["email", "key"])
+    plain = _shuffled(entry_keys).join(contacts.join(crowded, "email", "left_anti").select("contact", at_address), "key")
+    near = _shuffled(entry_keys).join(crowded.select("email", at_address), "key").select("entry", "email").distinct()
+    named = _shuffled(near).join(entries.select("entry", "name"), "entry").select("entry", "email", by_name)
+    shared = _shuffled(named).join(contacts.join(crowded, "email", "left_semi").select("contact", "email", by_name), ["email", "key"])
     return plain.select("entry", "contact").unionByName(shared.select("entry", "contact")).distinct()
 
 
+def _shuffled(table: DataFrame) -> DataFrame:
+    """``table`` marked for shuffle joins: Spark takes exploded keys for as few as the compressed texts that they
+    come from, and would broadcast them all."""
+    return table.hint("merge")
+
+
 def _errors(left: Column, right: Column) -> Column:
     """Edits between two texts: 0, 1, 2, or FAR for more."""
     edits = F.levenshtein(left, right, FAR - 1)
@@ -101,7 +107,7 @@ def match_contacts(entries: DataFrame, contacts: DataFrame, min_probability: flo
     listed = _records(cleaned, "entry_id").withColumn("entry", F.monotonically_increasing_id()).checkpoint()
     known = _records(_cleaned(contacts, "user_id"), "user_id").withColumn("contact", F.monotonically_increasing_id()).checkpoint()
     left = listed.select("entry", F.col("name").alias("_name"), F.col("email").alias("_email"))
-    pairs = candidates(listed, known).join(left, "entry").join(known, "contact")
+    pairs = candidates(listed, known).join(_shuffled(left), "entry").join(_shuffled(known), "contact")
 
     def given(name):
         return F.substring_index(name, " ", 1)
@@ -127,5 +133,6 @@ def match_contacts(entries: DataFrame, contacts: DataFrame, min_probability: flo
     errors = F.col("given_name") + F.col("other_names") + F.col("address")
     ranked = compared.join(F.broadcast(weights), COMPARED).where(F.col("match_probability") >= min_probability)
     best = ranked.groupBy("entry").agg(F.min(F.struct((-F.col("match_probability")).alias("p"), errors.alias("errors"), "user_id")).alias("best"))
-    found = cleaned.distinct().join(best.join(listed.select("entry", "name", "email"), "entry"), ["name", "email"])
+    matched = _shuffled(best).join(listed.select("entry", "name", "email"), "entry")
+    found = _shuffled(cleaned.distinct()).join(matched, ["name", "email"])
     return found.select("entry_id", F.col("best.user_id").alias("user_id"), (-F.col("best.p")).alias("match_probability"))

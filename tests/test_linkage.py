@@ -25,3 +25,16 @@ def test_matches_through_typing_errors(spark):
 def test_empty_lists(spark):
     entries = spark.createDataFrame([], ENTRY)
     assert linkage.match_contacts(entries, users_df(spark, [user(1)])).count() == 0
+
+
+def test_exploded_keys_are_not_broadcast(spark):
+    """However small the tables seem, their keys are not gathered in one place."""
+    people = spark.range(9).selectExpr("id", "concat('Name ', id) AS name", "concat('user', id, '@example.test') AS email")
+    pairs = linkage.candidates(people.withColumnRenamed("id", "entry"), people.withColumnRenamed("id", "contact"))
+    lines = pairs._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    assert any("Generate" in line for line in lines)
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            below = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+            assert not any("Generate" in x for x in lines[i:below])
