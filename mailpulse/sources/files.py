@@ -8,6 +8,10 @@ stopped run never leaves a report that looks complete.
 Text is written as stored: leading and trailing spaces are kept (Spark would
 trim them by default), an empty string is written quoted (``""``) and NULL
 as an empty field, so the file keeps the difference between the two.
+
+Text may hold line breaks, so that one task has to read a file from its
+start to its end. A report therefore starts a new file every
+``ROWS_PER_FILE`` rows: its files stay small however much a task writes.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from mailpulse.functions.expressions import strip_white_space
 from mailpulse.sources.storage import is_file, listing
 from mailpulse.sources.tables import read_parquet
 
+ROWS_PER_FILE = 200_000
 KEEP_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 _SPARK_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", "_committed", "_started", ".part-", "._SUCCESS")
@@ -84,12 +89,15 @@ def write_report(
 
     ``single_file`` gathers the rows into one partition with a shuffle, so
     the work before it stays parallel and only the final write is one task.
-    ``max_records_per_file`` starts a new file after that many rows.
+    ``max_records_per_file`` starts a new file after that many rows; it is
+    ``ROWS_PER_FILE`` if not given, unless a single file is asked for.
     """
     check_replaceable(df.sparkSession, path)
     if single_file:
         df = df.repartition(1)
     writer = df.write.mode("overwrite").options(header=str(header).lower(), **KEEP_TEXT)
+    if not single_file:
+        max_records_per_file = max_records_per_file or ROWS_PER_FILE
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.csv(path)

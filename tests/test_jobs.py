@@ -95,6 +95,17 @@ def test_row_cap_starts_new_files(spark, scratch_dir):
     assert sizes == [5_000, 20_000, 20_000]
 
 
+def test_large_reports_are_read_back_by_several_tasks(spark, scratch_dir):
+    """A file with line breaks in its text is read by one task, so no file may hold all that a task wrote."""
+    out = os.path.join(_fresh(scratch_dir, "large"), "rows")
+    rows = spark.range(0, 500_000, 1, 1)
+    write_report(rows, out)
+    assert sorted(len(lines) - 1 for lines in _csv_lines(out)) == [100_000, 200_000, 200_000]
+    assert read_report(spark, out, rows.schema).distinct().count() == 500_000
+    write_report(rows, out, single_file=True)
+    assert [len(lines) - 1 for lines in _csv_lines(out)] == [500_000]
+
+
 def test_team_dimension_job_matches_statement(spark, scratch_dir):
     tables = data_dir(ODD)
     out = os.path.join(_fresh(scratch_dir, "team"), "team")
