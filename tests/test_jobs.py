@@ -9,7 +9,7 @@ import tempfile
 from support import assert_same_rows, data_dir, duckdb_rows, normalized
 from mailpulse.plans import jobs, reports
 from mailpulse.plans.sql import reference_sql
-from mailpulse.sources.files import read_report, write_report
+from mailpulse.sources.files import inferred_types, read_report, write_report
 from mailpulse.sources.schemas import CAMPAIGN_SCHEMA, SCORECARD_SCHEMA
 
 ODD = "odd"
@@ -106,6 +106,13 @@ def test_large_reports_are_read_back_by_several_tasks(spark, scratch_dir):
     assert [len(lines) - 1 for lines in _csv_lines(out)] == [500_000]
 
 
+def test_types_are_inferred_from_several_files(spark, scratch_dir):
+    out = os.path.join(_fresh(scratch_dir, "types"), "rows")
+    rows = inferred_types(spark.range(0, 250_000, 1, 1), out).collect()
+    assert [(r.column_name, r.inferred_type, r.filled_values) for r in rows] == [("id", "int", 250_000)]
+    assert sorted(len(lines) - 1 for lines in _csv_lines(out)) == [50_000, 200_000]
+
+
 def test_team_dimension_job_matches_statement(spark, scratch_dir):
     tables = data_dir(ODD)
     out = os.path.join(_fresh(scratch_dir, "team"), "team")
