@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailpulse.functions.expressions import positive
 from mailpulse.sources.workspace import shared_folder
 
+ANY_LENGTH = 2**31 - 1
+
 
 def mails_before_unsubscribe(sent: DataFrame, unsubscribes: DataFrame) -> DataFrame:
-    """(products, contacts): the products mailed up to the first unsubscribe, in order, and how many contacts have that list.
+    """(user_id, products): the products mailed to each contact up to the first unsubscribe, in order.
 
     A contact's mails up to then are gathered in one row.
     """
@@ -26,8 +27,7 @@ def mails_before_unsubscribe(sent: DataFrame, unsubscribes: DataFrame) -> DataFr
         .distinct()
     )
     in_order = F.sort_array(F.collect_list(F.struct("event_ts", "marketing_product")))
-    lists = mails.groupBy("user_id").agg(in_order["marketing_product"].alias("products"))
-    return lists.groupBy("products").agg(F.count(F.lit(1)).alias("contacts"))
+    return mails.groupBy("user_id").agg(in_order["marketing_product"].alias("products"))
 
 
 def unsubscribe_mail_sequences(
@@ -36,30 +36,22 @@ def unsubscribe_mail_sequences(
     """Sequences of two or more products that at least ``min_share`` of the leaving contacts, and ``min_contacts``, received.
 
     Other mails may lie in between. Frequent sequences grow by one product a
-    pass: for each contact list and sequence only the earliest place where the
-    sequence can end is kept, and what follows it offers the next products. A
-    sequence that is too rare is dropped there, as no longer one can be frequent.
+    pass (PrefixSpan). Each pass goes over the contacts' lists where they are and
+    only shuffles counts: lists are never copied for the sequences that they hold,
+    which can be thousands for contacts with many mails.
     """
     spark = sent.sparkSession
     shared_folder(spark)
-    lists = mails_before_unsubscribe(sent, unsubscribes).checkpoint()
-    everyone = lists.agg(F.sum("contacts")).first()[0] or 0
-    held = lists.select("*", F.array().cast("array<string>").alias("sequence"), F.lit(0).alias("end"))
-    levels = []
-    while True:
-        rest = F.slice("products", F.col("end") + 1, F.size("products"))
-        offered = held.withColumn("_rest", rest).select("*", F.explode(F.array_distinct("_rest")).alias("_next"))
-        longer = offered.select(
-            "products", "contacts", F.array_append("sequence", F.col("_next")).alias("sequence"),
-            (F.col("end") + F.array_position("_rest", F.col("_next"))).cast("int").alias("end"),
-        )
-        counts = longer.groupBy("sequence").agg(F.sum("contacts").alias("holders"))
-        frequent = counts.where((F.col("holders") >= min_contacts) & (F.col("holders") / F.lit(everyone) >= min_share)).checkpoint()
-        levels.append(frequent)
-        if frequent.isEmpty():
-            break
-        held = longer.join(frequent.select("sequence"), "sequence", "left_semi").checkpoint()
-    found = reduce(DataFrame.unionByName, levels).where(F.size("sequence") >= 2)
-    return found.select(
-        F.col("sequence").alias("products"), F.col("holders").alias("contacts"), (F.col("holders") / F.lit(everyone)).alias("share")
+    mails = mails_before_unsubscribe(sent, unsubscribes).select(F.transform("products", lambda p: F.array(p)).alias("sequence"))
+    # spread over all cores, as short lists can hold many sequences; more partitions would only send more counts
+    lists = mails.repartition(spark.sparkContext.defaultParallelism).checkpoint()
+    everyone = lists.count()
+    # a little lower, as the product with the number of contacts is rounded up; the exact limits follow
+    support = min(1.0, max(min_share, min_contacts / max(everyone, 1))) * (1 - 1e-9)
+    miner = PrefixSpan(minSupport=support, maxPatternLength=ANY_LENGTH, maxLocalProjDBSize=1)
+    share = F.col("freq") / F.lit(everyone)
+    return (
+        miner.findFrequentSequentialPatterns(lists)
+        .where((F.size("sequence") >= 2) & (F.col("freq") >= min_contacts) & (share >= min_share))
+        .select(F.flatten("sequence").alias("products"), F.col("freq").alias("contacts"), share.alias("share"))
     )

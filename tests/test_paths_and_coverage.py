@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from collections import Counter, defaultdict
 from itertools import product
@@ -13,6 +14,7 @@ import pytest
 from builders import T0, event, events_df
 from mailpulse.operators import attribution, coverage, sequences
 from mailpulse.plans.reports import Tables
+from mailpulse.sources.workspace import shared_folder
 from support import data_dir
 
 
@@ -154,3 +156,17 @@ def test_mail_sequences(spark, seed):
 
 def test_nobody_unsubscribed(spark):
     assert sequences.unsubscribe_mail_sequences(events_df(spark, [event(1, "A")]), events_df(spark, [])).count() == 0
+
+
+def test_long_histories_are_not_copied_for_every_sequence(spark):
+    """25 made-up contacts who got the same twelve products, then one of their own, hold over 4,000 common sequences each."""
+    def stored():
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(shared_folder(spark)) for f in files)
+
+    sent = [event(1, "A", user=u, ts=T0 + dt.timedelta(days=d), product=f"Product {d}") for u in range(25) for d in range(12)]
+    sent += [event(1, "A", user=u, ts=T0 + dt.timedelta(days=15), product=f"Only for {u}") for u in range(25)]
+    gone = [event(1, "A", user=u, ts=T0 + dt.timedelta(days=20)) for u in range(25)]
+    sent, gone, before = events_df(spark, sent), events_df(spark, gone), stored()
+    found = sequences.unsubscribe_mail_sequences(sent, gone).collect()
+    assert len({tuple(r.products) for r in found}) == len(found) == 2**12 - 13 and {r.contacts for r in found} == {25}
+    assert stored() - before < 500_000
