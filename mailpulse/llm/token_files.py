@@ -28,9 +28,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from mailpulse.llm.tokens import ID_TYPE, token_bytes
+from mailpulse.llm.tokens import ID_TYPE, known_words
 
 BLOCK = 128
+# About how many bytes of text are encoded at once.
+PORTION = 8 << 20
 # How many ids of how many bits each selector stands for.
 COUNT = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = np.array([60, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
@@ -104,6 +106,21 @@ def decode(words: np.ndarray, blocks: np.ndarray, large: np.ndarray, n: int) ->
     return ids
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in portions of about ``PORTION`` bytes, or of one row if that is larger."""
+    held, size = [], 0
+    for batch in batches:
+        step = max(1, batch.num_rows * PORTION // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, step):
+            held.append(batch.slice(start, step))
+            size += held[-1].nbytes
+            if size >= PORTION:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def write_token_files(
     documents: DataFrame, path: str, tokenizer: str, end_id: int = 2, frame_ids: int = 1 << 18, words_kept: int = 1_500_000
 ) -> None:
@@ -117,7 +134,7 @@ def write_token_files(
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, shard, first = token_bytes(tokenizer, words_kept), TaskContext.get().partitionId(), 0
+        tokens, shard, first = known_words(tokenizer, words_kept), TaskContext.get().partitionId(), 0
         doc_ids, texts, length = [], [], 0
 
         def frame() -> pa.RecordBatch:
@@ -129,10 +146,10 @@ def write_token_files(
             }
             return pa.RecordBatch.from_struct_array(pa.array([row], FRAME))
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for rows in _portions(batches):
+            for doc_id, ids in zip(rows.column(0).to_pylist(), tokens.encode(rows.column(1).combine_chunks())):
                 doc_ids.append(doc_id)
-                texts.append(tokens.encode(text.as_py()) + end)
+                texts.append(ids.as_py() + end)
                 length += len(texts[-1]) // 4
                 if length >= frame_ids:
                     yield frame()

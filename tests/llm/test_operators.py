@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -25,7 +26,7 @@ from mailpulse.llm.packing import pack, token_pieces
 from mailpulse.llm.revisits import canonical_url, resolve_revisits
 from mailpulse.llm.simhash import near_duplicates
 from mailpulse.llm.token_files import decode, encode, read_token_files, write_token_files
-from mailpulse.llm.tokens import TokenBytes, default_tokenizer
+from mailpulse.llm.tokens import KnownWords, TokenBytes, default_tokenizer
 from pyspark.sql import functions as F
 
 WORDS = "the old mill stands near a quiet river where children play and birds sing each bright morning Über çà 42".split()
@@ -132,6 +133,31 @@ def test_token_files_round_trip(spark, scratch_dir, documents, tokenizer, frame_
         start += len(ids)
 
 
+def test_many_texts_encode_like_each_whole_text():
+    whole, table = TokenBytes(default_tokenizer(), limit=50).tokenizer, KnownWords(default_tokenizer(), limit=20)
+    # made-up texts, with white space and marks where splitting at spaces would go wrong
+    texts = [
+        "the cat's 12 words, the cat", None, "", " ", "a  b \n c", "a\u3000 b\x85 ", "x\n \ny", "caf\u00e9 <|endoftext|> the", "<| endoftext |>",
+        " ".join(f"new{i}." for i in range(60)),
+    ]
+    for part in (texts, texts[:1], texts[-1:], [], texts[::-1]):
+        got = [np.frombuffer(ids, "<u4").tolist() for ids in table.encode(pa.array(part, pa.string())).to_pylist()]
+        assert got == [whole.encode(text or "", add_special_tokens=False).ids for text in part]
+
+
+def test_new_words_of_many_texts_are_encoded_together():
+    table, calls = KnownWords(default_tokenizer(), limit=5000), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    plain, table._plain = table._plain, Counted()
+    texts = pa.array([f"some word{i} and other{i}." for i in range(1000)])
+    assert table.encode(texts).equals(table.encode(texts)) and len(calls) == 1
+
+
 def test_token_files_of_nothing(spark, scratch_dir, no_documents):
     path = os.path.join(scratch_dir, "tokens-none")
     write_token_files(no_documents, path, default_tokenizer())
